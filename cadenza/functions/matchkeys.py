@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from .text import col_of
 
@@ -32,7 +33,7 @@ def _fold(value):
     return unicodedata.normalize("NFKD", value).encode("ascii", "ignore").decode("ascii")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def ascii_fold(texts: pd.Series) -> pd.Series:
     """NFKD, then drop every non-ASCII character; null becomes ''."""
     return texts.map(_fold)

@@ -11,7 +11,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import col_of, py_strip
+from .text import col_of, let, py_strip, substr_from
 
 # Pitch class of each of the 17 recognised root spellings, C = 0.  Cb, Fb,
 # E# and B# are roots without a pitch class.
@@ -35,8 +35,6 @@ MINOR_WEIGHTS = [5, 0, 1, 3.5, 0, 4, 0, 4, 2, 0, 2, 0]
 NO_CHORD_TOKENS = ["n.c.", "nc", "no chord", "-"]
 
 ROOT_RE = r"^([A-G][#b]?)"
-# Python's '.' stops only at '\n'; spell that out so Java agrees.
-AFTER_ROOT_RE = r"^[A-G][#b]?([^\n]*)"
 
 
 def _map_lit(d: dict) -> Column:
@@ -51,6 +49,13 @@ def separator(chords: str | Column) -> Column:
             .otherwise(F.lit(" ")))
 
 
+def join_like(chords: Column, tokens: Column) -> Column:
+    """Join tokens with the separator the progression itself uses."""
+    return (F.when(F.instr(chords, ",") > 0, F.array_join(tokens, ","))
+            .when(F.instr(chords, "|") > 0, F.array_join(tokens, "|"))
+            .otherwise(F.array_join(tokens, " ")))
+
+
 def key_tokens(chords: str | Column) -> Column:
     """Split by the progression's own separator, strip pieces, drop empty ones.
 
@@ -74,6 +79,11 @@ def pitch_class_of(root: Column) -> Column:
     return F.try_element_at(_map_lit(PITCH_CLASS), root)
 
 
+def quality_of(token: Column, root: Column) -> Column:
+    """Everything after the root (bass included); the whole token when it has no root."""
+    return substr_from(token, F.length(root) + 1)
+
+
 def tonic_of(key: Column) -> Column:
     """Pitch class of a key's leading root (Fb read as E); null when none."""
     return F.try_element_at(_map_lit(TONIC_PITCH_CLASS), F.regexp_extract(key, ROOT_RE, 1))
@@ -96,21 +106,26 @@ def root_histogram(tokens: Column) -> Column:
     separate tallies and pitch class 6 takes the tally of whichever spelling
     first appears later in the progression.
     """
-    roots = F.transform(tokens, root_of)
-    pcs = F.transform(roots, lambda r: pitch_class_of(r))
-    counts = []
-    for p in range(12):
-        if p == 6:
-            n_fs = F.size(F.filter(roots, lambda r: r == F.lit("F#")))
-            n_gb = F.size(F.filter(roots, lambda r: r == F.lit("Gb")))
-            at_fs = F.array_position(roots, "F#")
-            at_gb = F.array_position(roots, "Gb")
-            counts.append(F.when(at_gb > at_fs, n_gb).otherwise(n_fs).cast("long"))
-        else:
-            counts.append(F.size(F.filter(pcs, lambda x, p=p: x == F.lit(p))).cast("long"))
-    rooted = F.size(F.filter(roots, lambda r: r != F.lit(""))).cast("long")
-    minor = F.size(F.filter(tokens, is_minor_chord)).cast("long")
-    return F.struct(F.array(*counts).alias("counts"), rooted.alias("rooted"), minor.alias("minor"))
+    def with_roots(toks):
+        return let(F.transform(toks, root_of), lambda roots: let(
+            F.transform(roots, lambda r: pitch_class_of(r)), lambda pcs: build(toks, roots, pcs)))
+
+    def build(toks, roots, pcs):
+        counts = []
+        for p in range(12):
+            if p == 6:
+                n_fs = F.size(F.filter(roots, lambda r: r == F.lit("F#")))
+                n_gb = F.size(F.filter(roots, lambda r: r == F.lit("Gb")))
+                at_fs = F.array_position(roots, "F#")
+                at_gb = F.array_position(roots, "Gb")
+                counts.append(F.when(at_gb > at_fs, n_gb).otherwise(n_fs).cast("long"))
+            else:
+                counts.append(F.size(F.filter(pcs, lambda x, p=p: x == F.lit(p))).cast("long"))
+        rooted = F.size(F.filter(roots, lambda r: r != F.lit(""))).cast("long")
+        minor = F.size(F.filter(toks, is_minor_chord)).cast("long")
+        return F.struct(F.array(*counts).alias("counts"), rooted.alias("rooted"), minor.alias("minor"))
+
+    return let(tokens, with_roots)
 
 
 def key_score(counts: Column, tonic: int, minor: bool) -> Column:
@@ -124,31 +139,35 @@ def key_score(counts: Column, tonic: int, minor: bool) -> Column:
     return total
 
 
-def best_key(counts: Column, rooted: Column, minor: Column) -> Column:
-    """Struct(tonic int, is_minor boolean) of the best key, relative switch applied.
+def best_key(hist: Column) -> Column:
+    """Struct(tonic int, is_minor boolean) of the best key for a ``root_histogram``.
 
     Lowest tonic wins ties within a mode; minor must beat major strictly.
     More than half minor chords moves a major key to its relative minor,
     fewer than a fifth moves a minor key to its relative major.  Songs without
     rooted chords get C major.
     """
-    major = F.array(*[key_score(counts, t, False) for t in range(12)])
-    minor_s = F.array(*[key_score(counts, t, True) for t in range(12)])
-    best_major = F.array_max(major)
-    best_minor = F.array_max(minor_s)
-    major_tonic = (F.array_position(major, best_major) - 1).cast("int")
-    minor_tonic = (F.array_position(minor_s, best_minor) - 1).cast("int")
-    pick_minor = best_minor > best_major
-    ratio = minor.cast("double") / rooted.cast("double")
-    tonic = (F.when(rooted == 0, F.lit(0))
-             .when(pick_minor & (ratio < 0.2), F.pmod(minor_tonic + 3, F.lit(12)))
-             .when(pick_minor, minor_tonic)
-             .when(ratio > 0.5, F.pmod(major_tonic + 9, F.lit(12)))
-             .otherwise(major_tonic)).cast("int")
-    is_minor = (F.when(rooted == 0, F.lit(False))
-                .when(pick_minor, ~(ratio < 0.2))
-                .otherwise(ratio > 0.5))
-    return F.struct(tonic.alias("tonic"), is_minor.alias("is_minor"))
+    def pick(h, major, minor_s):
+        best_major = F.array_max(major)
+        best_minor = F.array_max(minor_s)
+        major_tonic = (F.array_position(major, best_major) - 1).cast("int")
+        minor_tonic = (F.array_position(minor_s, best_minor) - 1).cast("int")
+        pick_minor = best_minor > best_major
+        rooted, minor = h["rooted"], h["minor"]
+        ratio = minor.cast("double") / rooted.cast("double")
+        tonic = (F.when(rooted == 0, F.lit(0))
+                 .when(pick_minor & (ratio < 0.2), F.pmod(minor_tonic + 3, F.lit(12)))
+                 .when(pick_minor, minor_tonic)
+                 .when(ratio > 0.5, F.pmod(major_tonic + 9, F.lit(12)))
+                 .otherwise(major_tonic)).cast("int")
+        is_minor = (F.when(rooted == 0, F.lit(False))
+                    .when(pick_minor, ~(ratio < 0.2))
+                    .otherwise(ratio > 0.5))
+        return F.struct(tonic.alias("tonic"), is_minor.alias("is_minor"))
+
+    return let(hist, lambda h: let(
+        F.array(*[key_score(h["counts"], t, False) for t in range(12)]), lambda major: let(
+            F.array(*[key_score(h["counts"], t, True) for t in range(12)]), lambda minor_s: pick(h, major, minor_s))))
 
 
 def key_name(tonic: Column, minor: Column) -> Column:
@@ -162,33 +181,39 @@ def degree_of(root: Column, tonic: Column, minor_key: Column) -> Column:
 
     In minor keys the unflattened numerals are lowercased.
     """
-    pc = pitch_class_of(root)
-    deg = F.get(F.array(*[F.lit(d) for d in DEGREES]), F.pmod(pc - tonic, F.lit(12)))
-    deg = F.when(pc.isNull() | tonic.isNull(), root).otherwise(deg)
-    plain = deg.isin(*PLAIN_DEGREES)
-    return F.when(minor_key & plain, F.lower(deg)).otherwise(deg)
+    def build(pc):
+        deg = F.get(F.array(*[F.lit(d) for d in DEGREES]), F.pmod(pc - tonic, F.lit(12)))
+        deg = F.when(pc.isNull() | tonic.isNull(), root).otherwise(deg)
+        return F.when(minor_key & deg.isin(*PLAIN_DEGREES), F.lower(deg)).otherwise(deg)
+    return let(pitch_class_of(root), build)
 
 
 def roman_token(token: Column, tonic: Column, minor_key: Column) -> Column:
     """Roman-numeral form of one stripped, non-empty chord token."""
-    root = root_of(token)
-    quality = F.regexp_extract(token, AFTER_ROOT_RE, 1)
-    deg = degree_of(root, tonic, minor_key)
-    m_quality = (F.substring(quality, 1, 1) == F.lit("m")) & ~quality.contains("maj") & ~quality.contains("min")
-    deg = F.when(m_quality & ~minor_key, F.lower(deg)).otherwise(deg)
-    quality = F.when(m_quality, F.substring(quality, 2, 1 << 30)).otherwise(quality)
-    slash = F.instr(quality, "/")
-    head = F.substring(quality, 1, slash - 1)
-    bass = F.substring(quality, slash + 1, 1 << 30)
-    bass_root = root_of(bass)
-    bass_rest = F.regexp_extract(bass, AFTER_ROOT_RE, 1)
-    with_bass = F.when(bass_root != F.lit(""),
-                       F.concat(deg, head, F.lit("/"), degree_of(bass_root, tonic, minor_key), bass_rest)
-                       ).otherwise(F.concat(deg, head, F.lit("/"), bass))
-    converted = F.when(slash > 0, with_bass).otherwise(F.concat(deg, quality))
+    def with_root(root):
+        return let(quality_of(token, root), lambda q: converted(root, q))
+
+    def converted(root, quality):
+        m_quality = (F.substr(quality, F.lit(1), F.lit(1)) == F.lit("m")) & ~quality.contains("maj") \
+            & ~quality.contains("min")
+        return let(degree_of(root, tonic, minor_key), lambda deg0: finish(
+            F.when(m_quality & ~minor_key, F.lower(deg0)).otherwise(deg0),
+            F.when(m_quality, substr_from(quality, F.lit(2))).otherwise(quality)))
+
+    def finish(deg, quality):
+        slash = F.instr(quality, "/")
+        head = F.substr(quality, F.lit(1), slash - 1)
+        bass = substr_from(quality, slash + 1)
+        bass_root = root_of(bass)
+        with_bass = F.when(bass_root != F.lit(""),
+                           F.concat(deg, head, F.lit("/"), degree_of(bass_root, tonic, minor_key),
+                                    quality_of(bass, bass_root))
+                           ).otherwise(F.concat(deg, head, F.lit("/"), bass))
+        return F.when(slash > 0, with_bass).otherwise(F.concat(deg, quality))
+
     return (F.when(F.lower(token).isin(*NO_CHORD_TOKENS), F.lit("N.C."))
-            .when(root == F.lit(""), token)
-            .otherwise(converted))
+            .otherwise(let(root_of(token), lambda root: F.when(root == F.lit(""), token)
+                           .otherwise(with_root(root)))))
 
 
 def roman_progression(chords: str | Column, key: Column) -> Column:
@@ -196,8 +221,9 @@ def roman_progression(chords: str | Column, key: Column) -> Column:
 
     Null or blank progressions give ''.
     """
-    c = col_of(chords)
-    tonic = tonic_of(key)
-    minor_key = is_minor_key(key)
-    romans = F.transform(key_tokens(c), lambda t: roman_token(t, tonic, minor_key))
-    return F.when(c.isNull(), F.lit("")).otherwise(F.array_join(romans, separator(c)))
+    def body(c, k):
+        romans = F.transform(key_tokens(c), lambda t: roman_token(t, k["tonic"], k["minor"]))
+        return F.when(c.isNull(), F.lit("")).otherwise(let(romans, lambda r: join_like(c, r)))
+    return let(F.struct(col_of(chords).alias("c"), tonic_of(key).alias("tonic"),
+                        is_minor_key(key).alias("minor")),
+               lambda r: body(r["c"], r))

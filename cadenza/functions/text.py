@@ -45,3 +45,19 @@ def seeded_hash(*parts) -> Column:
     cols = [p if isinstance(p, Column) else F.lit(str(p)) for p in parts]
     joined = F.concat_ws(":", *[c.cast("string") for c in cols])
     return F.conv(F.substring(F.md5(joined), 1, 8), 16, 10).cast("long")
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
+
+    Column expressions that reuse a sub-expression copy it, and Spark then
+    evaluates every copy (inside a higher-order function, once per array
+    element).  Binding it through a one-element ``transform`` evaluates it a
+    single time; ``body`` may reference the bound variable freely.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def substr_from(text: Column, start: Column) -> Column:
+    """The rest of ``text`` from 1-based position ``start``."""
+    return F.substr(text, start, F.greatest(F.length(text) - start + 1, F.lit(0)))

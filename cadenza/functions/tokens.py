@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import col_of, ws_pieces
+from .text import col_of, let, ws_pieces
 
 SECTION_MARKER_RE = r"^<[^>]+>"
 SECTION_LABEL_RE = r"^<([^>]+)>"
@@ -50,29 +50,37 @@ def sections(c: str | Column) -> Column:
 
     Chords before the first marker are lost and empty sections dropped.  A
     label seen again keeps the place of its first non-empty section and the
-    chords of its last one.
+    chords of its last one.  Every intermediate array is bound once per row
+    (``let``), so the cost is linear in tokens plus quadratic only in the
+    number of sections.
     """
-    toks = pieces(c)
-    n = F.size(toks)
-    marks = F.filter(F.transform(toks, lambda t, i: F.when(is_section_marker(t), i + 1).otherwise(0)),
-                     lambda x: x > 0)
-    nm = F.size(marks)
-
-    def seg(m, j):
-        nxt = F.when(j + 1 < nm, F.element_at(marks, j + 2)).otherwise(n + 1)
-        return F.struct(F.regexp_extract(F.element_at(toks, m), SECTION_LABEL_RE, 1).alias("section"),
-                        F.slice(toks, m + 1, nxt - m - 1).alias("chords"))
-
-    segs = F.filter(F.transform(marks, seg), lambda s: F.size(s["chords"]) > 0)
-    labels = F.transform(segs, lambda s: s["section"])
-    tagged = F.transform(
-        segs,
-        lambda s, j: F.struct(
-            s["section"].alias("section"),
-            F.element_at(F.filter(segs, lambda x: x["section"] == s["section"]), -1)["chords"].alias("chords"),
-            (F.array_position(labels, s["section"]) == j + 1).alias("first")))
-    kept = F.filter(tagged, lambda r: r["first"])
-    return F.transform(kept, lambda r: F.struct(r["section"].alias("section"), r["chords"].alias("chords")))
+    def with_toks(toks):
+        marks = F.filter(F.transform(toks, lambda t, i: F.when(is_section_marker(t), i + 1).otherwise(0)),
+                         lambda x: x > 0)
+        return let(marks, lambda m: with_marks(toks, m))
+
+    def with_marks(toks, marks):
+        n, nm = F.size(toks), F.size(marks)
+
+        def seg(m, j):
+            nxt = F.when(j + 1 < nm, F.element_at(marks, j + 2)).otherwise(n + 1)
+            return F.struct(F.regexp_extract(F.element_at(toks, m), SECTION_LABEL_RE, 1).alias("section"),
+                            F.slice(toks, m + 1, nxt - m - 1).alias("chords"))
+
+        segs = F.filter(F.transform(marks, seg), lambda s: F.size(s["chords"]) > 0)
+        return let(segs, lambda s: dedupe(s))
+
+    def dedupe(segs):
+        return let(F.transform(segs, lambda s: s["section"]), lambda labels: F.transform(
+            F.filter(F.transform(segs, lambda s, j: F.struct(s["section"].alias("section"), j.alias("j"))),
+                     lambda r: F.array_position(labels, r["section"]) == r["j"] + 1),
+            lambda r: F.struct(
+                r["section"].alias("section"),
+                F.element_at(segs, F.size(labels) + 1
+                             - F.array_position(F.reverse(labels), r["section"]).cast("int"))["chords"]
+                .alias("chords"))))
+
+    return let(pieces(c), with_toks)
 
 
 def respell_section_chords(secs: Column) -> Column:

@@ -49,3 +49,30 @@ def non_matching_key(key: Column, row_id: Column, tag: str = "") -> Column:
     them evenly.
     """
     return F.coalesce(key, F.concat(F.lit("\u0000" + tag), row_id.cast("string")))
+
+
+def row_index(df: DataFrame, order_by: list[str], name: str = "row_index",
+              partitions: int | None = None) -> DataFrame:
+    """Number rows 0, 1, 2, ... in ascending ``order_by`` order, without a global window.
+
+    Rows are range-partitioned and sorted on the key, then saved with a
+    reliable checkpoint (to ``spark.checkpoint.dir``) so that partition
+    contents are fixed.  Each row's number is its partition's offset (a
+    running sum over one count per partition, a table of ``partitions`` rows
+    that is broadcast) plus its place inside the partition.  No single task
+    ever holds more than one partition's rows.  ``order_by`` should be unique.
+    """
+    from ..session import checkpoint_root
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
+    tagged = ordered.withColumns({"__pid": F.spark_partition_id(),
+                                  "__mid": F.monotonically_increasing_id()})
+    tagged = tagged.withColumn("__local", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33))
+    counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__off"))
+    return (tagged.join(F.broadcast(offsets), "__pid")
+            .withColumn(name, (F.col("__off") + F.col("__local")).cast("long"))
+            .drop("__pid", "__mid", "__local", "__off"))

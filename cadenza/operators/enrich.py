@@ -185,6 +185,69 @@ def state_rows(fetched: DataFrame, run_id: int, fetched_at=None) -> DataFrame:
                           F.lit(run_id).cast("int").alias("run_id"))
 
 
+def resolved_names(songs: DataFrame, state: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(entity, source_id, name): saved names, plus catalog names of ids never saved.
+
+    Saved names win over the catalog even when they differ; ids without a
+    saved name and without a non-null catalog name stay unresolved.
+    """
+    saved = saved_name_cache(state).select("entity", "source_id", "name")
+    fetched = fetch_from_catalog(pending_ids(songs, state), catalog)
+    return saved.unionByName(fetched)
+
+
+class WaveResult:
+    """Outcome of ``enrich_in_waves``: enriched songs, state location, per-wave report."""
+
+    def __init__(self, songs, state_path, waves, rate_limited, retry_after):
+        self.songs = songs
+        self.state_path = state_path
+        self.waves = waves
+        self.rate_limited = rate_limited
+        self.retry_after = retry_after
+
+
+def enrich_in_waves(songs: DataFrame, state: DataFrame, fetch, state_path: str,
+                    max_waves: int = 100, run_id: int | None = None) -> WaveResult:
+    """Look up pending ids in waves until a wave resolves nothing, saving state after each.
+
+    ``fetch(pending) -> DataFrame`` returns (entity, source_id, name) and may
+    add ``status`` / ``retry_after`` columns (remote lookups); a
+    'rate_limited' status stops the waves early.  Each wave's resolved names
+    are appended to the Parquet folder ``state_path`` exactly once (the wave
+    is written, then read back, so a retried task never repeats a lookup),
+    and the next wave computes pending ids against the saved rows plus
+    everything appended so far.  The loop on the driver only sequences
+    waves; every wave is a distributed job.
+    """
+    spark = songs.sparkSession
+    base_run = run_id
+    if base_run is None:
+        base_run = (state.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0] or 0) + 1
+    waves, appended, limited, retry = [], None, False, None
+    for wave in range(max_waves):
+        current = state if appended is None else state.unionByName(appended)
+        pending = pending_ids(songs, current)
+        fetched = fetch(pending)
+        if "status" in fetched.columns:
+            fetched = fetched.checkpoint(eager=True)
+            lim = fetched.where(F.col("status") == "rate_limited").agg(
+                F.count(F.lit(1)), F.max("retry_after")).first()
+            if lim[0]:
+                limited, retry = True, int(lim[1] or 30)
+            fetched = fetched.where(F.col("name").isNotNull()).select("entity", "source_id", "name")
+        rows = state_rows(fetched, base_run + wave)
+        rows.write.mode("append").parquet(state_path)
+        appended = spark.read.parquet(state_path)
+        n = appended.where(F.col("run_id") == base_run + wave).count()
+        waves.append({"wave": wave + 1, "resolved": int(n)})
+        if n == 0 or limited:
+            break
+    current = state if appended is None else state.unionByName(appended)
+    names = saved_name_cache(current).select("entity", "source_id", "name")
+    return WaveResult(apply_names(songs, names), state_path, waves, limited, retry)
+
+
 # ---------------------------------------------------------------------------
 # Remote lookups on executors
 # ---------------------------------------------------------------------------

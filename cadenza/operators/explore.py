@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import py_strip, seeded_hash
-from ..functions.tokens import is_statistics_marker, pieces, sections, section_tokens
+from ..functions.tokens import is_statistics_marker, pieces, respell_sharps, sections, section_tokens
 from .common import ranked_top, ranked_top_per_group, require_columns
 
 
@@ -173,9 +173,15 @@ def sample_rows(df: DataFrame, n: int = 5, seed: int = 42, id_col: str = "id") -
 # ---------------------------------------------------------------------------
 
 def chords_by_section(songs: DataFrame, column: str = "chords") -> DataFrame:
+    """id and the (section, chords) list of a progression column."""
     return songs.select("id", sections(column).alias("sections"))
 
 
+def respell_progressions(songs: DataFrame, column: str = "chords") -> DataFrame:
+    """id and the progression with trailing-'s' sharps respelled ('Cs' to 'C#')."""
+    return songs.select("id", respell_sharps(column).alias("chords_sharp"))
+
+
 def section_label_counts(songs: DataFrame) -> DataFrame:
     """Per section label: songs containing it and chords kept under it."""
     return (songs.select("id", F.explode(sections("chords")).alias("s"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -34,26 +35,26 @@ def build_session(master: str | None = None, app_name: str = "cadenza",
 
 
 def ensure_package_shipped(spark: SparkSession) -> None:
-    """Make the package importable on Python workers started elsewhere.
+    """Make this package importable on Python workers (pandas UDFs reference it by module).
 
-    Pandas UDFs pickle functions by reference to this package, so executors
-    need it on their path.  On a cluster ship it with ``--py-files``; in local
-    mode workers inherit the driver's path once it is exported here.
+    The package is zipped once per SparkContext and added with
+    ``addPyFile``, which distributes it to every executor, on a cluster as in
+    local mode.
     """
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    paths = os.environ.get("PYTHONPATH", "")
-    if root not in paths.split(os.pathsep):
-        os.environ["PYTHONPATH"] = root + (os.pathsep + paths if paths else "")
-    try:
-        current = spark.conf.get("spark.executorEnv.PYTHONPATH", "") or ""
-    except Exception:
-        current = ""
-    if root not in current.split(os.pathsep):
-        try:
-            spark.conf.set("spark.executorEnv.PYTHONPATH",
-                           root + (os.pathsep + current if current else ""))
-        except Exception:
-            pass
+    sc = spark.sparkContext
+    if getattr(sc, "_cadenza_shipped", False):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg)
+    out = os.path.join(tempfile.mkdtemp(prefix="cadenza-pkg-"), "cadenza.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(out)
+    sc._cadenza_shipped = True
 
 
 def checkpoint_root(spark: SparkSession) -> str:
