@@ -99,6 +99,11 @@ def is_minor_key(key: Column) -> Column:
     return F.coalesce(key.rlike(r"(m|min)$"), F.lit(False))
 
 
+def _equals(value):
+    """A one-argument predicate (Spark reads a two-argument lambda as (element, index))."""
+    return lambda x: x == F.lit(value)
+
+
 def root_histogram(tokens: Column) -> Column:
     """Struct(counts array<bigint>[12], rooted bigint, minor bigint) of a token array.
 
@@ -120,7 +125,7 @@ def root_histogram(tokens: Column) -> Column:
                 at_gb = F.array_position(roots, "Gb")
                 counts.append(F.when(at_gb > at_fs, n_gb).otherwise(n_fs).cast("long"))
             else:
-                counts.append(F.size(F.filter(pcs, lambda x, p=p: x == F.lit(p))).cast("long"))
+                counts.append(F.size(F.filter(pcs, _equals(p))).cast("long"))
         rooted = F.size(F.filter(roots, lambda r: r != F.lit(""))).cast("long")
         minor = F.size(F.filter(toks, is_minor_chord)).cast("long")
         return F.struct(F.array(*counts).alias("counts"), rooted.alias("rooted"), minor.alias("minor"))

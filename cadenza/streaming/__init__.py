@@ -1 +1 @@
-
+"""Structured Streaming versions of the stateless jobs."""
