@@ -69,8 +69,8 @@ def candidate_segments(cands: DataFrame, text: str, t: float) -> DataFrame:
     parts = F.col("__d") + 1
     seg_rows = c.where(parts <= F.col("__n")).withColumn(
         "__seg_no", F.explode(F.sequence(F.lit(0), F.col("__d"))))
-    start = F.floor(F.col("__seg_no") * F.col("__n") / parts).cast("int")
-    end = F.floor((F.col("__seg_no") + 1) * F.col("__n") / parts).cast("int")
+    start = F.floor(F.col("__seg_no").cast("long") * F.col("__n") / parts).cast("int")
+    end = F.floor((F.col("__seg_no").cast("long") + 1) * F.col("__n") / parts).cast("int")
     seg_rows = seg_rows.withColumn("__seg", F.substr(F.col(text), start + 1, end - start))
     # Fallback for very low thresholds: any shared character.
     char_rows = (c.where(parts > F.col("__n"))
@@ -79,7 +79,8 @@ def candidate_segments(cands: DataFrame, text: str, t: float) -> DataFrame:
     return seg_rows.drop("__d").unionByName(char_rows.drop("__d"))
 
 
-def query_substrings(queries: DataFrame, text: str, t: float) -> DataFrame:
+def query_substrings(queries: DataFrame, text: str, t: float, lengths: DataFrame | None = None,
+                     block: list[str] | None = None) -> DataFrame:
     """Rows (..., __n, __seg_no, __seg): every query substring that could meet a candidate segment.
 
     For each admissible candidate length n, segment i of n (start p, length
@@ -91,11 +92,14 @@ def query_substrings(queries: DataFrame, text: str, t: float) -> DataFrame:
     lo = F.ceil(F.col("__la") * F.lit(t / (200.0 - t)) - F.lit(1e-9)).cast("int")
     hi = F.floor(F.col("__la") * F.lit((200.0 - t) / t) + F.lit(1e-9)).cast("int")
     q = q.withColumn("__n", F.explode(F.sequence(F.greatest(lo, F.lit(1)), F.greatest(hi, F.lit(1)))))
+    if lengths is not None:
+        # Only lengths some candidate (of the same block) has; keeps long queries cheap.
+        q = q.join(lengths, list(block or []) + ["__n"], "left_semi")
     q = q.withColumn("__d", _max_edits_for(F.col("__n"), t))
     parts = F.col("__d") + 1
     seg_q = q.where(parts <= F.col("__n")).withColumn("__seg_no", F.explode(F.sequence(F.lit(0), F.col("__d"))))
-    p = F.floor(F.col("__seg_no") * F.col("__n") / parts).cast("int")
-    ln = (F.floor((F.col("__seg_no") + 1) * F.col("__n") / parts).cast("int") - p)
+    p = F.floor(F.col("__seg_no").cast("long") * F.col("__n") / parts).cast("int")
+    ln = (F.floor((F.col("__seg_no").cast("long") + 1) * F.col("__n") / parts).cast("int") - p)
     budget = F.floor((F.col("__la") + F.col("__n")).cast("double") * F.lit((100.0 - t) / 100.0)
                      + F.lit(1e-9)).cast("int")
     delta = F.col("__la") - F.col("__n")
@@ -126,8 +130,9 @@ def best_match(queries: DataFrame, candidates: DataFrame, threshold: float,
     t = float(threshold)
     q = queries.where(F.length("qtext") > 0).select(*query_key, *block, "qtext").dropDuplicates(query_key + block)
     c = candidates.where(F.length("ctext") > 0).select(cand_key, tie, *block, "ctext")
-    qs = query_substrings(q, "qtext", t)
     cs = candidate_segments(c, "ctext", t)
+    lengths = c.select(*block, F.length("ctext").alias("__n")).distinct()
+    qs = query_substrings(q, "qtext", t, lengths, block)
     pairs = (qs.join(cs, block + ["__n", "__seg_no", "__seg"])
              .select(*query_key, *block, cand_key, tie, "qtext", "ctext")
              .dropDuplicates(query_key + block + [cand_key]))
