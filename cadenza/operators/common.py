@@ -76,3 +76,19 @@ def row_index(df: DataFrame, order_by: list[str], name: str = "row_index",
     return (tagged.join(F.broadcast(offsets), "__pid")
             .withColumn(name, (F.col("__off") + F.col("__local")).cast("long"))
             .drop("__pid", "__mid", "__local", "__off"))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a DataFrame over the cluster when its scan has too few partitions.
+
+    A small file written as one row group reads as one partition, which
+    would run heavy per-row work (tokenizing, key estimation, Python
+    folding) in a single task.  Large inputs already scan into many
+    partitions and are returned unchanged, so no shuffle is added at scale.
+    Filters and column pruning still reach the scan through the repartition.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

@@ -165,15 +165,28 @@ class Linkage:
 
 
 def link_lyrics(named: DataFrame, lyrics: DataFrame, artist_threshold: float = 85,
-                title_threshold: float = 85, languages=None) -> Linkage:
-    """The linkage cascade.  ``named`` needs id, artist_name and song_title."""
+                title_threshold: float = 85, languages=None, materialize: bool = True) -> Linkage:
+    """The linkage cascade.  ``named`` needs id, artist_name and song_title.
+
+    The deduplicated lyrics, the keyed songs with their exact result and the
+    best artists feed several later branches; with ``materialize`` they are
+    saved once with reliable checkpoints (``spark.checkpoint.dir``), so the
+    Python key folding and the fuzzy join run once and lineage stays short.
+    """
+    if materialize:
+        from ..session import checkpoint_root
+        checkpoint_root(named.sparkSession)
+
+    def saved(df):
+        return df.checkpoint(eager=True) if materialize else df
+
     prepared = prepare_lyrics(lyrics, languages)
-    dedup = lyrics_dedup(prepared)
+    dedup = saved(lyrics_dedup(prepared))
     base = named.drop(*[c for c in ("lyrics", "match_type", "artist_score", "title_score")
                         if c in named.columns])
-    exact = exact_matches(song_keys(base), dedup)
+    exact = saved(exact_matches(song_keys(base), dedup))
     missed = exact.where(~F.col("matched"))
-    artists = best_artist_matches(missed.select("artist_key"), dedup, artist_threshold)
+    artists = saved(best_artist_matches(missed.select("artist_key"), dedup, artist_threshold))
     title_q = (missed.select("artist_key", "title_key").distinct()
                .join(artists.select("artist_key", "best_artist"), "artist_key"))
     titles = best_title_matches(title_q, dedup, title_threshold)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.common import spread
 from ..operators.enrich import with_catalog_names
 from ..session import ensure_package_shipped
 from ..sources.files import read_table
@@ -25,11 +26,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def songs(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "songs")
+    """The song table, spread over the cluster when it scans into too few partitions."""
+    return spread(table(spark, folder, "songs"))
 
 
 def lyrics(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "lyrics")
+    """The lyrics table, spread like ``songs``."""
+    return spread(table(spark, folder, "lyrics"))
 
 
 def named_songs(spark: SparkSession, folder: str) -> DataFrame:
