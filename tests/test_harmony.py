@@ -1,5 +1,6 @@
 """Key estimation and Roman numerals against a plain-Python statement of the rules."""
 
+import os
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,18 @@ def test_missing_chord_column_fails_before_reading(spark):
         hm.normalize_chords(df)
 
 
-def test_harmony_job_is_one_narrow_stage(spark, sf01):
-    plan = harmony.normalize_chords(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+def executed_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_harmony_operator_is_one_narrow_stage(spark, sf01):
+    songs = spark.read.parquet(os.path.join(sf01, "songs.parquet"))
+    plan = executed_plan(hm.normalize_chords(songs))
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_harmony_job_adds_no_shuffle_beyond_spreading_the_scan(spark, sf01):
+    plan = executed_plan(harmony.normalize_chords(spark, sf01))
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert all("RoundRobinPartitioning" in line for line in exchanges)
+    assert len(exchanges) <= 1 and "Python" not in plan
