@@ -11,10 +11,12 @@ The score of two processed strings a and b is ``200 x LCS(a, b) / (|a| + |b|)``
 Cut every candidate into ``d(n) + 1`` even segments.  Each edit breaks at
 most one segment, so one segment survives intact inside any matching query,
 shifted by at most what the pair's own edit budget allows (segment filtering
-as in Li, Deng, Wang and Feng, "Pass-Join", PVLDB 2011).  The join therefore
-equi-joins query substrings with candidate segments on (length, segment
-number, text) -- plus any blocking columns -- deduplicates the pairs and
-verifies each with an exact bit-parallel LCS in an Arrow-batched pandas UDF.
+as in Li, Deng, Wang and Feng, "Pass-Join", PVLDB 2011, including its
+multi-match-aware choice of substrings).  The join therefore equi-joins query
+substrings with candidate segments on a hash of (block columns, length,
+segment number, text), keeps the distinct (query, candidate) id pairs and
+verifies each on its real texts with an exact bit-parallel LCS in an
+Arrow-batched pandas UDF.
 No pair that can reach the threshold is lost, and no group emits all of its
 pairs.  When ``d(n) + 1 > n`` (thresholds below about 67) the segments would
 be empty; such candidates fall back to joining on single shared characters,
@@ -62,31 +64,57 @@ def _max_edits_for(n: Column, t: float) -> Column:
     return F.floor(n.cast("double") * F.lit(2.0 * (100.0 - t) / t) + F.lit(1e-9)).cast("int")
 
 
-def candidate_segments(cands: DataFrame, text: str, t: float) -> DataFrame:
-    """Rows (..., __n, __seg_no, __seg) : the d(n)+1 even segments of every candidate."""
+def _segment_bounds(n: Column, parts: Column, seg_no: Column) -> tuple[Column, Column]:
+    """Start and length of segment ``seg_no`` when a length-n text is cut into ``parts`` even segments."""
+    start = F.floor(seg_no.cast("long") * n / parts).cast("int")
+    end = F.floor((seg_no.cast("long") + 1) * n / parts).cast("int")
+    return start, end - start
+
+
+def _probe_hash(block: list[str], n: Column, seg_no: Column, seg: Column) -> Column:
+    """One 64-bit join key for (block, candidate length, segment number, segment text).
+
+    A collision can only add a candidate pair; every pair is verified on its
+    real texts and blocks afterwards, so the join stays exact while its rows
+    carry two longs instead of the texts.
+    """
+    return F.xxhash64(*[F.col(b) for b in block], n, seg_no, seg)
+
+
+def candidate_segments(cands: DataFrame, text: str, t: float, block: list[str] | None = None) -> DataFrame:
+    """Rows (__cid, __h): one probe hash per segment of every candidate.
+
+    A candidate of length n is cut into d(n) + 1 even segments; when that is
+    more than n (very low thresholds) its distinct characters are used
+    instead, with segment number -1.
+    """
+    block = list(block or [])
     n = F.length(text)
     c = cands.withColumn("__n", n).withColumn("__d", _max_edits_for(F.col("__n"), t))
     parts = F.col("__d") + 1
     seg_rows = c.where(parts <= F.col("__n")).withColumn(
         "__seg_no", F.explode(F.sequence(F.lit(0), F.col("__d"))))
-    start = F.floor(F.col("__seg_no").cast("long") * F.col("__n") / parts).cast("int")
-    end = F.floor((F.col("__seg_no").cast("long") + 1) * F.col("__n") / parts).cast("int")
-    seg_rows = seg_rows.withColumn("__seg", F.substr(F.col(text), start + 1, end - start))
-    # Fallback for very low thresholds: any shared character.
+    start, length = _segment_bounds(F.col("__n"), parts, F.col("__seg_no"))
+    seg_rows = seg_rows.withColumn("__seg", F.substr(F.col(text), start + 1, length))
     char_rows = (c.where(parts > F.col("__n"))
                  .withColumn("__seg", F.explode(F.array_distinct(F.split(F.col(text), "", -1))))
                  .withColumn("__seg_no", F.lit(-1)))
-    return seg_rows.drop("__d").unionByName(char_rows.drop("__d"))
+    h = _probe_hash(block, F.col("__n"), F.col("__seg_no"), F.col("__seg")).alias("__h")
+    return seg_rows.select("__cid", h).unionByName(char_rows.select("__cid", h))
 
 
 def query_substrings(queries: DataFrame, text: str, t: float, lengths: DataFrame | None = None,
                      block: list[str] | None = None) -> DataFrame:
-    """Rows (..., __n, __seg_no, __seg): every query substring that could meet a candidate segment.
-
-    For each admissible candidate length n, segment i of n (start p, length
-    L) can only appear in a matching query at offsets p + shift with
-    ``-(D - delta) / 2 <= shift <= (D + delta) / 2`` (delta = |query| - n).
+    """Rows (__qid, __h): probe hashes of every query substring that could meet a candidate segment.
+
+    For each admissible candidate length n the pair's edit budget is
+    ``D = floor((|query| + n) x (100 - t) / 100)`` and ``delta = |query| - n``.
+    Some segment i survives intact with at most i edits before it and at most
+    D - i after it (multi-match-aware selection, Pass-Join section 4), and its
+    shift also obeys the global bound ``-(D - delta) / 2 <= shift <=
+    (D + delta) / 2``; only substrings at those shifts are generated.
     """
+    block = list(block or [])
     la = F.length(text)
     q = queries.withColumn("__la", la)
     lo = F.ceil(F.col("__la") * F.lit(t / (200.0 - t)) - F.lit(1e-9)).cast("int")
@@ -94,27 +122,28 @@ def query_substrings(queries: DataFrame, text: str, t: float, lengths: DataFrame
     q = q.withColumn("__n", F.explode(F.sequence(F.greatest(lo, F.lit(1)), F.greatest(hi, F.lit(1)))))
     if lengths is not None:
         # Only lengths some candidate (of the same block) has; keeps long queries cheap.
-        q = q.join(lengths, list(block or []) + ["__n"], "left_semi")
+        q = q.join(lengths, block + ["__n"], "left_semi")
     q = q.withColumn("__d", _max_edits_for(F.col("__n"), t))
     parts = F.col("__d") + 1
     seg_q = q.where(parts <= F.col("__n")).withColumn("__seg_no", F.explode(F.sequence(F.lit(0), F.col("__d"))))
-    p = F.floor(F.col("__seg_no").cast("long") * F.col("__n") / parts).cast("int")
-    ln = (F.floor((F.col("__seg_no").cast("long") + 1) * F.col("__n") / parts).cast("int") - p)
+    p, ln = _segment_bounds(F.col("__n"), parts, F.col("__seg_no"))
     budget = F.floor((F.col("__la") + F.col("__n")).cast("double") * F.lit((100.0 - t) / 100.0)
                      + F.lit(1e-9)).cast("int")
     delta = F.col("__la") - F.col("__n")
-    s_lo = F.greatest(F.lit(0), p - F.floor((budget - delta) / 2).cast("int"))
-    s_hi = F.least(F.col("__la") - ln, p + F.floor((budget + delta) / 2).cast("int"))
+    i = F.col("__seg_no")
+    shift_lo = F.greatest(-i, delta - (budget - i), -F.floor((budget - delta) / 2).cast("int"))
+    shift_hi = F.least(i, delta + (budget - i), F.floor((budget + delta) / 2).cast("int"))
     seg_q = (seg_q.withColumn("__p", p).withColumn("__ln", ln)
-             .withColumn("__s_lo", s_lo).withColumn("__s_hi", s_hi)
+             .withColumn("__s_lo", F.greatest(F.lit(0), F.col("__p") + shift_lo))
+             .withColumn("__s_hi", F.least(F.col("__la") - F.col("__ln"), F.col("__p") + shift_hi))
              .where(F.col("__s_lo") <= F.col("__s_hi"))
              .withColumn("__s", F.explode(F.sequence(F.col("__s_lo"), F.col("__s_hi"))))
-             .withColumn("__seg", F.substr(F.col(text), F.col("__s") + 1, F.col("__ln")))
-             .drop("__p", "__ln", "__s_lo", "__s_hi", "__s"))
+             .withColumn("__seg", F.substr(F.col(text), F.col("__s") + 1, F.col("__ln"))))
     char_q = (q.where(parts > F.col("__n"))
               .withColumn("__seg", F.explode(F.array_distinct(F.split(F.col(text), "", -1))))
               .withColumn("__seg_no", F.lit(-1)))
-    return seg_q.drop("__d", "__la").unionByName(char_q.drop("__d", "__la"))
+    h = _probe_hash(block, F.col("__n"), F.col("__seg_no"), F.col("__seg")).alias("__h")
+    return seg_q.select("__qid", h).unionByName(char_q.select("__qid", h))
 
 
 def best_match(queries: DataFrame, candidates: DataFrame, threshold: float,
@@ -123,19 +152,30 @@ def best_match(queries: DataFrame, candidates: DataFrame, threshold: float,
 
     ``queries`` has ``query_key`` columns, the ``block`` columns and ``qtext``
     (processed form); ``candidates`` has ``cand_key``, ``tie``, the ``block``
-    columns and ``ctext``.  Empty texts never match.  The best is the highest
-    score, then the smallest ``tie``.  Returns query_key + [cand_key, "score"].
+    columns and ``ctext``.  Empty texts and null blocks never match.  The
+    best is the highest score, then the smallest ``tie``.  Returns
+    query_key + [cand_key, "score"].
+
+    The probe join carries only 64-bit ids and hashes; the distinct
+    (query id, candidate id) pairs then get their texts and blocks back and
+    are verified exactly, so hash collisions cannot change the result.
     """
     block = list(block or [])
     t = float(threshold)
-    q = queries.where(F.length("qtext") > 0).select(*query_key, *block, "qtext").dropDuplicates(query_key + block)
-    c = candidates.where(F.length("ctext") > 0).select(cand_key, tie, *block, "ctext")
-    cs = candidate_segments(c, "ctext", t)
+    q_cols = list(dict.fromkeys(query_key + block))
+    q = (queries.where(F.length("qtext") > 0).select(*q_cols, "qtext").dropDuplicates(q_cols)
+         .withColumn("__qid", F.xxhash64(*q_cols)))
+    c = (candidates.where(F.length("ctext") > 0).select(cand_key, tie, *block, "ctext")
+         .withColumn("__cid", F.xxhash64(cand_key, tie, *block)))
+    cs = candidate_segments(c, "ctext", t, block)
     lengths = c.select(*block, F.length("ctext").alias("__n")).distinct()
     qs = query_substrings(q, "qtext", t, lengths, block)
-    pairs = (qs.join(cs, block + ["__n", "__seg_no", "__seg"])
-             .select(*query_key, *block, cand_key, tie, "qtext", "ctext")
-             .dropDuplicates(query_key + block + [cand_key]))
+    ids = qs.join(cs, "__h").select("__qid", "__cid").distinct()
+    q_back = q.select("__qid", *query_key, *[F.col(b).alias(f"__qb{i}") for i, b in enumerate(block)], "qtext")
+    c_back = c.select("__cid", cand_key, tie, *[F.col(b).alias(f"__cb{i}") for i, b in enumerate(block)], "ctext")
+    pairs = ids.join(q_back, "__qid").join(c_back, "__cid")
+    for i in range(len(block)):
+        pairs = pairs.where(F.col(f"__qb{i}") == F.col(f"__cb{i}"))
     scored = pairs.withColumn("__lcs", lcs_udf(F.col("qtext"), F.col("ctext")))
     total = F.length("qtext") + F.length("ctext")
     scored = (scored.where(F.lit(200.0) * F.col("__lcs") >= F.lit(t) * total)

@@ -137,6 +137,48 @@ def test_fuzzy_join_equals_brute_force_on_planted_names(spark):
         assert got == want, t
 
 
+def _mutate(rnd, text):
+    s = list(text)
+    for _ in range(rnd.randint(0, 4)):
+        op = rnd.randrange(3)
+        pos = rnd.randrange(len(s) + 1)
+        if op == 0:
+            s.insert(pos, rnd.choice("abcdeo "))
+        elif op == 1 and pos < len(s):
+            del s[pos]
+        elif pos < len(s):
+            s[pos] = rnd.choice("abcdeo ")
+    return "".join(s)
+
+
+@pytest.mark.parametrize("t", [62, 75, 80, 85, 90, 97])
+def test_blocked_fuzzy_join_equals_brute_force_on_random_edits(spark, t):
+    # Random strings made up for the test: each query is a candidate of its own
+    # block with up to four random edits, so scores fall on both sides of t.
+    import random
+    rnd = random.Random(t)
+    cands, queries = [], []
+    for blk in ["b1", "b2", "b3"]:
+        texts = {"".join(rnd.choice("abcdeo ") for _ in range(rnd.randint(1, 40))) for _ in range(25)}
+        for i, x in enumerate(sorted(texts)):
+            cands.append((blk, x, i))
+            queries.append((blk, _mutate(rnd, x)))
+    queries = sorted(set(queries))
+    q = spark.createDataFrame(queries, "blk string, key string").withColumn("qtext", lk.token_sort_form("key"))
+    c = spark.createDataFrame(cands, "blk string, cand string, tie int").withColumn(
+        "ctext", lk.token_sort_form("cand"))
+    got = {(r["key"], r["blk"]): (r["cand"], round(r["score"], 9))
+           for r in best_match(q, c, t, ["key", "blk"], "cand", "tie", block=["blk"]).collect()}
+    want = {}
+    for blk, x in queries:
+        if not _form(x):
+            continue
+        scored = sorted((-_score(x, y), tie, y) for b, y, tie in cands if b == blk and _form(y))
+        if scored and -scored[0][0] >= t:
+            want[(x, blk)] = (scored[0][2], round(-scored[0][0], 9))
+    assert got == want
+
+
 def test_dedup_and_index(spark, odd):
     lyr = spark.read.parquet(f"{odd}/lyrics.parquet").collect()
     last, first = {}, {}
