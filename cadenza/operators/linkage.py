@@ -226,3 +226,65 @@ def match_stats(linked: DataFrame) -> DataFrame:
                                ("matched", F.col("exact") + F.col("fuzzy")), ("total", F.col("n"))]]
     return (agg.select("n", F.inline(F.array(*rows)))
             .select("category", "songs", safe_percent(F.col("songs"), F.col("n")).alias("percent")))
+
+
+def link_rate_by_language(named: DataFrame, lyrics: DataFrame, artist_threshold: float = 85,
+                          title_threshold: float = 85, materialize: bool = True) -> DataFrame:
+    """Exact and fuzzy links per lyrics language, as if ``link_lyrics`` ran with only that language.
+
+    One plan for all languages instead of one linkage per language: the
+    lyrics are deduplicated per (language, artist key, title key); exact
+    links join song key pairs with those rows; the artist step scores every
+    song artist against the lyrics artists of all languages in one
+    similarity join and keeps the best per (artist, language); the title
+    step is blocked by (best artist, language).  Only similar pairs are ever
+    produced, so nothing is enumerated per language.  Songs are counted per
+    distinct key pair, so a pair shared by many songs is scored once.
+
+    Returns language, exact, fuzzy and matched_percent for every distinct
+    non-null language, including languages without a single link.  With
+    ``materialize`` the per-language lyrics keys and the song key pairs, which
+    feed several branches, are checkpointed once.
+    """
+    if materialize:
+        from ..session import checkpoint_root
+        checkpoint_root(named.sparkSession)
+
+    def saved(df):
+        return df.checkpoint(eager=True) if materialize else df
+
+    bound = bind_roles(lyrics, keep=["row_no"]).where(F.col("language").isNotNull())
+    languages = bound.select("language").distinct()
+    dedup = saved(bound.select("row_no", "language", match_key("artist").alias("artist_key"),
+                          match_key("title").alias("title_key"))
+             .where((F.col("artist_key") != "") & (F.col("title_key") != ""))
+             .groupBy("language", "artist_key", "title_key").agg(F.min("row_no").alias("first_row_no")))
+    keyed = song_keys(named.select("artist_name", "song_title"))
+    pairs = saved(keyed.where((F.col("artist_key") != "") & (F.col("title_key") != ""))
+                  .groupBy("artist_key", "title_key").agg(F.count(F.lit(1)).alias("songs")))
+    dedup_pairs = dedup.select("language", "artist_key", "title_key")
+    exact = (pairs.join(dedup_pairs, ["artist_key", "title_key"])
+             .groupBy("language").agg(F.sum("songs").alias("exact")))
+
+    q_art = pairs.select("artist_key").distinct().withColumn("qtext", token_sort_form("artist_key"))
+    c_art = (dedup.select(F.col("artist_key").alias("best_artist"), "language").distinct()
+             .withColumn("ctext", token_sort_form("best_artist")).withColumn("__tie", F.col("best_artist")))
+    artists = best_match(q_art, c_art, artist_threshold, ["artist_key"], "best_artist", "__tie", per=["language"])
+    missed = (pairs.join(artists.select("artist_key", "language", "best_artist"), "artist_key")
+              .join(dedup_pairs, ["language", "artist_key", "title_key"], "left_anti"))
+    t_q = missed.select("artist_key", "title_key", "language", F.col("best_artist").alias("__blk")).withColumn(
+        "qtext", token_sort_form("title_key"))
+    t_c = dedup.select(F.col("artist_key").alias("__blk"), "language", F.col("title_key").alias("best_title"),
+                       F.col("first_row_no").alias("__tie")).withColumn("ctext", token_sort_form("best_title"))
+    titles = best_match(t_q, t_c, title_threshold, ["artist_key", "title_key", "language"], "best_title", "__tie",
+                        block=["__blk", "language"])
+    fuzzy = (titles.join(pairs, ["artist_key", "title_key"])
+             .groupBy("language").agg(F.sum("songs").alias("fuzzy")))
+
+    total = named.agg(F.count(F.lit(1)).alias("__n")).withColumn("__one", F.lit(1))
+    out = (languages.join(exact, "language", "left").join(fuzzy, "language", "left")
+           .withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one"))
+    exact_n = F.coalesce(F.col("exact"), F.lit(0)).cast("long")
+    fuzzy_n = F.coalesce(F.col("fuzzy"), F.lit(0)).cast("long")
+    return out.select("language", exact_n.alias("exact"), fuzzy_n.alias("fuzzy"),
+                      safe_percent(exact_n + fuzzy_n, F.col("__n")).alias("matched_percent"))

@@ -147,7 +147,8 @@ def query_substrings(queries: DataFrame, text: str, t: float, lengths: DataFrame
 
 
 def best_match(queries: DataFrame, candidates: DataFrame, threshold: float,
-               query_key: list[str], cand_key: str, tie: str, block: list[str] | None = None) -> DataFrame:
+               query_key: list[str], cand_key: str, tie: str, block: list[str] | None = None,
+               per: list[str] | None = None) -> DataFrame:
     """Top-1 candidate per query with score >= threshold (inclusive).
 
     ``queries`` has ``query_key`` columns, the ``block`` columns and ``qtext``
@@ -156,6 +157,11 @@ def best_match(queries: DataFrame, candidates: DataFrame, threshold: float,
     best is the highest score, then the smallest ``tie``.  Returns
     query_key + [cand_key, "score"].
 
+    ``per`` names candidate columns (such as a language) that split the
+    candidates into groups: the best candidate is then found for every
+    (query, group) pair that has one, in the same join, and the group
+    columns are returned after query_key.  No query is repeated per group.
+
     The probe join carries only 64-bit ids and hashes; the distinct
     (query id, candidate id) pairs then get their texts and blocks back and
     are verified exactly, so hash collisions cannot change the result.
@@ -165,14 +171,16 @@ def best_match(queries: DataFrame, candidates: DataFrame, threshold: float,
     q_cols = list(dict.fromkeys(query_key + block))
     q = (queries.where(F.length("qtext") > 0).select(*q_cols, "qtext").dropDuplicates(q_cols)
          .withColumn("__qid", F.xxhash64(*q_cols)))
-    c = (candidates.where(F.length("ctext") > 0).select(cand_key, tie, *block, "ctext")
-         .withColumn("__cid", F.xxhash64(cand_key, tie, *block)))
+    per = list(per or [])
+    c = (candidates.where(F.length("ctext") > 0).select(cand_key, tie, *block, *per, "ctext")
+         .withColumn("__cid", F.xxhash64(cand_key, tie, *block, *per)))
     cs = candidate_segments(c, "ctext", t, block)
     lengths = c.select(*block, F.length("ctext").alias("__n")).distinct()
     qs = query_substrings(q, "qtext", t, lengths, block)
     ids = qs.join(cs, "__h").select("__qid", "__cid").distinct()
     q_back = q.select("__qid", *query_key, *[F.col(b).alias(f"__qb{i}") for i, b in enumerate(block)], "qtext")
-    c_back = c.select("__cid", cand_key, tie, *[F.col(b).alias(f"__cb{i}") for i, b in enumerate(block)], "ctext")
+    c_back = c.select("__cid", cand_key, tie, *per, *[F.col(b).alias(f"__cb{i}") for i, b in enumerate(block)],
+                      "ctext")
     pairs = ids.join(q_back, "__qid").join(c_back, "__cid")
     for i in range(len(block)):
         pairs = pairs.where(F.col(f"__qb{i}") == F.col(f"__cb{i}"))
@@ -182,5 +190,5 @@ def best_match(queries: DataFrame, candidates: DataFrame, threshold: float,
               .withColumn("score", F.lit(200.0) * F.col("__lcs") / total))
     best = F.min_by(F.struct(F.col(cand_key).alias("c"), F.col("score").alias("s")),
                     F.struct((-F.col("score")).alias("ns"), F.col(tie).alias("t")))
-    return (scored.groupBy(*query_key).agg(best.alias("__b"))
-            .select(*query_key, F.col("__b.c").alias(cand_key), F.col("__b.s").alias("score")))
+    return (scored.groupBy(*query_key, *per).agg(best.alias("__b"))
+            .select(*query_key, *per, F.col("__b.c").alias(cand_key), F.col("__b.s").alias("score")))

@@ -76,31 +76,8 @@ def match_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_rate_by_language(spark: SparkSession, folder: str) -> DataFrame:
-    """For each lyrics language: exact and fuzzy links when only that language is kept.
-
-    Languages are the distinct non-null language codes of the lyrics (a
-    small set); each runs the whole cascade and the results are unioned.
-    """
-    lyrics = tables.lyrics(spark, folder)
-    langs = [r[0] for r in lyrics.select("language_cld3").where(F.col("language_cld3").isNotNull())
-             .distinct().orderBy("language_cld3").collect()]
-    named = tables.named_songs(spark, folder).select("id", "artist_name", "song_title")
-    named = named.checkpoint(eager=True) if langs else named
-    parts = []
-    for lang in langs:
-        linked = lk.link_lyrics(named, lyrics, 85, 85, [lang]).linked
-        agg = linked.agg(F.count(F.lit(1)).alias("n"),
-                         F.count_if(F.col("match_type") == "exact").cast("long").alias("exact"),
-                         F.count_if(F.col("match_type") == "fuzzy").cast("long").alias("fuzzy"))
-        parts.append(agg.select(F.lit(lang).alias("language"), "exact", "fuzzy",
-                                lk.safe_percent(F.col("exact") + F.col("fuzzy"), F.col("n"))
-                                .alias("matched_percent")))
-    if not parts:
-        return spark.createDataFrame([], "language string, exact bigint, fuzzy bigint, matched_percent double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """For each lyrics language: exact and fuzzy links when only that language is kept."""
+    return lk.link_rate_by_language(tables.named_songs(spark, folder), tables.lyrics(spark, folder), 85, 85)
 
 
 def run_linkage(spark: SparkSession, songs: DataFrame, lyrics: DataFrame, out: str | None = None,

@@ -202,3 +202,21 @@ def test_match_stats_add_up(spark, sf001):
     assert rows["exact"]["songs"] + rows["fuzzy"]["songs"] == rows["matched"]["songs"]
     assert rows["matched"]["songs"] + rows["none"]["songs"] == rows["total"]["songs"]
     assert rows["total"]["percent"] == 100.0
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_link_rate_by_language_equals_one_linkage_per_language(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    named = tables.named_songs(spark, folder).select("id", "artist_name", "song_title")
+    lyr = spark.read.parquet(f"{folder}/lyrics.parquet")
+    langs = sorted(r[0] for r in lyr.select("language_cld3").distinct().collect() if r[0] is not None)
+    want = {}
+    for lang in langs:
+        linked = lk.link_lyrics(named, lyr, 85, 85, [lang]).linked.collect()
+        exact = sum(r["match_type"] == "exact" for r in linked)
+        fuzzy = sum(r["match_type"] == "fuzzy" for r in linked)
+        want[lang] = (exact, fuzzy, round(100.0 * (exact + fuzzy) / len(linked), 9) if linked else 0.0)
+    got = {r["language"]: (r["exact"], r["fuzzy"], round(r["matched_percent"], 9))
+           for r in linkage.link_rate_by_language(spark, folder).collect()}
+    assert got == want
+    assert any(v[1] > 0 for v in want.values()) or folder_name == "odd"
