@@ -25,12 +25,19 @@ which any pair with a positive score has.
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import IntegerType
 
+# Texts longer than this many characters are paired by length band instead of
+# segments: their segment and substring counts grow with the square of the
+# length, while such texts (lyrics pasted into a name field) are rare.
+LONG_TEXT = 128
+
 
 def lcs_length(a: str, b: str) -> int:
     """Length of the longest common subsequence, bit-parallel over ``a``."""
@@ -146,6 +153,34 @@ def query_substrings(queries: DataFrame, text: str, t: float, lengths: DataFrame
     return seg_q.select("__qid", h).unionByName(char_q.select("__qid", h))
 
 
+def long_text_pairs(q: DataFrame, c: DataFrame, t: float, block: list[str]) -> DataFrame:
+    """(__qid, __cid) of every length-compatible pair in which a text is longer than ``LONG_TEXT``.
+
+    A pair can reach t only if ``n / r <= la <= n x r`` with r = (200 - t) / t.
+    Lengths fall into buckets of width ln(r) on a log scale, so compatible
+    lengths lie in the same or a neighbouring bucket: candidates take their
+    bucket, queries the (at most three) buckets their range touches, and an
+    equi-join on (block, bucket) plus the exact length test yields the pairs.
+    Both texts of such a pair are longer than ``LONG_TEXT x t / (200 - t)``,
+    so short texts never enter this join.
+    """
+    low = int(LONG_TEXT * t / (200.0 - t))
+    ql = q.where(F.length("qtext") > low).select("__qid", *block, F.length("qtext").alias("__la"))
+    cl = c.where(F.length("ctext") > low).select("__cid", *block, F.length("ctext").alias("__n"))
+    if t >= 100.0:
+        qb = ql.withColumn("__bk", F.col("__la").cast("long"))
+        cb = cl.withColumn("__bk", F.col("__n").cast("long"))
+    else:
+        w = math.log((200.0 - t) / t)
+        lo = F.floor((F.log(F.col("__la")) - F.lit(w)) / F.lit(w) - F.lit(1e-9))
+        hi = F.floor((F.log(F.col("__la")) + F.lit(w)) / F.lit(w) + F.lit(1e-9))
+        qb = ql.withColumn("__bk", F.explode(F.sequence(lo.cast("long"), hi.cast("long"))))
+        cb = cl.withColumn("__bk", F.floor(F.log(F.col("__n")) / F.lit(w)).cast("long"))
+    la, n = F.col("__la"), F.col("__n")
+    fits = (F.lit(200.0) * F.least(la, n) >= F.lit(t) * (la + n)) & (F.greatest(la, n) > F.lit(LONG_TEXT))
+    return qb.join(cb, block + ["__bk"]).where(fits).select("__qid", "__cid")
+
+
 def best_match(queries: DataFrame, candidates: DataFrame, threshold: float,
                query_key: list[str], cand_key: str, tie: str, block: list[str] | None = None,
                per: list[str] | None = None) -> DataFrame:
@@ -174,10 +209,12 @@ def best_match(queries: DataFrame, candidates: DataFrame, threshold: float,
     per = list(per or [])
     c = (candidates.where(F.length("ctext") > 0).select(cand_key, tie, *block, *per, "ctext")
          .withColumn("__cid", F.xxhash64(cand_key, tie, *block, *per)))
-    cs = candidate_segments(c, "ctext", t, block)
-    lengths = c.select(*block, F.length("ctext").alias("__n")).distinct()
-    qs = query_substrings(q, "qtext", t, lengths, block)
-    ids = qs.join(cs, "__h").select("__qid", "__cid").distinct()
+    short_c = c.where(F.length("ctext") <= LONG_TEXT)
+    cs = candidate_segments(short_c, "ctext", t, block)
+    lengths = short_c.select(*block, F.length("ctext").alias("__n")).distinct()
+    qs = query_substrings(q.where(F.length("qtext") <= LONG_TEXT), "qtext", t, lengths, block)
+    ids = (qs.join(cs, "__h").select("__qid", "__cid")
+           .unionByName(long_text_pairs(q, c, t, block)).distinct())
     q_back = q.select("__qid", *query_key, *[F.col(b).alias(f"__qb{i}") for i, b in enumerate(block)], "qtext")
     c_back = c.select("__cid", cand_key, tie, *per, *[F.col(b).alias(f"__cb{i}") for i, b in enumerate(block)],
                       "ctext")

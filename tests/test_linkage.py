@@ -151,15 +151,20 @@ def _mutate(rnd, text):
     return "".join(s)
 
 
-@pytest.mark.parametrize("t", [62, 75, 80, 85, 90, 97])
-def test_blocked_fuzzy_join_equals_brute_force_on_random_edits(spark, t):
+@pytest.mark.parametrize("t,long_text,max_len", [(62, 128, 40), (75, 128, 40), (80, 128, 40), (85, 128, 40),
+                                                (90, 128, 40), (97, 128, 40), (70, 10, 40), (85, 10, 40),
+                                                (100, 10, 40), (85, 128, 220), (95, 128, 220)])
+def test_blocked_fuzzy_join_equals_brute_force_on_random_edits(spark, monkeypatch, t, long_text, max_len):
     # Random strings made up for the test: each query is a candidate of its own
     # block with up to four random edits, so scores fall on both sides of t.
+    # A small long-text bound sends most pairs through the length-band join.
     import random
-    rnd = random.Random(t)
+    from cadenza.operators import similarity
+    monkeypatch.setattr(similarity, "LONG_TEXT", long_text)
+    rnd = random.Random(t * 1000 + long_text + max_len)
     cands, queries = [], []
     for blk in ["b1", "b2", "b3"]:
-        texts = {"".join(rnd.choice("abcdeo ") for _ in range(rnd.randint(1, 40))) for _ in range(25)}
+        texts = {"".join(rnd.choice("abcdeo ") for _ in range(rnd.randint(1, max_len))) for _ in range(25)}
         for i, x in enumerate(sorted(texts)):
             cands.append((blk, x, i))
             queries.append((blk, _mutate(rnd, x)))
