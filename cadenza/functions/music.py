@@ -232,3 +232,27 @@ def roman_progression(chords: str | Column, key: Column) -> Column:
     return let(F.struct(col_of(chords).alias("c"), tonic_of(key).alias("tonic"),
                         is_minor_key(key).alias("minor")),
                lambda r: body(r["c"], r))
+
+
+# A transcriber's key: root letter (either case), optional sharp ('#' or a
+# trailing 's', as in 'Fsm') or flat ('b'), optional space, optional mode word.
+KEY_TEXT_RE = r"^([A-Ga-g])([#sb]?)[ ]*(m|[Mm][Ii][Nn](?:[Oo][Rr])?|[Mm][Aa][Jj](?:[Oo][Rr])?)?$"
+# Pitch class of each natural root letter.
+LETTER_PITCH_CLASS = {"C": 0, "D": 2, "E": 4, "F": 5, "G": 7, "A": 9, "B": 11}
+
+
+def given_key(key: str | Column) -> Column:
+    """Struct(tonic int, is_minor boolean) of a free-text key such as 'Ebmin' or ' A minor '; null if unparsed.
+
+    Outer whitespace is ignored and the root letter may be lower case
+    ('c' is C major: only the mode word makes a key minor).  Texts such as
+    'H' or '0' do not parse.
+    """
+    text = py_strip(col_of(key))
+    letter = F.upper(F.regexp_extract(text, KEY_TEXT_RE, 1))
+    acc = F.regexp_extract(text, KEY_TEXT_RE, 2)
+    mode = F.lower(F.regexp_extract(text, KEY_TEXT_RE, 3))
+    shift = F.when(acc.isin("#", "s"), F.lit(1)).when(acc == F.lit("b"), F.lit(-1)).otherwise(F.lit(0))
+    tonic = F.pmod(F.try_element_at(_map_lit(LETTER_PITCH_CLASS), letter) + shift, F.lit(12)).cast("int")
+    is_minor = mode.isin("m", "min", "minor")
+    return F.when(text.rlike(KEY_TEXT_RE), F.struct(tonic.alias("tonic"), is_minor.alias("is_minor")))

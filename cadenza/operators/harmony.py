@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 from ..functions import music as mu
 from ..functions.text import substr_from
 from ..functions.tokens import is_statistics_marker, pieces, respell_section_chords, sections
-from .common import ranked_top, require_columns
+from .common import ranked_top, require_columns, safe_percent
 
 
 def progression_tokens(songs: DataFrame, column: str = "chords") -> DataFrame:
@@ -152,3 +152,29 @@ def roman_sections_sharp(songs: DataFrame) -> DataFrame:
     """Section lists of the Roman-numeral progressions with trailing-'s' sharps respelled."""
     roman = normalize_chords(songs.select("id", "chords"))
     return roman.select("id", respell_section_chords(sections("roman_chords")).alias("sections"))
+
+
+def key_agreement(songs: DataFrame) -> DataFrame:
+    """Per main genre: how often the estimated key equals the transcriber's key.
+
+    Only songs whose ``song_key`` parses (``given_key``) count.  ``same_key``
+    means the same tonic pitch class and mode; ``relative_key`` means the
+    estimate is the given key's relative major or minor, the usual near miss
+    of a root-histogram estimate.  One narrow pass plus a map-side combined
+    aggregation per genre.
+    """
+    require_columns(songs, ["chords", "song_key", "main_genre"], "songs")
+    keyed = (with_histogram(songs.select("main_genre", "chords", "song_key"), "chords")
+             .select("main_genre", mu.given_key("song_key").alias("g"), mu.best_key(F.col("__hist")).alias("e"))
+             .where(F.col("g").isNotNull()))
+    g_tonic, g_minor = F.col("g.tonic"), F.col("g.is_minor")
+    e_tonic, e_minor = F.col("e.tonic"), F.col("e.is_minor")
+    same = (e_tonic == g_tonic) & (e_minor == g_minor)
+    relative = ((~g_minor & e_minor & (e_tonic == F.pmod(g_tonic + 9, F.lit(12))))
+                | (g_minor & ~e_minor & (e_tonic == F.pmod(g_tonic + 3, F.lit(12)))))
+    agg = keyed.groupBy("main_genre").agg(F.count(F.lit(1)).alias("keyed_songs"),
+                                          F.count_if(same).alias("same_key"),
+                                          F.count_if(relative).alias("relative_key"))
+    return agg.select("main_genre", F.col("keyed_songs").cast("long"), F.col("same_key").cast("long"),
+                      F.col("relative_key").cast("long"),
+                      safe_percent(F.col("same_key"), F.col("keyed_songs")).alias("same_key_percent"))

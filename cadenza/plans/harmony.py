@@ -85,3 +85,8 @@ def run_normalize_chords(spark: SparkSession, songs_path: str, out: str | None =
     return sink_csv(result, out or f"{work_dir(spark, 'normalized')}/csv")
 
 
+
+
+def key_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per main genre: songs with a readable transcriber key, and how often the estimate agrees."""
+    return hm.key_agreement(tables.songs(spark, folder))

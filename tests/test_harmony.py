@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cadenza.functions import music as mu
 from cadenza.operators import harmony as hm
 from cadenza.plans import harmony
 
@@ -88,3 +89,49 @@ def test_harmony_job_adds_no_shuffle_beyond_spreading_the_scan(spark, sf01):
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
     assert all("RoundRobinPartitioning" in line for line in exchanges)
     assert len(exchanges) <= 1 and "Python" not in plan
+
+
+def _given(text):
+    import re
+    if text is None:
+        return None
+    m = re.fullmatch(r"([A-Ga-g])([#sb]?) *(m|min|minor|maj|major)?", text.strip(), flags=0)
+    if not m:
+        m2 = re.fullmatch(r"([A-Ga-g])([#sb]?) *((?i:min|minor|maj|major))", text.strip())
+        if not m2:
+            return None
+        m = m2
+    letter, acc, mode = m.group(1).upper(), m.group(2), (m.group(3) or "").lower()
+    pc = ({"C": 0, "D": 2, "E": 4, "F": 5, "G": 7, "A": 9, "B": 11}[letter]
+          + (1 if acc in ("#", "s") else -1 if acc == "b" else 0)) % 12
+    return pc, mode in ("m", "min", "minor")
+
+
+def test_given_key_spellings(spark):
+    # Key spellings made up for the test, including ones that must not parse.
+    texts = ["Am", "A minor", "Ebmin", "Fsm", " F ", "c", "H", "0", "Dmaj", "Bb", "bm", "C#m", "Cs", "Gb",
+             "E MINOR", "AM", "Ab major", "x", "", None, "Fb", "B#", "Cmm"]
+    df = spark.createDataFrame([(t,) for t in texts], "k string")
+    got = [None if r[0] is None else (r[0]["tonic"], r[0]["is_minor"])
+           for r in df.select(mu.given_key("k")).collect()]
+    assert got == [_given(t) for t in texts]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_key_agreement_matches_rules(spark, data_root, folder_name):
+    from harmony_rules import NAMES
+    folder = f"{data_root}/{folder_name}"
+    rows = spark.read.parquet(f"{folder}/songs.parquet").select("main_genre", "chords", "song_key").collect()
+    want = {}
+    for r in rows:
+        g = _given(r["song_key"])
+        if g is None:
+            continue
+        name, est_minor = estimate(r["chords"])
+        est = (NAMES.index(name.rstrip("m")), est_minor)
+        rel = (g[0] + (9 if not g[1] else 3)) % 12, not g[1]
+        n, s, rl = want.get(r["main_genre"], (0, 0, 0))
+        want[r["main_genre"]] = (n + 1, s + (est == g), rl + (est == rel))
+    got = {r["main_genre"]: (r["keyed_songs"], r["same_key"], r["relative_key"])
+           for r in harmony.key_agreement(spark, folder).collect()}
+    assert got == want and want
