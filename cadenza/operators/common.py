@@ -92,3 +92,28 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
+
+
+def running_max_before(df: DataFrame, order_by: str, value: str, name: str = "max_before",
+                       partitions: int | None = None) -> DataFrame:
+    """Adds ``name``: the largest ``value`` among all rows strictly before each row in ``order_by`` order.
+
+    Like ``row_index`` it avoids a global window: rows are range-partitioned
+    on the (unique) key and checkpointed so partition contents are fixed;
+    each partition's maximum goes into a table of at most ``partitions`` rows
+    whose prefix maximum is broadcast; a window inside each partition adds
+    the local running maximum.  Null when no earlier row has a value.
+    """
+    from ..session import checkpoint_root
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    tagged = (df.repartitionByRange(n, order_by).checkpoint(eager=True)
+              .withColumn("__pid", F.spark_partition_id()))
+    part_max = tagged.groupBy("__pid").agg(F.max(value).alias("__pmax"))
+    earlier = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = part_max.select("__pid", F.max("__pmax").over(earlier).alias("__prev"))
+    local = Window.partitionBy("__pid").orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
+    return (tagged.join(F.broadcast(before), "__pid")
+            .withColumn(name, F.greatest(F.col("__prev"), F.max(value).over(local)))
+            .drop("__pid", "__prev"))

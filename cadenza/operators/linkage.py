@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.matchkeys import clean_text, match_key, token_sort_form
 from ..sources.files import bind_roles
-from .common import safe_percent
+from .common import running_max_before, safe_percent
 from .similarity import best_match
 
 KEY_SEP = "\u0001"
@@ -288,3 +288,33 @@ def link_rate_by_language(named: DataFrame, lyrics: DataFrame, artist_threshold:
     fuzzy_n = F.coalesce(F.col("fuzzy"), F.lit(0)).cast("long")
     return out.select("language", exact_n.alias("exact"), fuzzy_n.alias("fuzzy"),
                       safe_percent(exact_n + fuzzy_n, F.col("__n")).alias("matched_percent"))
+
+
+def late_scrapes(lyrics: DataFrame) -> DataFrame:
+    """Per scrape day: rows, rows scraped earlier than some row before them in file order, and lag.
+
+    A late row breaks the assumption behind last-row-wins deduplication
+    (the row with the largest row_no is the newest scrape).  ``max_lag_seconds``
+    is how far the latest scrape time before a late row lies after it.
+    """
+    prior = running_max_before(lyrics.select("row_no", "scraped_at"), "row_no", "scraped_at", "__prior")
+    late = F.col("scraped_at") < F.col("__prior")
+    lag = F.when(late, F.col("__prior").cast("double") - F.col("scraped_at").cast("double"))
+    agg = prior.groupBy(F.to_date("scraped_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"), F.max(lag).alias("max_lag_seconds"))
+    return agg.select("day", F.col("rows").cast("long"), F.col("late_rows").cast("long"),
+                      safe_percent(F.col("late_rows"), F.col("rows")).alias("late_percent"), "max_lag_seconds")
+
+
+def language_disagreement(lyrics: DataFrame, first: str = "language_cld3", second: str = "language_ft") -> DataFrame:
+    """Rows per (first, second) detector pair where the two differ (a null differs from a code).
+
+    ``percent`` is the pair's share of all lyrics rows; the table shows which
+    detector to filter on and which languages it would gain or lose.
+    """
+    total = lyrics.agg(F.count(F.lit(1)).alias("__n")).withColumn("__one", F.lit(1))
+    pairs = (lyrics.where(~F.col(first).eqNullSafe(F.col(second)))
+             .groupBy(first, second).agg(F.count(F.lit(1)).alias("rows"))
+             .withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one"))
+    return pairs.select(first, second, F.col("rows").cast("long"),
+                        safe_percent(F.col("rows"), F.col("__n")).alias("percent"))

@@ -80,6 +80,16 @@ def link_rate_by_language(spark: SparkSession, folder: str) -> DataFrame:
     return lk.link_rate_by_language(tables.named_songs(spark, folder), tables.lyrics(spark, folder), 85, 85)
 
 
+def late_scrapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scrape day: lyrics rows scraped earlier than a row before them in file order."""
+    return lk.late_scrapes(tables.lyrics(spark, folder))
+
+
+def lyrics_language_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Lyrics rows per pair of differing language codes from the two detectors."""
+    return lk.language_disagreement(tables.lyrics(spark, folder))
+
+
 def run_linkage(spark: SparkSession, songs: DataFrame, lyrics: DataFrame, out: str | None = None,
                 artist_threshold: float = 85, title_threshold: float = 85, languages=None) -> dict:
     """Whole linkage job: link, log the counts, write all song columns plus lyrics as CSV."""

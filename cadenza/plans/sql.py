@@ -136,3 +136,10 @@ SELECT count(*)::BIGINT AS rows_before,
        coalesce(100.0 * (count(*) - count_if(language_cld3 = 'en')) / nullif(count(*), 0), 0)::DOUBLE
          AS percent_removed
 FROM lyrics"""
+
+LYRICS_LANGUAGE_DISAGREEMENT_SQL = """
+SELECT language_cld3, language_ft, count(*)::BIGINT AS rows,
+       (100.0 * count(*) / (SELECT count(*) FROM lyrics))::DOUBLE AS percent
+FROM lyrics
+WHERE language_cld3 IS DISTINCT FROM language_ft
+GROUP BY language_cld3, language_ft"""

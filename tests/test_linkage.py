@@ -225,3 +225,44 @@ def test_link_rate_by_language_equals_one_linkage_per_language(spark, data_root,
            for r in linkage.link_rate_by_language(spark, folder).collect()}
     assert got == want
     assert any(v[1] > 0 for v in want.values()) or folder_name == "odd"
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_running_max_before_equals_a_scan(spark, partitions):
+    # Values made up for the test: shuffled keys, repeated values and nulls.
+    import random
+    from cadenza.operators.common import running_max_before
+    rnd = random.Random(partitions)
+    keys = rnd.sample(range(10_000), 500)
+    rows = [(k, None if rnd.random() < 0.1 else rnd.randint(0, 50)) for k in keys]
+    df = spark.createDataFrame(rows, "k long, v int")
+    got = {r["k"]: r["m"] for r in running_max_before(df, "k", "v", "m", partitions).collect()}
+    want, best = {}, None
+    for k, v in sorted(rows):
+        want[k] = best
+        if v is not None:
+            best = v if best is None else max(best, v)
+    assert got == want
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_late_scrapes_equals_a_scan(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    rows = sorted(spark.read.parquet(f"{folder}/lyrics.parquet").select("row_no", "scraped_at").collect())
+    want, best = {}, None
+    for r in rows:
+        day = r["scraped_at"].date()
+        n, late, lag = want.get(day, (0, 0, None))
+        if best is not None and r["scraped_at"] < best:
+            late += 1
+            d = (best - r["scraped_at"]).total_seconds()
+            lag = d if lag is None else max(lag, d)
+        want[day] = (n + 1, late, lag)
+        best = r["scraped_at"] if best is None else max(best, r["scraped_at"])
+    got = {r["day"]: (r["rows"], r["late_rows"], r["max_lag_seconds"])
+           for r in linkage.late_scrapes(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for day, (n, late, lag) in want.items():
+        assert got[day][:2] == (n, late)
+        assert (lag is None and got[day][2] is None) or abs(got[day][2] - lag) < 1e-6
+    assert sum(v[1] for v in want.values()) > 0
