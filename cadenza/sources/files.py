@@ -71,6 +71,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, jsrc = _fs_and_path(spark, src)
     _, jdst = _fs_and_path(spark, dst)

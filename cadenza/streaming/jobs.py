@@ -19,6 +19,7 @@ from ..functions.tokens import sections
 from ..operators import harmony as hm
 from ..operators import linkage as lk
 from ..session import ensure_package_shipped, work_dir
+from ..sources.files import is_directory
 
 
 def read_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
@@ -47,10 +48,19 @@ def run_to_sink(stream: DataFrame, sink: str, checkpoint: str, name: str | None
     return sink
 
 
+def table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """``<folder>/<table>.parquet`` as a stream: the folder's files when it is a folder of parts,
+    else that single file picked out of ``folder``."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    if is_directory(spark, path):
+        return read_stream(spark, path, "*.parquet")
+    return read_stream(spark, folder, f"{table}.parquet")
+
+
 def _streamed(spark: SparkSession, folder: str, table: str, transform: Callable[[DataFrame], DataFrame],
               job: str) -> DataFrame:
     base = work_dir(spark, job)
-    stream = read_stream(spark, folder, f"{table}.parquet")
+    stream = table_stream(spark, folder, table)
     sink = run_to_sink(transform(stream), f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(sink)
 
