@@ -143,3 +143,48 @@ SELECT language_cld3, language_ft, count(*)::BIGINT AS rows,
 FROM lyrics
 WHERE language_cld3 IS DISTINCT FROM language_ft
 GROUP BY language_cld3, language_ft"""
+
+TABLE_SHAPE_SQL = """
+SELECT (SELECT count(*) FROM songs)::BIGINT AS rows,
+       count(*)::INT AS columns,
+       list(column_name ORDER BY ordinal_position) AS column_names
+FROM information_schema.columns WHERE table_name = 'songs'"""
+
+COLUMN_NULL_PROFILE_SQL = """
+WITH cols AS (
+  SELECT column_name AS "column", (ordinal_position - 1)::INT AS position,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'INTEGER' THEN 'int' WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(data_type) END AS data_type
+  FROM information_schema.columns WHERE table_name = 'songs'),
+counts AS (
+  UNPIVOT (SELECT count(id) AS id, count(chords) AS chords, count(release_date) AS release_date,
+                  count(decade) AS decade, count(genres) AS genres, count(main_genre) AS main_genre,
+                  count(song_key) AS song_key, count(spotify_artist_id) AS spotify_artist_id,
+                  count(spotify_song_id) AS spotify_song_id FROM songs)
+  ON COLUMNS(*) INTO NAME "column" VALUE non_null)
+SELECT c."column", c.position, c.data_type, n.non_null::BIGINT AS non_null,
+       ((SELECT count(*) FROM songs) - n.non_null)::BIGINT AS nulls
+FROM cols c JOIN counts n USING ("column")"""
+
+CHORD_STATISTICS_SQL = f"""
+WITH counts AS (
+  SELECT chord, count(*) AS n FROM (SELECT unnest({_STAT_TOKENS}) AS chord FROM songs) GROUP BY chord),
+top AS (SELECT chord, n FROM counts ORDER BY n DESC, chord LIMIT 20)
+SELECT (SELECT coalesce(sum(n), 0) FROM counts)::BIGINT AS total_chord_instances,
+       (SELECT count(*) FROM counts)::BIGINT AS unique_chords,
+       (SELECT map_from_entries(list((chord, n::BIGINT))) FROM top) AS most_common"""
+
+MERGE_NAME_CACHE_SQL = f"""
+WITH saved AS (
+  SELECT entity, source_id, arg_max(name, fetched_at) AS name FROM lookup_state GROUP BY entity, source_id),
+pending AS ({PENDING_LOOKUP_IDS_SQL}),
+fetched AS (
+  SELECT p.entity, p.source_id, a.name FROM pending p
+  JOIN artist_catalog a ON p.entity = 'artist' AND a.artist_id = p.source_id WHERE a.name IS NOT NULL
+  UNION ALL
+  SELECT p.entity, p.source_id, t.name FROM pending p
+  JOIN track_catalog t ON p.entity = 'track' AND t.track_id = p.source_id WHERE t.name IS NOT NULL)
+SELECT coalesce(f.entity, s.entity) AS entity, coalesce(f.source_id, s.source_id) AS source_id,
+       CASE WHEN f.source_id IS NOT NULL THEN f.name ELSE s.name END AS name,
+       CASE WHEN f.source_id IS NOT NULL THEN 'fetched' ELSE 'saved' END AS source
+FROM fetched f FULL OUTER JOIN saved s ON f.entity = s.entity AND f.source_id = s.source_id"""
