@@ -188,3 +188,26 @@ SELECT coalesce(f.entity, s.entity) AS entity, coalesce(f.source_id, s.source_id
        CASE WHEN f.source_id IS NOT NULL THEN f.name ELSE s.name END AS name,
        CASE WHEN f.source_id IS NOT NULL THEN 'fetched' ELSE 'saved' END AS source
 FROM fetched f FULL OUTER JOIN saved s ON f.entity = s.entity AND f.source_id = s.source_id"""
+
+TOP_ARTIST_SONGS_SQL = f"""
+WITH {_NAMED_SONGS},
+top AS (SELECT artist_name FROM named_songs WHERE artist_name IS NOT NULL
+        GROUP BY 1 ORDER BY count(*) DESC, artist_name LIMIT 10)
+SELECT id, artist_name, song_title, chords, genres, decade, main_genre FROM named_songs
+WHERE artist_name IN (SELECT artist_name FROM top)
+ORDER BY artist_name, song_title NULLS LAST, id"""
+
+SECTION_LABEL_COUNTS_SQL = f"""
+WITH arrays AS (
+  SELECT id, [x FOR x IN regexp_split_to_array(coalesce(chords, ''), '{RE2_WS}') IF x <> ''] AS arr FROM songs),
+toks AS (SELECT id, unnest(arr) AS tok, generate_subscripts(arr, 1) AS pos FROM arrays),
+marked AS (
+  SELECT id, pos, regexp_matches(tok, '^<[^>]+>') AS is_marker, regexp_extract(tok, '^<([^>]+)>', 1) AS label
+  FROM toks),
+numbered AS (
+  SELECT *, sum(CASE WHEN is_marker THEN 1 ELSE 0 END) OVER (PARTITION BY id ORDER BY pos) AS occ FROM marked),
+sections AS (
+  SELECT id, occ, max(CASE WHEN is_marker THEN label END) AS label, count(*) FILTER (WHERE NOT is_marker) AS n
+  FROM numbered WHERE occ > 0 GROUP BY id, occ),
+last AS (SELECT id, label, arg_max(n, occ) AS n FROM sections WHERE n > 0 GROUP BY id, label)
+SELECT label AS section, count(*)::BIGINT AS songs, sum(n)::BIGINT AS chords FROM last GROUP BY label"""
