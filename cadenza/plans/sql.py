@@ -211,3 +211,44 @@ sections AS (
   FROM numbered WHERE occ > 0 GROUP BY id, occ),
 last AS (SELECT id, label, arg_max(n, occ) AS n FROM sections WHERE n > 0 GROUP BY id, label)
 SELECT label AS section, count(*)::BIGINT AS songs, sum(n)::BIGINT AS chords FROM last GROUP BY label"""
+
+# Key tokens of a progression: split on its own separator, Python-stripped, no empty pieces.
+_KEY_TOKEN_ARRAYS = f"""
+key_token_arrays AS (
+  SELECT id, sep,
+         [y FOR y IN [regexp_replace(x, '^{RE2_WS}|{RE2_WS}$', '', 'g') FOR x IN string_split(c, sep)]
+          IF y <> ''] AS tokens
+  FROM (SELECT id, coalesce(chords, '') AS c,
+               CASE WHEN contains(coalesce(chords, ''), ',') THEN ','
+                    WHEN contains(coalesce(chords, ''), '|') THEN '|' ELSE ' ' END AS sep FROM songs))"""
+
+PROGRESSION_TOKENS_SQL = f"""
+WITH {_KEY_TOKEN_ARRAYS}
+SELECT id, sep AS separator, tokens FROM key_token_arrays"""
+
+PARSED_CHORDS_SQL = f"""
+WITH {_KEY_TOKEN_ARRAYS},
+toks AS (SELECT id, unnest(tokens) AS token, (generate_subscripts(tokens, 1) - 1)::INT AS pos
+         FROM key_token_arrays),
+rooted AS (SELECT id, pos, token, nullif(regexp_extract(token, '^([A-G][#b]?)', 1), '') AS root FROM toks),
+parts AS (SELECT *, CASE WHEN root IS NOT NULL THEN substring(token, length(root) + 1) END AS quality FROM rooted)
+SELECT id, pos, token, root,
+       (CASE root WHEN 'C' THEN 0 WHEN 'C#' THEN 1 WHEN 'Db' THEN 1 WHEN 'D' THEN 2 WHEN 'D#' THEN 3
+                  WHEN 'Eb' THEN 3 WHEN 'E' THEN 4 WHEN 'F' THEN 5 WHEN 'F#' THEN 6 WHEN 'Gb' THEN 6
+                  WHEN 'G' THEN 7 WHEN 'G#' THEN 8 WHEN 'Ab' THEN 8 WHEN 'A' THEN 9 WHEN 'A#' THEN 10
+                  WHEN 'Bb' THEN 10 WHEN 'B' THEN 11 END)::INT AS pitch_class,
+       quality,
+       CASE WHEN contains(quality, '/') THEN substring(quality, strpos(quality, '/') + 1) END AS bass,
+       regexp_matches(token, '^[A-G][#b]?m') AS is_minor
+FROM parts"""
+
+SONG_PREVIEWS_SQL = f"""
+WITH {_NAMED_SONGS}
+SELECT id, coalesce(artist_name, 'Unknown') AS artist, coalesce(song_title, 'Unknown') AS title,
+       CASE WHEN chords IS NULL THEN NULL
+            WHEN contains(chords, '<') THEN
+              trim(CASE WHEN contains(split_part(chords, '<', 2), '>')
+                        THEN split_part(split_part(chords, '<', 2), '>', 2)
+                        ELSE split_part(chords, '<', 2) END)
+            ELSE trim(chords) END AS preview
+FROM named_songs"""
