@@ -252,3 +252,6 @@ SELECT id, coalesce(artist_name, 'Unknown') AS artist, coalesce(song_title, 'Unk
                         ELSE split_part(chords, '<', 2) END)
             ELSE trim(chords) END AS preview
 FROM named_songs"""
+
+RESPELL_SHARPS_SQL = """
+SELECT id, regexp_replace(chords, '([A-G])s([a-zA-Z0-9/]*)', '\\1#\\2', 'g') AS chords_sharp FROM songs"""
