@@ -51,6 +51,15 @@ def non_matching_key(key: Column, row_id: Column, tag: str = "") -> Column:
     return F.coalesce(key, F.concat(F.lit("\u0000" + tag), row_id.cast("string")))
 
 
+def range_partitions(df: DataFrame, partitions: int | None = None) -> int:
+    """How many key ranges to cut ``df`` into: the explicit count, else at least as many
+    as the shuffle setting and as the input already has (so ranges grow with the data)."""
+    if partitions:
+        return partitions
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), df.rdd.getNumPartitions())
+
+
 def row_index(df: DataFrame, order_by: list[str], name: str = "row_index",
               partitions: int | None = None) -> DataFrame:
     """Number rows 0, 1, 2, ... in ascending ``order_by`` order, without a global window.
@@ -65,7 +74,7 @@ def row_index(df: DataFrame, order_by: list[str], name: str = "row_index",
     from ..session import checkpoint_root
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = range_partitions(df, partitions)
     ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
     tagged = ordered.withColumns({"__pid": F.spark_partition_id(),
                                   "__mid": F.monotonically_increasing_id()})
@@ -107,7 +116,7 @@ def running_max_before(df: DataFrame, order_by: str, value: str, name: str = "ma
     from ..session import checkpoint_root
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = range_partitions(df, partitions)
     tagged = (df.repartitionByRange(n, order_by).checkpoint(eager=True)
               .withColumn("__pid", F.spark_partition_id()))
     part_max = tagged.groupBy("__pid").agg(F.max(value).alias("__pmax"))
