@@ -255,3 +255,83 @@ FROM named_songs"""
 
 RESPELL_SHARPS_SQL = """
 SELECT id, regexp_replace(chords, '([A-G])s([a-zA-Z0-9/]*)', '\\1#\\2', 'g') AS chords_sharp FROM songs"""
+
+# Key estimation from root histograms (key tokens, pitch classes, 24 weighted scores, best key,
+# relative-key switch), shared by the harmony statements below.
+_KEY_ESTIMATES = f"""
+{_KEY_TOKEN_ARRAYS},
+key_toks AS (
+  SELECT id, unnest(tokens) AS token, (generate_subscripts(tokens, 1) - 1)::INT AS pos FROM key_token_arrays),
+key_roots AS (
+  SELECT id, pos, token, regexp_extract(token, '^([A-G][#b]?)', 1) AS root,
+         CASE regexp_extract(token, '^([A-G][#b]?)', 1)
+           WHEN 'C' THEN 0 WHEN 'C#' THEN 1 WHEN 'Db' THEN 1 WHEN 'D' THEN 2 WHEN 'D#' THEN 3 WHEN 'Eb' THEN 3
+           WHEN 'E' THEN 4 WHEN 'F' THEN 5 WHEN 'F#' THEN 6 WHEN 'Gb' THEN 6 WHEN 'G' THEN 7 WHEN 'G#' THEN 8
+           WHEN 'Ab' THEN 8 WHEN 'A' THEN 9 WHEN 'A#' THEN 10 WHEN 'Bb' THEN 10 WHEN 'B' THEN 11 END AS pc
+  FROM key_toks),
+hist AS (
+  SELECT a.id,
+         [count(r.pc) FILTER (WHERE r.pc = 0), count(r.pc) FILTER (WHERE r.pc = 1),
+          count(r.pc) FILTER (WHERE r.pc = 2), count(r.pc) FILTER (WHERE r.pc = 3),
+          count(r.pc) FILTER (WHERE r.pc = 4), count(r.pc) FILTER (WHERE r.pc = 5),
+          CASE WHEN coalesce(min(r.pos) FILTER (WHERE r.root = 'Gb'), -1)
+                    > coalesce(min(r.pos) FILTER (WHERE r.root = 'F#'), -1)
+               THEN count(*) FILTER (WHERE r.root = 'Gb') ELSE count(*) FILTER (WHERE r.root = 'F#') END,
+          count(r.pc) FILTER (WHERE r.pc = 7), count(r.pc) FILTER (WHERE r.pc = 8),
+          count(r.pc) FILTER (WHERE r.pc = 9), count(r.pc) FILTER (WHERE r.pc = 10),
+          count(r.pc) FILTER (WHERE r.pc = 11)]::BIGINT[] AS counts,
+         count(*) FILTER (WHERE r.root <> '')::BIGINT AS rooted,
+         count(*) FILTER (WHERE regexp_matches(r.token, '^[A-G][#b]?m'))::BIGINT AS minor
+  FROM key_token_arrays a LEFT JOIN key_roots r ON r.id = a.id GROUP BY a.id),
+scores AS (
+  SELECT h.id, t.tonic::INT AS tonic, m.is_minor,
+         list_sum([h.counts[((t.tonic + o) % 12) + 1]
+                   * (CASE WHEN m.is_minor THEN [5, 0, 1, 3.5, 0, 4, 0, 4, 2, 0, 2, 0]
+                           ELSE [5, 0, 2, 0, 3, 4, 0, 4.5, 0, 2, 0, 1] END)[o + 1]
+                   FOR o IN range(12)])::DOUBLE AS score
+  FROM hist h, range(12) t(tonic), (VALUES (false), (true)) m(is_minor)),
+best AS (
+  SELECT id, max(score) FILTER (WHERE NOT is_minor) AS maj_s, max(score) FILTER (WHERE is_minor) AS min_s,
+         arg_min(tonic, (-score, tonic)) FILTER (WHERE NOT is_minor) AS maj_t,
+         arg_min(tonic, (-score, tonic)) FILTER (WHERE is_minor) AS min_t
+  FROM scores GROUP BY id),
+estimates AS (
+  SELECT b.id, h.counts, h.rooted, h.minor,
+         CASE WHEN h.rooted = 0 THEN 0
+              WHEN b.min_s > b.maj_s AND h.minor / h.rooted < 0.2 THEN (b.min_t + 3) % 12
+              WHEN b.min_s > b.maj_s THEN b.min_t
+              WHEN h.minor / h.rooted > 0.5 THEN (b.maj_t + 9) % 12
+              ELSE b.maj_t END AS tonic,
+         CASE WHEN h.rooted = 0 THEN false
+              WHEN b.min_s > b.maj_s THEN NOT (h.minor / h.rooted < 0.2)
+              ELSE h.minor / h.rooted > 0.5 END AS is_minor
+  FROM best b JOIN hist h USING (id)),
+keys AS (
+  SELECT id, tonic, is_minor,
+         ['C', 'C#', 'D', 'D#', 'E', 'F', 'F#', 'G', 'G#', 'A', 'A#', 'B'][tonic + 1]
+           || CASE WHEN is_minor THEN 'm' ELSE '' END AS estimated_key
+  FROM estimates)"""
+
+PITCH_CLASS_HISTOGRAM_SQL = f"WITH {_KEY_ESTIMATES} SELECT id, counts, rooted, minor FROM hist"
+
+KEY_SCORES_SQL = f"WITH {_KEY_ESTIMATES} SELECT id, tonic, is_minor, score FROM scores"
+
+ESTIMATE_KEYS_SQL = f"WITH {_KEY_ESTIMATES} SELECT id, estimated_key, is_minor FROM keys"
+
+ESTIMATED_KEY_COUNTS_SQL = f"""
+WITH {_KEY_ESTIMATES}
+SELECT s.decade, k.estimated_key, count(*)::BIGINT AS songs,
+       (count(*) / sum(count(*)) OVER (PARTITION BY s.decade))::DOUBLE AS share
+FROM keys k JOIN songs s USING (id) GROUP BY s.decade, k.estimated_key"""
+
+CHORD_SCALE_DEGREES_SQL = f"""
+WITH {_KEY_ESTIMATES},
+degrees AS (
+  SELECT r.id, r.pos, r.root, k.is_minor,
+         CASE WHEN r.pc IS NULL THEN r.root
+              ELSE ['I', 'bII', 'II', 'bIII', 'III', 'IV', 'bV', 'V', 'bVI', 'VI', 'bVII', 'VII'][
+                     ((r.pc - k.tonic) % 12 + 12) % 12 + 1] END AS deg
+  FROM key_roots r JOIN keys k USING (id) WHERE r.root <> '')
+SELECT id, pos, root,
+       CASE WHEN is_minor AND deg IN ('I', 'II', 'III', 'IV', 'V', 'VI', 'VII') THEN lower(deg) ELSE deg END AS degree
+FROM degrees"""
