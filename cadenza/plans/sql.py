@@ -335,3 +335,86 @@ degrees AS (
 SELECT id, pos, root,
        CASE WHEN is_minor AND deg IN ('I', 'II', 'III', 'IV', 'V', 'VI', 'VII') THEN lower(deg) ELSE deg END AS degree
 FROM degrees"""
+
+_PITCH_CASE = """CASE {x} WHEN 'C' THEN 0 WHEN 'C#' THEN 1 WHEN 'Db' THEN 1 WHEN 'D' THEN 2 WHEN 'D#' THEN 3
+  WHEN 'Eb' THEN 3 WHEN 'E' THEN 4 WHEN 'F' THEN 5 WHEN 'F#' THEN 6 WHEN 'Gb' THEN 6 WHEN 'G' THEN 7
+  WHEN 'G#' THEN 8 WHEN 'Ab' THEN 8 WHEN 'A' THEN 9 WHEN 'A#' THEN 10 WHEN 'Bb' THEN 10 WHEN 'B' THEN 11{extra} END"""
+
+
+def _degree_sql(root: str, pc: str) -> str:
+    """Scale degree of a root (its text when it or the tonic has no pitch class), lowercased in minor keys."""
+    deg = (f"CASE WHEN {pc} IS NULL OR ktonic IS NULL THEN {root} "
+           f"ELSE ['I', 'bII', 'II', 'bIII', 'III', 'IV', 'bV', 'V', 'bVI', 'VI', 'bVII', 'VII']"
+           f"[(({pc} - ktonic) % 12 + 12) % 12 + 1] END")
+    return (f"CASE WHEN kmin AND ({deg}) IN ('I', 'II', 'III', 'IV', 'V', 'VI', 'VII') "
+            f"THEN lower({deg}) ELSE ({deg}) END")
+
+
+def _roman_sql(key_text: str) -> str:
+    """CTEs ending in ``roman`` (id, roman_chords) for progressions rewritten in the key ``key_text``."""
+    root_re = "'^([A-G][#b]?)'"
+    return f"""{_KEY_ESTIMATES},
+key_text AS (SELECT s.id, {key_text} AS key_text FROM songs s JOIN keys k USING (id)),
+key_parts AS (
+  SELECT id, coalesce(regexp_matches(key_text, '(m|min)$'), false) AS kmin,
+         {_PITCH_CASE.format(x=f"regexp_extract(key_text, {root_re}, 1)", extra=" WHEN 'Fb' THEN 4")} AS ktonic
+  FROM key_text),
+r1 AS (
+  SELECT r.id, r.pos, r.token, r.root, kp.kmin, kp.ktonic, substring(r.token, length(r.root) + 1) AS q,
+         {_degree_sql("r.root", "r.pc")} AS deg0
+  FROM key_roots r JOIN key_parts kp USING (id)),
+r2 AS (
+  SELECT *, starts_with(q, 'm') AND NOT contains(q, 'maj') AND NOT contains(q, 'min') AS mq FROM r1),
+r3 AS (
+  SELECT id, pos, token, root, kmin, ktonic,
+         CASE WHEN mq AND NOT kmin THEN lower(deg0) ELSE deg0 END AS deg,
+         CASE WHEN mq THEN substring(q, 2) ELSE q END AS q2 FROM r2),
+r4 AS (
+  SELECT *, strpos(q2, '/') AS slash, substring(q2, 1, strpos(q2, '/') - 1) AS head,
+         substring(q2, strpos(q2, '/') + 1) AS bass,
+         regexp_extract(substring(q2, strpos(q2, '/') + 1), {root_re}, 1) AS br FROM r3),
+r5 AS (
+  SELECT *, {_PITCH_CASE.format(x="br", extra="")} AS bpc FROM r4),
+tokens_out AS (
+  SELECT id, pos,
+         CASE WHEN lower(token) IN ('n.c.', 'nc', 'no chord', '-') THEN 'N.C.'
+              WHEN root = '' THEN token
+              WHEN slash > 0 AND br <> '' THEN deg || head || '/' || ({_degree_sql("br", "bpc")})
+                                               || substring(bass, length(br) + 1)
+              WHEN slash > 0 THEN deg || head || '/' || bass
+              ELSE deg || q2 END AS out
+  FROM r5),
+joined AS (
+  SELECT a.id, a.sep, list(t.out ORDER BY t.pos) FILTER (WHERE t.out IS NOT NULL) AS outs
+  FROM key_token_arrays a LEFT JOIN tokens_out t USING (id) GROUP BY a.id, a.sep),
+roman AS (
+  SELECT id, coalesce(CASE sep WHEN ',' THEN array_to_string(outs, ',') WHEN '|' THEN array_to_string(outs, '|')
+                               ELSE array_to_string(outs, ' ') END, '') AS roman_chords
+  FROM joined)"""
+
+
+NORMALIZE_CHORDS_SQL = f"""
+WITH {_roman_sql("k.estimated_key")}
+SELECT s.*, k.estimated_key, r.roman_chords FROM songs s JOIN keys k USING (id) JOIN roman r USING (id)"""
+
+ROMANIZE_WITH_SONG_KEY_SQL = f"""
+WITH {_roman_sql("coalesce(s.song_key, k.estimated_key)")}
+SELECT s.id, s.song_key, r.roman_chords FROM songs s JOIN roman r USING (id)"""
+
+TOP_ROMAN_CHORDS_SQL = f"""
+WITH {_roman_sql("k.estimated_key")},
+numerals AS (
+  SELECT unnest([x FOR x IN regexp_split_to_array(roman_chords, '{RE2_WS}')
+                 IF x <> '' AND NOT (starts_with(x, '<') AND ends_with(x, '>'))]) AS numeral FROM roman)
+SELECT row_number() OVER (ORDER BY occurrences DESC, numeral)::INT AS rank, numeral, occurrences
+FROM (SELECT numeral, count(*)::BIGINT AS occurrences FROM numerals GROUP BY numeral)
+ORDER BY occurrences DESC, numeral LIMIT 15"""
+
+TRUNCATION_STATS_SQL = f"""
+WITH {_roman_sql("k.estimated_key")},
+lengths AS (
+  SELECT r.id, len([x FOR x IN regexp_split_to_array(r.roman_chords, '{RE2_WS}')
+                    IF x <> '' AND NOT regexp_matches(x, '^<[^>]+>')]) AS n FROM roman r)
+SELECT s.main_genre, count(*)::BIGINT AS songs, count(*) FILTER (WHERE l.n > 48)::BIGINT AS truncated,
+       coalesce(max(l.n), 0)::BIGINT AS max_tokens
+FROM songs s JOIN lengths l USING (id) GROUP BY s.main_genre"""
