@@ -418,3 +418,46 @@ lengths AS (
 SELECT s.main_genre, count(*)::BIGINT AS songs, count(*) FILTER (WHERE l.n > 48)::BIGINT AS truncated,
        coalesce(max(l.n), 0)::BIGINT AS max_tokens
 FROM songs s JOIN lengths l USING (id) GROUP BY s.main_genre"""
+
+
+def _sections_sql(source: str, respell: bool = False) -> str:
+    """CTEs ending in ``grouped`` (id, sections) for the progressions in ``source`` (id, text).
+
+    Tokens split on whitespace runs; a marker opens a section named by its
+    inner text; empty sections drop; a repeated label keeps its first place
+    and the chords of its last non-empty occurrence.
+    """
+    chord = "regexp_replace(x, '([A-G])s([a-zA-Z0-9/]*)', '\\1#\\2', 'g')" if respell else "x"
+    return f"""
+sec_arrays AS (
+  SELECT id, [x FOR x IN regexp_split_to_array(coalesce(text, ''), '{RE2_WS}') IF x <> ''] AS arr FROM {source}),
+sec_toks AS (SELECT id, unnest(arr) AS tok, generate_subscripts(arr, 1) AS pos FROM sec_arrays),
+sec_marked AS (
+  SELECT id, pos, tok, regexp_matches(tok, '^<[^>]+>') AS is_marker,
+         regexp_extract(tok, '^<([^>]+)>', 1) AS label FROM sec_toks),
+sec_numbered AS (
+  SELECT *, sum(CASE WHEN is_marker THEN 1 ELSE 0 END) OVER (PARTITION BY id ORDER BY pos) AS occ FROM sec_marked),
+sec_groups AS (
+  SELECT id, occ, max(label) FILTER (WHERE is_marker) AS label,
+         list(tok ORDER BY pos) FILTER (WHERE NOT is_marker) AS chords
+  FROM sec_numbered WHERE occ > 0 GROUP BY id, occ),
+sec_labels AS (
+  SELECT id, label, min(occ) AS first_occ, arg_max(chords, occ) AS chords
+  FROM sec_groups WHERE chords IS NOT NULL AND len(chords) > 0 GROUP BY id, label),
+grouped AS (
+  SELECT a.id,
+         coalesce(list({{'section': l.label, 'chords': [{chord} FOR x IN l.chords]}} ORDER BY l.first_occ)
+                    FILTER (WHERE l.label IS NOT NULL), []) AS sections
+  FROM sec_arrays a LEFT JOIN sec_labels l USING (id) GROUP BY a.id)"""
+
+
+CHORDS_BY_SECTION_SQL = f"""
+WITH src AS (SELECT id, chords AS text FROM songs),
+{_sections_sql("src")}
+SELECT id, sections FROM grouped"""
+
+ROMAN_SECTIONS_SHARP_SQL = f"""
+WITH {_roman_sql("k.estimated_key")},
+src AS (SELECT id, roman_chords AS text FROM roman),
+{_sections_sql("src", respell=True)}
+SELECT id, sections FROM grouped"""

@@ -35,11 +35,12 @@ def normalize(value, digits: int = 6):
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, digits)
     if isinstance(value, dict):
-        return tuple(sorted((normalize(k), normalize(v)) for k, v in value.items()))
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
+        return tuple(sorted((normalize(k, digits), normalize(v, digits)) for k, v in value.items()))
     if hasattr(value, "asDict"):
-        return tuple(normalize(v) for v in value)
+        # A nested struct compares like a DuckDB struct: sorted (field, value) pairs.
+        return normalize(value.asDict(recursive=False), digits)
+    if isinstance(value, (list, tuple)):
+        return tuple(normalize(v, digits) for v in value)
     if hasattr(value, "tzinfo") and value.tzinfo is not None:
         return value.replace(tzinfo=None)
     return value
