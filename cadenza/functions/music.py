@@ -193,45 +193,61 @@ def degree_of(root: Column, tonic: Column, minor_key: Column) -> Column:
     return let(pitch_class_of(root), build)
 
 
-def roman_token(token: Column, tonic: Column, minor_key: Column) -> Column:
-    """Roman-numeral form of one stripped, non-empty chord token."""
-    def with_root(root):
-        return let(quality_of(token, root), lambda q: converted(root, q))
+# Every spelling the root pattern can capture: a letter, then nothing, '#' or 'b'.
+ROOT_SPELLINGS = [letter + acc for letter in "CDEFGAB" for acc in ("", "#", "b")]
+
+
+def degree_table(tonic: Column, minor_key: Column) -> Column:
+    """Map from every root spelling to its ``degree_of`` in one key, built once per song."""
+    roots = F.array(*[F.lit(r) for r in ROOT_SPELLINGS])
+    return F.map_from_arrays(roots, F.transform(roots, lambda r: degree_of(r, tonic, minor_key)))
 
-    def converted(root, quality):
-        m_quality = (F.substr(quality, F.lit(1), F.lit(1)) == F.lit("m")) & ~quality.contains("maj") \
-            & ~quality.contains("min")
-        return let(degree_of(root, tonic, minor_key), lambda deg0: finish(
-            F.when(m_quality & ~minor_key, F.lower(deg0)).otherwise(deg0),
-            F.when(m_quality, substr_from(quality, F.lit(2))).otherwise(quality)))
+
+def roman_token(token: Column, table: Column, minor_key: Column) -> Column:
+    """Roman-numeral form of one stripped, non-empty chord token, given its song's ``degree_table``.
+
+    The degree and the quality (without a minor 'm') are bound once per
+    token; the slash bass is parsed only for tokens that have one.
+    """
+    def with_root(root):
+        quality = quality_of(token, root)
+        m_quality = quality.startswith("m") & ~quality.contains("maj") & ~quality.contains("min")
+        deg0 = F.element_at(table, root)
+        parts = F.struct(F.when(m_quality & ~minor_key, F.lower(deg0)).otherwise(deg0).alias("deg"),
+                         F.when(m_quality, substr_from(quality, F.lit(2))).otherwise(quality).alias("q"))
+        return let(parts, lambda p: finish(p["deg"], p["q"]))
 
     def finish(deg, quality):
         slash = F.instr(quality, "/")
         head = F.substr(quality, F.lit(1), slash - 1)
         bass = substr_from(quality, slash + 1)
-        bass_root = root_of(bass)
-        with_bass = F.when(bass_root != F.lit(""),
-                           F.concat(deg, head, F.lit("/"), degree_of(bass_root, tonic, minor_key),
-                                    quality_of(bass, bass_root))
-                           ).otherwise(F.concat(deg, head, F.lit("/"), bass))
-        return F.when(slash > 0, with_bass).otherwise(F.concat(deg, quality))
 
-    return (F.when(F.lower(token).isin(*NO_CHORD_TOKENS), F.lit("N.C."))
-            .otherwise(let(root_of(token), lambda root: F.when(root == F.lit(""), token)
-                           .otherwise(with_root(root)))))
+        def with_bass_root(bass_root):
+            return F.when(bass_root != F.lit(""),
+                          F.concat(deg, head, F.lit("/"), F.element_at(table, bass_root), quality_of(bass, bass_root))
+                          ).otherwise(F.concat(deg, head, F.lit("/"), bass))
+        return F.when(slash > 0, let(root_of(bass), with_bass_root)).otherwise(F.concat(deg, quality))
+
+    # No no-chord spelling starts with a root letter, so only rootless tokens are compared with them.
+    no_root = F.when(F.lower(token).isin(*NO_CHORD_TOKENS), F.lit("N.C.")).otherwise(token)
+    return let(root_of(token), lambda root: F.when(root == F.lit(""), no_root).otherwise(with_root(root)))
 
 
 def roman_progression(chords: str | Column, key: Column) -> Column:
     """Rewrite a progression as Roman numerals in ``key``; rejoined with its bare separator.
 
-    Null or blank progressions give ''.
+    Null or blank progressions give ''.  The key's degree table is built once
+    per song and every token looks its roots up there.
     """
     def body(c, k):
-        romans = F.transform(key_tokens(c), lambda t: roman_token(t, k["tonic"], k["minor"]))
+        romans = F.transform(key_tokens(c), lambda t: roman_token(t, k["table"], k["minor"]))
         return F.when(c.isNull(), F.lit("")).otherwise(let(romans, lambda r: join_like(c, r)))
+
+    def with_key(k):
+        return let(F.struct(k["c"].alias("c"), degree_table(k["tonic"], k["minor"]).alias("table"),
+                            k["minor"].alias("minor")), lambda r: body(r["c"], r))
     return let(F.struct(col_of(chords).alias("c"), tonic_of(key).alias("tonic"),
-                        is_minor_key(key).alias("minor")),
-               lambda r: body(r["c"], r))
+                        is_minor_key(key).alias("minor")), with_key)
 
 
 # A transcriber's key: root letter (either case), optional sharp ('#' or a

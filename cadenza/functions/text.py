@@ -59,5 +59,5 @@ def let(value: Column, body) -> Column:
 
 
 def substr_from(text: Column, start: Column) -> Column:
-    """The rest of ``text`` from 1-based position ``start``."""
-    return F.substr(text, start, F.greatest(F.length(text) - start + 1, F.lit(0)))
+    """The rest of ``text`` from 1-based position ``start`` ('' past the end)."""
+    return F.substr(text, start)
