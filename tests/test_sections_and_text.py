@@ -65,3 +65,36 @@ def test_previews(spark):
     from cadenza.operators.explore import song_previews
     got = {r["id"]: tuple(r)[1:] for r in song_previews(df).collect()}
     assert got[1] == ("A", "Unknown", "C G") and got[2] == ("Unknown", "T", None)
+
+
+def _py_key(text):
+    s = "" if text is None else str(text)
+    s = unicodedata.normalize("NFKD", s).encode("ascii", "ignore").decode("ascii")
+    return re.sub(r"[^\w\s]", "", s).strip().lower()
+
+
+def test_lyrics_index_stats_equals_python(spark, data_root):
+    for name in ("sf0.01", "odd"):
+        folder = f"{data_root}/{name}"
+        rows = spark.read.parquet(f"{folder}/lyrics.parquet").select("artist", "title").collect()
+        keys = [(_py_key(r["artist"]), _py_key(r["title"])) for r in rows]
+        keys = [k for k in keys if k[0] and k[1]]
+        got = linkage.lyrics_index_stats(spark, folder).first()
+        assert (got["pairs"], got["artists"]) == (len(set(keys)), len({a for a, _ in keys}))
+
+
+def test_approx_metadata_coverage_within_five_percent(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    approx = {r["main_genre"]: r for r in explore.approx_metadata_coverage(spark, folder).collect()}
+    from cadenza.plans import tables
+    exact = {r["main_genre"]: r for r in tables.named_songs(spark, folder).groupBy("main_genre").agg(
+        F.count(F.lit(1)).alias("songs"), F.count_distinct("artist_name").alias("artists"),
+        F.count_distinct("song_title").alias("titles"), F.count_distinct("chords").alias("progressions")).collect()}
+    assert approx.keys() == exact.keys()
+    for genre, a in approx.items():
+        e = exact[genre]
+        assert a["songs"] == e["songs"]
+        for col in ("artists", "titles", "progressions"):
+            est, true = a[f"approx_{col}"], e[col]
+            assert 0 <= est <= a["songs"]
+            assert abs(est - true) <= 0.05 * true, (genre, col, est, true)

@@ -37,3 +37,10 @@ def test_stream_reads_a_folder_of_parts_and_restarts_exactly_once(spark, sf001):
     written = spark.read.parquet(sink)
     assert written.count() == songs.count()
     assert written.groupBy("id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_stream_lyrics_match_keys_equals_batch(spark, sf001):
+    from cadenza.plans import linkage
+    got = jobs.stream_lyrics_match_keys(spark, sf001)
+    want = linkage.lyrics_match_keys(spark, sf001)
+    assert got.columns == want.columns and _bag(got) == _bag(want)
