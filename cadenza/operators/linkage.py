@@ -121,10 +121,14 @@ def _pair_key(artist: str, title: str, row: str) -> F.Column:
         F.concat(F.lit("\u0000"), F.col(row).cast("string")))
 
 
-def exact_matches(keyed_songs: DataFrame, dedup: DataFrame) -> DataFrame:
-    """Keyed songs plus ``matched`` and the winning row's ``lyrics`` (left join on the key pair)."""
+def exact_matches(keyed_songs: DataFrame, dedup: DataFrame, with_lyrics: bool = True) -> DataFrame:
+    """Keyed songs plus ``matched`` and, with ``with_lyrics``, the winning row's ``__lyrics``.
+
+    A left join on the key pair; without lyrics only the pairs are shuffled.
+    """
+    lyric = [F.col("lyrics").alias("__lyrics")] if with_lyrics else []
     side = dedup.select(F.concat("artist_key", F.lit(KEY_SEP), "title_key").alias("__pk"),
-                        F.lit(True).alias("matched"), F.col("lyrics").alias("__lyrics"))
+                        F.lit(True).alias("matched"), *lyric)
     out = (keyed_songs.withColumn("__pk", _pair_key("artist_key", "title_key", "id"))
            .join(side, "__pk", "left").drop("__pk"))
     return out.withColumn("matched", F.coalesce("matched", F.lit(False)))
@@ -168,10 +172,13 @@ def link_lyrics(named: DataFrame, lyrics: DataFrame, artist_threshold: float = 8
                 title_threshold: float = 85, languages=None, materialize: bool = True) -> Linkage:
     """The linkage cascade.  ``named`` needs id, artist_name and song_title.
 
-    The deduplicated lyrics, the keyed songs with their exact result and the
-    best artists feed several later branches; with ``materialize`` they are
-    saved once with reliable checkpoints (``spark.checkpoint.dir``), so the
-    Python key folding and the fuzzy join run once and lineage stays short.
+    The deduplicated lyrics, a narrow table of song keys with their exact
+    result (id, names, keys, matched) and the best artists feed several later
+    branches; with ``materialize`` they are saved once with reliable
+    checkpoints (``spark.checkpoint.dir``), so the fuzzy joins run once and
+    lineage stays short.  The wide song rows are never saved: the final plan
+    folds their keys again (one more Arrow pass over two name columns) and
+    joins the lyrics by key pair.
     """
     if materialize:
         from ..session import checkpoint_root
@@ -184,8 +191,9 @@ def link_lyrics(named: DataFrame, lyrics: DataFrame, artist_threshold: float = 8
     dedup = saved(lyrics_dedup(prepared))
     base = named.drop(*[c for c in ("lyrics", "match_type", "artist_score", "title_score")
                         if c in named.columns])
-    exact = saved(exact_matches(song_keys(base), dedup))
-    missed = exact.where(~F.col("matched"))
+    narrow = saved(exact_matches(song_keys(base.select("id", "artist_name", "song_title")), dedup,
+                                 with_lyrics=False))
+    missed = narrow.where(~F.col("matched"))
     artists = saved(best_artist_matches(missed.select("artist_key"), dedup, artist_threshold))
     title_q = (missed.select("artist_key", "title_key").distinct()
                .join(artists.select("artist_key", "best_artist"), "artist_key"))
@@ -201,6 +209,7 @@ def link_lyrics(named: DataFrame, lyrics: DataFrame, artist_threshold: float = 8
                    .join(fuzzy, ["artist_key", "title_key"], "left")
                    .withColumn("__pk", F.concat("artist_key", F.lit(KEY_SEP), "title_key"))
                    .select("__pk", "__as", "__ts", "__fl"))
+    exact = exact_matches(song_keys(base), dedup)
     linked = (exact.withColumn("__pk", F.when(~F.col("matched"), F.concat(
         "artist_key", F.lit(KEY_SEP), "title_key")).otherwise(F.concat(F.lit("\u0000"), F.col("id").cast("string"))))
         .join(pair_result, "__pk", "left"))
