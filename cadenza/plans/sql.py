@@ -461,3 +461,21 @@ WITH {_roman_sql("k.estimated_key")},
 src AS (SELECT id, roman_chords AS text FROM roman),
 {_sections_sql("src", respell=True)}
 SELECT id, sections FROM grouped"""
+
+EXPLORE_SONGS_REPORT_SQL = f"""
+WITH {_NAMED_SONGS},
+freq AS (SELECT chord, count(*) AS n FROM (SELECT unnest({_STAT_TOKENS}) AS chord FROM songs) GROUP BY chord),
+artists AS (SELECT artist_name AS item, count(*) AS n FROM named_songs WHERE artist_name IS NOT NULL GROUP BY 1),
+genres AS (SELECT main_genre AS item, count(*) AS n FROM named_songs WHERE main_genre IS NOT NULL GROUP BY 1)
+SELECT 'shape' AS section, 'rows' AS item, NULL::INT AS rank, (SELECT count(*) FROM songs)::BIGINT AS value
+UNION ALL SELECT 'shape', 'columns', NULL, 11
+UNION ALL SELECT 'chords', 'total_chord_instances', NULL, (SELECT coalesce(sum(n), 0) FROM freq)::BIGINT
+UNION ALL SELECT 'chords', 'unique_chords', NULL, (SELECT count(*) FROM freq)::BIGINT
+UNION ALL SELECT * FROM (SELECT 'top_chord', chord, row_number() OVER (ORDER BY n DESC, chord)::INT, n::BIGINT
+                         FROM freq ORDER BY n DESC, chord LIMIT 15)
+UNION ALL SELECT * FROM (SELECT 'top_artist', item, row_number() OVER (ORDER BY n DESC, item)::INT, n::BIGINT
+                         FROM artists ORDER BY n DESC, item LIMIT 10)
+UNION ALL SELECT * FROM (SELECT 'top_genre', item, row_number() OVER (ORDER BY n DESC, item)::INT, n::BIGINT
+                         FROM genres ORDER BY n DESC, item LIMIT 10)
+UNION ALL SELECT 'decade', CAST(decade::BIGINT AS VARCHAR) || 's', NULL, count(*)::BIGINT
+          FROM songs WHERE decade IS NOT NULL GROUP BY decade"""
