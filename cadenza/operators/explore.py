@@ -199,15 +199,26 @@ def truncation_stats(romanized: DataFrame, max_length: int = 50) -> DataFrame:
 
 
 def explore_report(named: DataFrame) -> DataFrame:
-    """The whole exploration as rows of (section, item, rank, value)."""
+    """The whole exploration as rows of (section, item, rank, value).
+
+    Two passes over the songs: one grouping-sets aggregation counts rows and
+    songs per artist, per genre and per decade together (one scan of the
+    catalog-joined table, one shuffle, map-side partial counts), and one token
+    pass counts chords, whose aggregate feeds both the totals and the top
+    list.  The sections that read the same aggregate share its exchange.
+    """
     def row(section, item, rank, value):
         return F.struct(F.lit(section).alias("section"), item.cast("string").alias("item"),
                         rank.cast("int").alias("rank"), value.cast("long").alias("value"))
 
     none = F.lit(None).cast("int")
-    shape = named.agg(F.count(F.lit(1)).alias("n")).select(F.inline(F.array(
-        row("shape", F.lit("rows"), none, F.col("n")),
-        row("shape", F.lit("columns"), none, F.lit(len(named.columns))))))
+    # grouping_id bits (artist_name, main_genre, decade): 1 marks a column summed over.
+    counts = (named.groupingSets([["artist_name"], ["main_genre"], ["decade"], []],
+                                 "artist_name", "main_genre", "decade")
+              .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")))
+    shape = counts.agg(F.coalesce(F.max(F.when(F.col("gid") == 7, F.col("n"))), F.lit(0)).alias("n")).select(
+        F.inline(F.array(row("shape", F.lit("rows"), none, F.col("n")),
+                         row("shape", F.lit("columns"), none, F.lit(len(named.columns))))))
     freq = chord_frequency(named)
     chords = freq.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("t"),
                       F.count(F.lit(1)).alias("u")).select(F.inline(F.array(
@@ -216,15 +227,19 @@ def explore_report(named: DataFrame) -> DataFrame:
     tc = ranked_top(freq, "chord", "occurrences", 15).select(
         F.lit("top_chord").alias("section"), F.col("chord").alias("item"), "rank",
         F.col("occurrences").alias("value"))
-    ta = top_values(named, "artist_name", 10).select(
-        F.lit("top_artist").alias("section"), F.col("artist_name").alias("item"), "rank",
-        F.col("songs").alias("value"))
-    tg = top_values(named, "main_genre", 10).select(
-        F.lit("top_genre").alias("section"), F.col("main_genre").alias("item"), "rank",
-        F.col("songs").alias("value"))
-    dd = decade_distribution(named).select(
-        F.lit("decade").alias("section"), F.col("label").alias("item"), none.alias("rank"),
-        F.col("songs").alias("value"))
+
+    def top(column, gid, section, k):
+        values = counts.where((F.col("gid") == gid) & F.col(column).isNotNull()).select(column, "n")
+        return ranked_top(values, column, "n", k).select(
+            F.lit(section).alias("section"), F.col(column).cast("string").alias("item"), "rank",
+            F.col("n").alias("value"))
+
+    ta = top("artist_name", 3, "top_artist", 10)
+    tg = top("main_genre", 5, "top_genre", 10)
+    dd = counts.where((F.col("gid") == 6) & F.col("decade").isNotNull()).select(
+        F.lit("decade").alias("section"),
+        F.concat(F.col("decade").cast("long").cast("string"), F.lit("s")).alias("item"),
+        none.alias("rank"), F.col("n").alias("value"))
     out = shape
     for part in (chords, tc, ta, tg, dd):
         out = out.unionByName(part)
