@@ -327,3 +327,25 @@ def language_disagreement(lyrics: DataFrame, first: str = "language_cld3", secon
              .withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one"))
     return pairs.select(first, second, F.col("rows").cast("long"),
                         safe_percent(F.col("rows"), F.col("__n")).alias("percent"))
+
+
+def threshold_sweep(named: DataFrame, lyrics: DataFrame, thresholds=(70, 75, 80, 85, 90, 95),
+                    languages=None) -> DataFrame:
+    """Exact, fuzzy and unmatched songs if artist and title thresholds were each value in ``thresholds``.
+
+    One linkage at the lowest threshold serves every value: the best artist
+    and best title it finds stay the best at a higher threshold as long as
+    their scores reach it, so a song links fuzzily at t exactly when both of
+    its scores are at least t.  One aggregation then counts every threshold.
+    """
+    ts = sorted({float(t) for t in thresholds})
+    linked = link_lyrics(named, lyrics, ts[0], ts[0], languages).linked
+    fuzzy = {t: (F.col("match_type") == "fuzzy") & (F.col("artist_score") >= t) & (F.col("title_score") >= t)
+             for t in ts}
+    agg = linked.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("match_type") == "exact").alias("exact"),
+                     *[F.count_if(c).alias(f"__f{i}") for i, c in enumerate(fuzzy.values())])
+    rows = [F.struct(F.lit(t).alias("threshold"), F.col(f"__f{i}").alias("fuzzy")) for i, t in enumerate(ts)]
+    out = agg.select("n", "exact", F.inline(F.array(*rows)))
+    return out.select("threshold", F.col("exact").cast("long"), F.col("fuzzy").cast("long"),
+                      (F.col("n") - F.col("exact") - F.col("fuzzy")).cast("long").alias("unmatched"),
+                      safe_percent(F.col("exact") + F.col("fuzzy"), F.col("n")).alias("matched_percent"))

@@ -90,6 +90,11 @@ def lyrics_language_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     return lk.language_disagreement(tables.lyrics(spark, folder))
 
 
+def fuzzy_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact, fuzzy and unmatched songs at artist and title thresholds 70, 75, ..., 95."""
+    return lk.threshold_sweep(tables.named_songs(spark, folder), tables.lyrics(spark, folder))
+
+
 def run_linkage(spark: SparkSession, songs: DataFrame, lyrics: DataFrame, out: str | None = None,
                 artist_threshold: float = 85, title_threshold: float = 85, languages=None) -> dict:
     """Whole linkage job: link, log the counts, write all song columns plus lyrics as CSV."""

@@ -266,3 +266,15 @@ def test_late_scrapes_equals_a_scan(spark, data_root, folder_name):
         assert got[day][:2] == (n, late)
         assert (lag is None and got[day][2] is None) or abs(got[day][2] - lag) < 1e-6
     assert sum(v[1] for v in want.values()) > 0
+
+
+def test_threshold_sweep_equals_one_linkage_per_threshold(spark, sf001):
+    named = tables.named_songs(spark, sf001)
+    lyr = spark.read.parquet(f"{sf001}/lyrics.parquet")
+    got = {r["threshold"]: (r["exact"], r["fuzzy"], r["unmatched"])
+           for r in lk.threshold_sweep(named, lyr, (70, 80, 85, 95)).collect()}
+    for t in (70, 80, 85, 95):
+        rows = lk.link_lyrics(named, lyr, t, t).linked.select("match_type").collect()
+        want = tuple(sum(r[0] == m for r in rows) for m in ("exact", "fuzzy", "none"))
+        assert got[float(t)] == want, t
+    assert got[70.0][1] >= got[95.0][1]
