@@ -479,3 +479,16 @@ UNION ALL SELECT * FROM (SELECT 'top_genre', item, row_number() OVER (ORDER BY n
                          FROM genres ORDER BY n DESC, item LIMIT 10)
 UNION ALL SELECT 'decade', CAST(decade::BIGINT AS VARCHAR) || 's', NULL, count(*)::BIGINT
           FROM songs WHERE decade IS NOT NULL GROUP BY decade"""
+
+CANDIDATE_SHORTLIST_SQL = """
+WITH d AS (SELECT DISTINCT prompt_id, step, token_id, logit FROM chord_logits),
+s AS (SELECT *, exp(logit - max(logit) OVER (PARTITION BY prompt_id, step)) AS e FROM d),
+p AS (SELECT *, e / sum(e) OVER (PARTITION BY prompt_id, step) AS p FROM s),
+r AS (
+  SELECT *, coalesce(sum(p) OVER (PARTITION BY prompt_id, step ORDER BY p DESC, token_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM p),
+k AS (SELECT * FROM r WHERE before <= 0.9)
+SELECT prompt_id, step::INT AS step, token_id::INT AS token_id,
+       p / sum(p) OVER (PARTITION BY prompt_id, step) AS prob
+FROM k"""
