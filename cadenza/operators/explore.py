@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import py_strip, seeded_hash
 from ..functions.tokens import is_statistics_marker, pieces, respell_sharps, sections, section_tokens
-from .common import ranked_top, ranked_top_per_group, require_columns
+from .common import ranked_top, ranked_top_per_group
 
 
 # ---------------------------------------------------------------------------

@@ -1,7 +1,5 @@
 """Enrichment waves, row numbering and CSV round trips."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from cadenza.operators import enrich as en
