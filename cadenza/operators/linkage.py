@@ -209,10 +209,18 @@ def link_lyrics(named: DataFrame, lyrics: DataFrame, artist_threshold: float = 8
                    .join(fuzzy, ["artist_key", "title_key"], "left")
                    .withColumn("__pk", F.concat("artist_key", F.lit(KEY_SEP), "title_key"))
                    .select("__pk", "__as", "__ts", "__fl"))
-    exact = exact_matches(song_keys(base), dedup)
-    linked = (exact.withColumn("__pk", F.when(~F.col("matched"), F.concat(
-        "artist_key", F.lit(KEY_SEP), "title_key")).otherwise(F.concat(F.lit("\u0000"), F.col("id").cast("string"))))
-        .join(pair_result, "__pk", "left"))
+    # One join key for the exact lyrics and the fuzzy results, so the song rows are shuffled once:
+    # the key pair, or a per-row key when both keys are empty (songs without names would
+    # otherwise all share one key).  Matched pairs never occur among the missed pairs.
+    both_empty = (F.col("artist_key") == "") & (F.col("title_key") == "")
+    song_pk = F.when(both_empty, F.concat(F.lit("\u0000"), F.col("id").cast("string"))).otherwise(
+        F.concat("artist_key", F.lit(KEY_SEP), "title_key"))
+    lyric_side = dedup.select(F.concat("artist_key", F.lit(KEY_SEP), "title_key").alias("__pk"),
+                              F.lit(True).alias("matched"), F.col("lyrics").alias("__lyrics"))
+    keyed = (song_keys(base).withColumn("__pk", song_pk).join(lyric_side, "__pk", "left")
+             .withColumn("matched", F.coalesce("matched", F.lit(False))))
+    exact = keyed.drop("__pk")
+    linked = keyed.join(pair_result, "__pk", "left")
     match_type = (F.when(F.col("matched"), F.lit("exact"))
                   .when(F.col("__ts").isNotNull(), F.lit("fuzzy")).otherwise(F.lit("none")))
     linked = linked.select(
