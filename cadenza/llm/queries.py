@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, language_id, packing, shard_shuffle
+from . import exact_dedup, language_id, near_dedup, packing, shard_shuffle
 
 SHARDS = 24
 
@@ -61,3 +61,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     packed = packing.pack_documents(documents(spark, folder), packing.default_ranks())
     return packed.mapInArrow(pieces_of, ", ".join(f"{c} bigint" for c in columns))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.8 or more of their two-word shingles."""
+    return near_dedup.near_duplicates(documents(spark, folder), length=2)
