@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, language_id, near_dedup, packing, shard_shuffle
+from . import exact_dedup, language_id, near_dedup, packing, passage_dedup, shard_shuffle, suffix_dedup
 
 SHARDS = 24
 
@@ -66,3 +66,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.8 or more of their two-word shingles."""
     return near_dedup.near_duplicates(documents(spark, folder), length=2)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document, and how many lie in a run of 20 words that also occurs earlier."""
+    left = passage_dedup.without_repeated_passages(documents(spark, folder))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document, and how many lie in a string of 100 bytes that also occurs earlier."""
+    left = suffix_dedup.without_repeated_strings(documents(spark, folder))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))
