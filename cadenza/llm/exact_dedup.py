@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import Scratch, join_group_facts
+from .common import Scratch, free_name, join_group_facts
 
 PROBES = 4
 SLICE = 1 << 20
@@ -124,20 +124,14 @@ def without_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     Rows whose hash can't repeat pass straight through; the others meet the
     decisions by id and hash.  Of rows that repeat entirely, one stays.
     """
-    sha, key = free_name_pair(docs)
+    sha, flag = free_name(docs, "text_sha"), free_name(docs, "may_repeat")
     hashed = docs.withColumn(sha, F.unhex(F.sha2(normalised(F.col(f"`{text}`")), 256)))
     scratch = Scratch(docs.sparkSession, "exact-dedup")
     hashes = scratch.save(hashed.select(F.col(f"`{doc_id}`").alias("id"), F.col(sha).alias("sha")), "hashes")
     may_repeat = repeat_filter(hashes.select(F.xxhash64("sha")), hashes.count())
-    again = hashes.where(may_repeat(F.xxhash64("sha")))
-    first = scratch.save(again.groupBy("sha").agg(F.min("id").alias("id"), F.count("*").alias("n")), "first")
-    flagged = hashed.withColumn(key, may_repeat(F.xxhash64(sha)))
-    stay = flagged.where(F.col(key)).join(
-        first.select(F.col("id").alias("__id"), F.col("sha").alias("__sha")),
-        F.col(f"`{doc_id}`").eqNullSafe(F.col("__id")) & (F.col(sha) == F.col("__sha")), "left_semi")
-    return (flagged.where(~F.col(key)).unionByName(stay.dropDuplicates([doc_id, sha])).drop(sha, key))
-
-
-def free_name_pair(docs: DataFrame) -> tuple[str, str]:
-    from .common import free_name
-    return free_name(docs, "text_sha"), free_name(docs, "may_repeat")
+    first = scratch.save(hashes.where(may_repeat(F.xxhash64("sha"))).groupBy("sha").agg(F.min("id").alias("id")), "first")
+    flagged = hashed.withColumn(flag, may_repeat(F.xxhash64(sha)))
+    again = flagged.where(F.col(flag)).alias("rows")
+    stay = again.join(first.alias("first"), F.col(f"rows.{doc_id}").eqNullSafe(F.col("first.id"))
+                      & (F.col(f"rows.{sha}") == F.col("first.sha")), "left_semi").dropDuplicates([doc_id, sha])
+    return flagged.where(~F.col(flag)).unionByName(stay).drop(sha, flag)

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, language_id, near_dedup, packing, passage_dedup, shard_shuffle, suffix_dedup
+from . import (exact_dedup, language_id, language_model, mixing, near_dedup, packing, passage_dedup, shard_shuffle,
+               spot_signatures, suffix_dedup)
 
 SHARDS = 24
 
@@ -78,3 +79,43 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of each document, and how many lie in a string of 100 bytes that also occurs earlier."""
     left = suffix_dedup.without_repeated_strings(documents(spark, folder))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Spot-signature fingerprints of each document and of an edited copy, whose second half is the next document's start.
+
+    Their likeness shows what the fingerprint keeps of half a text, and of an unrelated one.
+    """
+    rows = spot_signatures.with_next(documents(spark, folder))
+    half = F.floor(F.length("text") / 2).cast("int")
+    rows = rows.withColumn("n_chars", F.length("text").cast("long")).withColumn(
+        "edited", F.concat(F.left("text", F.length("text") - half), F.left("next_text", half)))
+    signed = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                         *[spot_signatures.signatures(F.col(c)).alias(to)
+                           for c, to in (("text", "own"), ("edited", "other"), ("next_text", "next"))])
+    own, other, following = F.col("own"), F.col("other"), F.col("next")
+    return signed.select(
+        "doc_id", "n_chars", "edited_sha256", spot_signatures.fingerprint(own).alias("fingerprint"),
+        spot_signatures.fingerprint(other).alias("edited_fingerprint"),
+        spot_signatures.likeness(own, other).alias("near_edited"),
+        spot_signatures.likeness(own, following).alias("near_next"),
+        spot_signatures.length_part(own, 0.8).alias("length_part"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being kept when sources, languages and kinds of text are evened out."""
+    return mixed(documents(spark, folder)).select("doc_id", "mix.*")
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """Documents with their part in the mix by source, language and kind of text."""
+    text = F.col("text")
+    return mixing.mix_sources(docs, {"source": F.col("source"), "lang": F.col("lang"),
+                                     "topic": mixing.document_kind(text)}, mixing.token_estimate(text), seed=5)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document by word counts and by the spelling model; a seventh is held out."""
+    scored = language_model.score_texts(documents(spark, folder), remainder(7) != 2)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
