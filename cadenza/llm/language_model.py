@@ -19,6 +19,7 @@ DISCOUNTS = 0.5, 0.65, 0.8
 STRENGTH = 1.0
 SWEEPS, BURN_IN = 8, 3
 WORD_DISCOUNT = 0.7
+SPELLED = 0.1
 BUCKET_BYTES = 24 << 20
 FREQUENT = 10_000
 END_HASH = np.uint64(0x45BD9E2FE6A6C1D3)
@@ -29,11 +30,13 @@ def tokens_of(text: bytes) -> np.ndarray:
     return np.append(word_hashes(text), END_HASH)
 
 
-def spelled(text: bytes, symbol_of: np.ndarray) -> np.ndarray:
-    """A text's symbols: each word's bytes and a word end, then the text end, after three more text ends as context."""
-    words = text.split()
-    plain = symbol_of[np.frombuffer(b" ".join([*words, b""]) if words else b"", np.uint8)]
-    return np.concatenate([[TEXT_END] * 3, plain, [TEXT_END]])
+def spelled(words: list[bytes], symbol_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all words, each after three word ends as context, and which of them count.
+
+    A word's bytes and its first word end count; the first three symbols have no context.
+    """
+    symbols = symbol_of[np.frombuffer(b"   ".join([b"", *words, b""]), np.uint8)]
+    return symbols, (symbols[3:] != WORD_END) | (symbols[2:-1] != WORD_END)
 
 
 def contexts(symbols: np.ndarray) -> np.ndarray:
@@ -105,14 +108,22 @@ class SpellingModel:
         self.symbol_of, self.rare, self.table = symbol_of, rare, table
 
     def token_logs(self, text: bytes) -> np.ndarray:
-        """Log10 probability of each word, with its end, and of the text's end, given the symbols before."""
-        symbols = spelled(text, self.symbol_of)
+        """Log10 probability of each word by its spelling, and of the text's end."""
+        end = self.table[TEXT_END]  # after three word ends
+        words = text.split()
+        if not words:
+            return np.array([end])
+        symbols, counted = spelled(words, self.symbol_of)
         logs = self.table[contexts(symbols)] - (symbols[3:] == SYMBOLS - 1) * np.log10(max(self.rare, 1))
-        return np.add.reduceat(logs, np.append(0, np.flatnonzero(symbols[3:] == WORD_END) + 1))
+        starts = np.flatnonzero((symbols[3:] != WORD_END) & (symbols[2:-1] == WORD_END))
+        return np.append(np.add.reduceat(logs * counted, starts), end)
 
 
 def fit_spelling(texts: DataFrame) -> SpellingModel:
-    """Learn from whole texts (one lower-cased column).
+    """Learn the spelling of words from whole texts (one lower-cased column).
+
+    A word counts once per batch of texts, not each time it occurs, as it is one table of the
+    restaurant of words that sends a customer here.
 
     The 61 most frequent bytes have a symbol of their own; the others share one, evenly.
     Counts are summed per partition, gathered by the last context symbol and fitted there,
@@ -124,12 +135,12 @@ def fit_spelling(texts: DataFrame) -> SpellingModel:
         found = np.zeros(256, np.int64)
         for batch in batches:
             for text in as_bytes(batch.column(0)):
-                found += np.bincount(np.frombuffer(b" ".join(text.split()), np.uint8), minlength=256)
+                found += np.bincount(np.frombuffer(text, np.uint8), minlength=256)
         yield pa.RecordBatch.from_pydict({"byte": pa.array(range(256), pa.int32()), "n": pa.array(found)})
 
     sums = {r["byte"]: r["n"] for r in texts.mapInArrow(count_bytes, "byte int, n bigint")
             .groupBy("byte").agg(F.sum("n").alias("n")).collect()}
-    common = sorted((b for b in sums if b != 32 and sums[b]), key=lambda b: (-sums[b], b))[:SYMBOLS - 3]
+    common = sorted((b for b in sums if b not in (32, *range(9, 14)) and sums[b]), key=lambda b: (-sums[b], b))[:SYMBOLS - 3]
     symbol_of = np.full(256, SYMBOLS - 1, np.uint8)
     symbol_of[common] = np.arange(2, 2 + len(common))
     symbol_of[32] = WORD_END
@@ -140,10 +151,13 @@ def fit_spelling(texts: DataFrame) -> SpellingModel:
 
     def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(SYMBOLS ** 4, np.int32)
-        for part in parts(batches):
-            at, n = np.unique(np.concatenate([contexts(spelled(t, symbol_of)) for t in as_bytes(part.column(0))]),
-                              return_counts=True)
-            found[at] += n.astype(np.int32)
+        for batch in batches:
+            words = {w for t in as_bytes(batch.column(0)) for w in t.split()}
+            if words:
+                symbols, counted = spelled(sorted(words), symbol_of)
+                at, n = np.unique(contexts(symbols)[counted], return_counts=True)
+                found[at] += n.astype(np.int32)
+            found[TEXT_END] += 1
         at = np.flatnonzero(found)
         rows = list(by_bucket(at // SYMBOLS % SYMBOLS, at, found[at]))
         yield pa.RecordBatch.from_pydict({"last": pa.array([b for b, _ in rows], pa.int32()),
@@ -173,12 +187,13 @@ def fit_spelling(texts: DataFrame) -> SpellingModel:
 def word_logs(n: np.ndarray, spelling: np.ndarray, total: int, distinct: int) -> np.ndarray:
     """Log10 probability of words that were seen ``n`` times, in the restaurant of whole words.
 
-    Its parent is the spelling model, whose probability of one word is so small
-    that a word's customers share one table.
+    Its parent gives most weight to an even choice among the distinct words and one more
+    outcome for all others, as the word counts of the base score do, and the rest to the spelling model.
+    A word's customers share one table, as a second has next to no chance.
     """
     new = STRENGTH + WORD_DISCOUNT * distinct
-    seen = np.log10(np.maximum(n, 1) - WORD_DISCOUNT + new * np.exp2(spelling * np.log2(10)))
-    return np.where(n > 0, seen, np.log10(new) + spelling) - np.log10(STRENGTH + total)
+    parent = (1 - SPELLED) / (distinct + 1) + SPELLED * np.exp2(spelling * np.log2(10))
+    return np.log10((n > 0) * (n - WORD_DISCOUNT) + new * parent) - np.log10(STRENGTH + total)
 
 
 def word_counts(texts: DataFrame, buckets: int) -> DataFrame:
