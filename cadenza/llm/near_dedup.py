@@ -18,6 +18,8 @@ from .shingles import mix, shingle_set
 HALVES = 12
 WIDTH = 3
 KEYS_PER_TASK = 1 << 21
+SMALL_GROUP = 16
+ORDERS = 4
 SIGNATURE = "doc_id bigint, n_shingles bigint, digest binary, halves binary"
 
 
@@ -143,9 +145,11 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id:
     without words (null, empty, blank) are linked with nothing.  Rows that share
     an id count as one document with either text; rows with a null id stay alone.
 
-    Equal sets are one node.  Documents that share a table key are compared
-    with one of them, first the smallest id, then a random one, and last every pair
-    that is still in different components, so no link inside a table is lost.
+    Equal sets are one node.  The documents of a table key are compared with
+    one of them: first with the smallest id, then, where they are still in different
+    components, with random ones, until a round over all tables finds no new
+    link.  Keys of few documents have all their pairs compared.  So work grows with the
+    documents of a key, not with their pairs.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-dedup")
@@ -164,27 +168,31 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id:
         .repartitionById(buckets, F.col("bucket")).mapInArrow(shared_keys, "key bigint, id bigint"), "shared")
     shared = shared.distinct().join(classes.select(F.col("node").alias("id"), "n"), "id")
 
-    links = components = None
-    for turn, order in enumerate((F.col("id"), F.xxhash64("id", "key"), None)):
+    components, turn = None, 0
+    while True:
         known = shared.withColumn("component", F.col("id"))
         if components is not None:
             known = (shared.join(components, shared.id == components.node, "left")
                      .select("key", "id", "n", F.coalesce("component", "id").alias("component")))
-            mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            known = known.join(mixed.where("low < high").select("key"), "key", "left_semi")
-            known = scratch.save(known, f"open-{turn}")
-        if order is not None:
-            hubs = known.groupBy("key").agg(F.min_by(F.struct("id", "n", "component"), order).alias("hub"))
-        else:
-            hubs = known.select("key", F.struct("id", "n", "component").alias("hub"))
+            mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                             F.count("*").alias("members"))
+            known = scratch.save(known.join(mixed.where("low < high").select("key", "members"), "key"), f"open-{turn}")
+        order = F.xxhash64("id", F.pmod("key", F.lit(ORDERS)), F.lit(turn)) if turn else F.col("id")
+        hubs = known.groupBy("key").agg(F.min_by(F.struct("id", "n", "component"), order).alias("hub"))
+        if turn == 1:
+            hubs = hubs.unionByName(known.where(F.col("members") <= SMALL_GROUP)
+                                    .select("key", F.struct("id", "n", "component").alias("hub")))
         pairs = (known.join(hubs, "key")
                  .where((F.col("hub.component") != F.col("component"))
                         & (F.lit(100) * F.least("n", "hub.n") >= F.lit(percent) * F.greatest("n", "hub.n")))
                  .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
-        pairs = scratch.save(pairs, f"pairs-{turn}")
-        found = scratch.save(confirmed(pairs, texts, length, percent), f"links-{turn}")
-        links = found if links is None else links.unionByName(found)
+        found = scratch.save(confirmed(scratch.save(pairs, f"pairs-{turn}"), texts, length, percent), f"links-{turn}")
+        if turn and found.isEmpty():
+            break
+        links = found if components is None else found.unionByName(
+            components.select(F.col("node").alias("a"), F.col("component").alias("b")))
         components = connected_components(links, scratch, f"components-{turn}")
+        turn += 1
     nodes = (classes.join(components, "node", "left")
              .select("digest", "size", F.coalesce("component", "node").alias("component_id")))
     linked = join_group_facts(full, nodes, "digest", "size", total).select("doc_id", "n_shingles", "component_id")
