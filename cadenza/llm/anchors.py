@@ -20,6 +20,7 @@ from .common import as_bytes
 DOCS = 1024
 LAST_ID = (1 << 63) - 1
 PLACES = "doc_id bigint, places binary"
+DECIDED = "bucket int, ids binary, places binary"
 
 
 def anchor_of_each(hashes: np.ndarray, span: int) -> np.ndarray:
@@ -49,11 +50,27 @@ def by_bucket(target: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, l
         yield int(bucket), [c[start:end].tobytes() for c in columns]
 
 
-def by_document(ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One row per document: its places as bytes of 32-bit numbers."""
-    rows = list(by_bucket(ids, places.astype(np.uint32)))
-    return pa.RecordBatch.from_pydict({"doc_id": pa.array([i for i, _ in rows], pa.int64()),
-                                       "places": pa.array([p[0] for _, p in rows], pa.binary())})
+def to_documents(ids: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Places and their documents, one row per bucket of documents."""
+    rows = list(by_bucket(ids % buckets, ids, places.astype(np.uint32)))
+    return pa.RecordBatch.from_pydict({"bucket": pa.array([b for b, _ in rows], pa.int32()),
+                                       "ids": pa.array([c[0] for _, c in rows], pa.binary()),
+                                       "places": pa.array([c[1] for _, c in rows], pa.binary())})
+
+
+def per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document of a bucket, with all its places as 32-bit numbers."""
+    held = [(np.frombuffer(i, np.int64), np.frombuffer(p, np.uint32)) for b in batches
+            for i, p in zip(b.column("ids").to_pylist(), b.column("places").to_pylist(), strict=True)]
+    if held:
+        rows = list(by_bucket(*(np.concatenate([x[i] for x in held]) for i in (0, 0, 1))))
+        yield pa.RecordBatch.from_pydict({"doc_id": pa.array([i for i, _ in rows], pa.int64()),
+                                          "places": pa.array([c[1] for _, c in rows], pa.binary())})
+
+
+def gathered(places: DataFrame, buckets: int) -> DataFrame:
+    """(doc_id, places), one row per document, from rows of ``to_documents``."""
+    return places.repartitionById(buckets, F.col("bucket")).mapInArrow(per_document, PLACES)
 
 
 def several(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,21 +105,25 @@ def sent(found: list[tuple[np.ndarray, ...]], part: pa.RecordBatch, buckets: int
 def decided_places(rows: DataFrame, emit: Callable, buckets: int, choose: Callable) -> DataFrame:
     """(doc_id, places) that ``choose`` decides on, among the documents of a batch and then in each bucket."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        held, done = [], []
         for batch in batches:
             for known, keys, ids, places in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
                 ids, places = np.frombuffer(ids, np.int64), np.frombuffer(places, np.uint32)
                 if known:
-                    yield by_document(ids, places)
+                    done.append((ids, places))
                 else:
                     held.append((np.frombuffer(keys, np.uint64), ids, places))
         if held:
             keys, ids, places = (np.concatenate(x) for x in zip(*held, strict=True))
+            held = None
             order, _, decided = choose(keys, ids, places)
-            yield by_document(ids[order[decided]], places[order[decided]])
+            done.append((ids[order[decided]], places[order[decided]]))
+        if done:
+            yield to_documents(*(np.concatenate(x) for x in zip(*done, strict=True)), buckets)
 
-    return (rows.mapInArrow(emit, "bucket int, known boolean, keys binary, ids binary, places binary")
-            .repartitionById(buckets, F.col("bucket")).mapInArrow(compare, PLACES))
+    compared = (rows.mapInArrow(emit, "bucket int, known boolean, keys binary, ids binary, places binary")
+                .repartitionById(buckets, F.col("bucket")).mapInArrow(compare, DECIDED))
+    return gathered(compared, buckets)
 
 
 def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,14 +148,13 @@ def repeated_anchors(texts: DataFrame, find: Callable[[bytes], tuple[np.ndarray,
 
 
 def with_places(texts: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    """Each text with its lists of places; the texts are streamed, not sorted."""
-    lists = places.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
-    return texts.join(lists.hint("shuffle_hash"), "doc_id", how).select("doc_id", "text", "places")
+    """Each text with its places; the texts are streamed, not sorted."""
+    return texts.join(places.hint("shuffle_hash"), "doc_id", how).select("doc_id", "text", "places")
 
 
-def as_places(lists: list[bytes] | None) -> np.ndarray:
-    """Sorted distinct places from the lists of one document."""
-    return np.unique(np.frombuffer(b"".join(lists or ()), np.uint32)).astype(np.int64)
+def as_places(places: bytes | None) -> np.ndarray:
+    """Sorted distinct places of one document."""
+    return np.unique(np.frombuffer(places or b"", np.uint32)).astype(np.int64)
 
 
 def covered(size: int, starts: np.ndarray, length: int) -> np.ndarray:

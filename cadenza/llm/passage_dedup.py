@@ -56,7 +56,9 @@ def repeated_windows(texts: DataFrame, scratch: Scratch, length: int, buckets: i
 
     anchors = scratch.save(repeated_anchors(texts, halves, buckets), "anchors")
     candidates = with_places(texts, anchors, "inner")
-    return scratch.save(decided_places(candidates, extend, buckets, later_than_first), "repeats")
+    repeats = scratch.save(decided_places(candidates, extend, buckets, later_than_first), "repeats")
+    scratch.drop("anchors")
+    return repeats
 
 
 def without_repeated_passages(docs: DataFrame, length: int = 20, doc_id: str = "doc_id",

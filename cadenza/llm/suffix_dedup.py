@@ -9,14 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .anchors import (LAST_ID, PLACES, anchor_of_each, as_places, by_document, covered, ordered_rows, parts,
-                      repeated_anchors, with_places)
+from .anchors import (DECIDED, LAST_ID, anchor_of_each, as_places, covered, gathered, ordered_rows, parts,
+                      repeated_anchors, to_documents, with_places)
 from .common import Scratch, as_bytes, partitions_for, text_rows
 from .shingles import FACTOR, mix
 
 BUCKET_BYTES = 24 << 20
 LEAD = 16
-SEGMENT = f"{PLACES}, lead binary, start bigint, at bigint, body binary"
+SEGMENT = f"{DECIDED}, doc_id bigint, start int, at int, body binary"
 BYTE_VALUES = np.random.default_rng(11).integers(0, 1 << 63, 256, np.uint64)
 INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
 
@@ -76,14 +76,14 @@ class Segments:
         if known != here:
             self.repeats.append((*here, count))
 
-    def decided(self) -> pa.RecordBatch:
-        """Starts of the windows in later copies."""
+    def decided(self) -> tuple[np.ndarray, np.ndarray]:
+        """Documents and starts of the windows in later copies."""
         ids, starts, counts = np.array(self.repeats, np.int64).reshape(-1, 3).T
         offsets = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        return by_document(np.repeat(ids, counts), np.repeat(starts, counts) + offsets)
+        return np.repeat(ids, counts), np.repeat(starts, counts) + offsets
 
 
-def cut_segments(length: int, gram: int):
+def cut_segments(length: int, gram: int, buckets: int):
     """The stretches of each text whose windows share a repeated anchor."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
@@ -96,25 +96,25 @@ def cut_segments(length: int, gram: int):
                 for i, j in zip(edges[:-1], edges[1:], strict=True):
                     low, high = int(starts[i]), int(starts[j - 1])
                     found.add(doc_id, low, int(anchor[low]) - low, text[low:high + length])
-            rows = [(i, None, body[at:at + LEAD], start, at, body) for (at, body), (i, start) in found.first.items()]
-            done = found.decided()
-            rows += [(i, p, None, None, None, None) for i, p in zip(*(c.to_pylist() for c in done.columns), strict=True)]
+            rows = [(None, None, None, i, start, at, body) for (at, body), (i, start) in found.first.items()]
+            done = to_documents(*found.decided(), buckets)
+            rows += [(*r, None, None, None, None) for r in zip(*(c.to_pylist() for c in done.columns), strict=True)]
             if rows:
-                kinds = pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.binary()
+                kinds = pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.binary()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
-                    ["doc_id", "places", "lead", "start", "at", "body"])
+                    ["bucket", "ids", "places", "doc_id", "start", "at", "body"])
     return cut
 
 
-def sort_range(length: int, gram: int):
+def sort_range(length: int, gram: int, buckets: int):
     """Decides the windows of all segments in one key range."""
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Segments(length)
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "at", "body")), strict=True):
                 found.add(*row)
-        yield found.decided()
+        yield to_documents(*found.decided(), buckets)
         alike: dict[bytes, list] = {}
         for (at, body), here in found.first.items():
             alike.setdefault(body[at:at + gram], []).append((body, here))
@@ -132,7 +132,7 @@ def sort_range(length: int, gram: int):
         order, group = order[by], group[by]
         later = np.zeros(len(order), bool)
         later[1:] = group[1:] == group[:-1]
-        yield by_document(ids[order[later]], starts[order[later]])
+        yield to_documents(ids[order[later]], starts[order[later]], buckets)
     return sort
 
 
@@ -153,7 +153,7 @@ def without_repeated_strings(docs: DataFrame, length: int = 100, doc_id: str = "
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "suffixes")
-    gram = length // 2
+    gram = length // 3
     texts = ordered_rows(text_rows(docs, doc_id, text))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = partitions_for(spark, size, BUCKET_BYTES)
@@ -164,11 +164,15 @@ def without_repeated_strings(docs: DataFrame, length: int = 100, doc_id: str = "
         return grams[places], places
 
     anchors = scratch.save(repeated_anchors(texts, anchors_of, ranges), "anchors")
-    segments = scratch.save(with_places(texts, anchors, "inner").mapInArrow(cut_segments(length, gram), SEGMENT),
-                            "segments")
-    sorted_out = scratch.save(segments.where("body IS NOT NULL").drop("places").repartitionByRange(ranges, "lead")
-                              .mapInArrow(sort_range(length, gram), PLACES), "repeats")
-    repeats = segments.where("body IS NULL").select("doc_id", "places").unionByName(sorted_out)
+    segments = scratch.save(with_places(texts, anchors, "inner")
+                            .mapInArrow(cut_segments(length, gram, ranges), SEGMENT), "segments", codec="zstd")
+    scratch.drop("anchors")
+    leading = F.substring("body", F.col("at") + 1, F.lit(LEAD))
+    ranged = segments.where("body IS NOT NULL").select("doc_id", "start", "at", "body").repartitionByRange(ranges, leading)
+    sorted_out = scratch.save(ranged.mapInArrow(sort_range(length, gram, ranges), DECIDED), "sorted")
+    decided = segments.where("body IS NULL").select("bucket", "ids", "places").unionByName(sorted_out)
+    repeats = scratch.save(gathered(decided, ranges), "repeats")
+    scratch.drop("segments", "sorted")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
