@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import seeded_hash
+from ..sources.files import path_exists
 from .common import non_matching_key, require_columns, safe_percent
 
 # (entity, id column of songs, name column it fills)
@@ -208,7 +210,7 @@ class WaveResult:
 
 
 def enrich_in_waves(songs: DataFrame, state: DataFrame, fetch, state_path: str,
-                    max_waves: int = 100, run_id: int | None = None) -> WaveResult:
+                    max_waves: int | None = None, run_id: int | None = None) -> WaveResult:
     """Look up pending ids in waves until a wave resolves nothing, saving state after each.
 
     ``fetch(pending) -> DataFrame`` returns (entity, source_id, name) and may
@@ -217,15 +219,18 @@ def enrich_in_waves(songs: DataFrame, state: DataFrame, fetch, state_path: str,
     are appended to the Parquet folder ``state_path`` exactly once (the wave
     is written, then read back, so a retried task never repeats a lookup),
     and the next wave computes pending ids against the saved rows plus
-    everything appended so far.  The loop on the driver only sequences
-    waves; every wave is a distributed job.
+    everything appended so far.  Rows that an earlier run left in
+    ``state_path`` count as saved, so a rerun fetches only what is missing.
+    The loop on the driver only sequences waves; every wave is a distributed job.
     """
     spark = songs.sparkSession
+    appended = spark.read.parquet(state_path) if path_exists(spark, state_path) else None
     base_run = run_id
     if base_run is None:
-        base_run = (state.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0] or 0) + 1
-    waves, appended, limited, retry = [], None, False, None
-    for wave in range(max_waves):
+        known = state.select("run_id") if appended is None else state.select("run_id").union(appended.select("run_id"))
+        base_run = (known.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0] or 0) + 1
+    waves, limited, retry = [], False, None
+    for wave in count() if max_waves is None else range(max_waves):
         current = state if appended is None else state.unionByName(appended)
         pending = pending_ids(songs, current)
         fetched = fetch(pending)

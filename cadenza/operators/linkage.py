@@ -12,13 +12,15 @@ to the songs with equi joins, so there is one output row per song.
 
 from __future__ import annotations
 
+import logging
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.matchkeys import clean_text, match_key, token_sort_form
-from ..sources.files import bind_roles
+from ..sources.files import bind_roles, resolve_roles
 from .common import running_max_before, safe_percent
 from .similarity import best_match
 
@@ -72,7 +74,10 @@ def prepare_lyrics(lyrics: DataFrame, languages=None) -> DataFrame:
     the scan and the Python folding step sees only kept rows.
     """
     bound = bind_roles(lyrics, keep=["row_no"])
-    bound = filter_language(bound, languages, "language")
+    if resolve_roles(lyrics.columns)["language"] is not None:
+        bound = filter_language(bound, languages, "language")
+    elif parse_languages(languages):
+        logging.getLogger(__name__).warning("no language column: lyrics of every language are kept")
     keyed = bound.select("row_no", "lyrics", match_key("artist").alias("artist_key"),
                          match_key("title").alias("title_key"))
     return keyed.where((F.col("artist_key") != "") & (F.col("title_key") != ""))

@@ -31,4 +31,5 @@ def lyrics_roles_ingest(spark: SparkSession, folder: str, language_column: str |
 def read_enriched_or_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched song table when the folder has one, otherwise the raw songs."""
     base = folder.rstrip("/")
-    return files.scan_first_available(spark, [f"{base}/songs_enriched.parquet", f"{base}/songs.parquet"])
+    return files.scan_first_available(spark, [
+        f"{base}/songs_enriched", f"{base}/songs_enriched.parquet", f"{base}/songs.parquet"])

@@ -23,7 +23,7 @@ from ..sources.files import is_directory
 
 
 def read_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int = 1000) -> DataFrame:
     """A streaming read of the Parquet files in ``folder`` whose names match ``pattern``.
 
     The schema is taken from the files present when the query starts.
