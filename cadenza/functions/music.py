@@ -94,6 +94,16 @@ def is_minor_chord(token: Column) -> Column:
     return token.rlike(r"^[A-G][#b]?m")
 
 
+def is_minor_not_major(token: Column) -> Column:
+    """'m' directly after the root, unless it starts 'maj'."""
+    return token.rlike(r"^[A-G][#b]?m(?!aj)")
+
+
+def respell_note_sharps(chords: str | Column) -> Column:
+    """Write 'Cs' as 'C#' for every note letter, but leave suspended chords such as 'Csus4' alone."""
+    return F.regexp_replace(col_of(chords), r"([A-G])s(?!us)", "$1#")
+
+
 def is_minor_key(key: Column) -> Column:
     """A key is minor when its text ends in 'm' or 'min'."""
     return F.coalesce(key.rlike(r"(m|min)$"), F.lit(False))
@@ -104,13 +114,16 @@ def _equals(value):
     return lambda x: x == F.lit(value)
 
 
-def root_histogram(tokens: Column) -> Column:
+def root_histogram(tokens: Column, corrected: bool = False) -> Column:
     """Struct(counts array<bigint>[12], rooted bigint, minor bigint) of a token array.
 
     Flat spellings count with their sharp twin except Gb: F# and Gb keep
     separate tallies and pitch class 6 takes the tally of whichever spelling
-    first appears later in the progression.
+    first appears later in the progression.  With ``corrected`` both spellings
+    are added up, and 'Cmaj7' is no minor chord.
     """
+    minor_chord = is_minor_not_major if corrected else is_minor_chord
+
     def with_roots(toks):
         return let(F.transform(toks, root_of), lambda roots: let(
             F.transform(roots, lambda r: pitch_class_of(r)), lambda pcs: build(toks, roots, pcs)))
@@ -118,7 +131,7 @@ def root_histogram(tokens: Column) -> Column:
     def build(toks, roots, pcs):
         counts = []
         for p in range(12):
-            if p == 6:
+            if p == 6 and not corrected:
                 n_fs = F.size(F.filter(roots, lambda r: r == F.lit("F#")))
                 n_gb = F.size(F.filter(roots, lambda r: r == F.lit("Gb")))
                 at_fs = F.array_position(roots, "F#")
@@ -127,7 +140,7 @@ def root_histogram(tokens: Column) -> Column:
             else:
                 counts.append(F.size(F.filter(pcs, _equals(p))).cast("long"))
         rooted = F.size(F.filter(roots, lambda r: r != F.lit(""))).cast("long")
-        minor = F.size(F.filter(toks, is_minor_chord)).cast("long")
+        minor = F.size(F.filter(toks, minor_chord)).cast("long")
         return F.struct(F.array(*counts).alias("counts"), rooted.alias("rooted"), minor.alias("minor"))
 
     return let(tokens, with_roots)
@@ -239,13 +252,23 @@ def roman_progression(chords: str | Column, key: Column) -> Column:
     Null or blank progressions give ''.  The key's degree table is built once
     per song and every token looks its roots up there.
     """
-    def body(c, k):
-        romans = F.transform(key_tokens(c), lambda t: roman_token(t, k["table"], k["minor"]))
-        return F.when(c.isNull(), F.lit("")).otherwise(let(romans, lambda r: join_like(c, r)))
+    def body(k):
+        romans = F.transform(key_tokens(k["c"]), lambda t: roman_token(t, k["table"], k["minor"]))
+        return F.when(k["c"].isNull(), F.lit("")).otherwise(let(romans, lambda r: join_like(k["c"], r)))
+    return _with_degree_table(chords, key, body)
+
+
+def rooted_numerals(chords: str | Column, key: Column) -> Column:
+    """The numeral of each key token in ``key``, in order; null for tokens without a root."""
+    return _with_degree_table(chords, key, lambda k: F.transform(
+        key_tokens(k["c"]), lambda t: F.when(root_of(t) != "", roman_token(t, k["table"], k["minor"]))))
+
 
+def _with_degree_table(chords: str | Column, key: Column, body) -> Column:
+    """``body`` of a struct (c, table, minor): the progression, its key's degree table and mode."""
     def with_key(k):
         return let(F.struct(k["c"].alias("c"), degree_table(k["tonic"], k["minor"]).alias("table"),
-                            k["minor"].alias("minor")), lambda r: body(r["c"], r))
+                            k["minor"].alias("minor")), body)
     return let(F.struct(col_of(chords).alias("c"), tonic_of(key).alias("tonic"),
                         is_minor_key(key).alias("minor")), with_key)
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..functions import music as mu
+from ..functions.matchkeys import clean_text
 from ..functions.text import substr_from
 from ..functions.tokens import is_statistics_marker, pieces, respell_section_chords, sections
-from .common import ranked_top, require_columns, safe_percent
+from .common import ranked_top, ranked_top_per_group, require_columns, safe_percent
 
 
 def progression_tokens(songs: DataFrame, column: str = "chords") -> DataFrame:
@@ -42,10 +43,10 @@ def parsed_chords(songs: DataFrame, column: str = "chords") -> DataFrame:
         mu.is_minor_chord(F.col("token")).alias("is_minor"))
 
 
-def with_histogram(songs: DataFrame, column: str = "chords") -> DataFrame:
+def with_histogram(songs: DataFrame, column: str = "chords", corrected: bool = False) -> DataFrame:
     """Adds ``__hist`` (counts[12], rooted, minor) from the progression's key tokens."""
     return (songs.withColumn("__tokens", mu.key_tokens(column))
-            .withColumn("__hist", mu.root_histogram(F.col("__tokens")))
+            .withColumn("__hist", mu.root_histogram(F.col("__tokens"), corrected))
             .drop("__tokens"))
 
 
@@ -66,9 +67,9 @@ def key_scores(songs: DataFrame, column: str = "chords") -> DataFrame:
 
 
 def with_estimated_key(songs: DataFrame, column: str = "chords", name: str = "estimated_key",
-                       minor_name: str | None = None) -> DataFrame:
+                       minor_name: str | None = None, corrected: bool = False) -> DataFrame:
     """Appends (or replaces in place) the estimated key name, and optionally its minor flag."""
-    h = with_histogram(songs, column)
+    h = with_histogram(songs, column, corrected)
     h = h.withColumn("__key", mu.best_key(F.col("__hist")))
     h = h.withColumn(name, mu.key_name(F.col("__key.tonic"), F.col("__key.is_minor")))
     if minor_name:
@@ -83,25 +84,37 @@ def estimate_keys(songs: DataFrame, column: str = "chords") -> DataFrame:
 
 
 def romanize_songs(songs: DataFrame, chord_column: str = "chords", key_column: str | None = None,
-                   estimate_keys: bool = False) -> DataFrame:
+                   estimate_keys: bool = False, corrected: bool = False) -> DataFrame:
     """Appends ``roman_chords`` (and ``estimated_key`` when estimating), replacing them in place.
 
     With ``estimate_keys`` (or when ``key_column`` is absent from the table)
     every song's key is estimated and kept as ``estimated_key``.  Otherwise
     the given key is used and only null keys are estimated, silently.  A
     missing chord column or a non-text key column fails before any row is read.
+
+    ``corrected`` repairs three misreadings before and during the estimate:
+    'Cs' is read as a sharp, 'Cmaj7' as major, and Gb as the same note as F#.
+    The chord column itself stays as it was.
     """
     require_columns(songs, [chord_column], "songs")
+    if corrected:
+        respelled = songs.withColumn("__respelled", mu.respell_note_sharps(chord_column))
+        return _romanize(respelled, "__respelled", key_column, estimate_keys, True).drop("__respelled")
+    return _romanize(songs, chord_column, key_column, estimate_keys, False)
+
+
+def _romanize(songs: DataFrame, chord_column: str, key_column: str | None, estimate_keys: bool,
+              corrected: bool) -> DataFrame:
     use_given = key_column is not None and key_column in songs.columns and not estimate_keys
     if use_given:
         if not isinstance(songs.schema[key_column].dataType, StringType):
             raise TypeError(f"key column {key_column!r} must be text, "
                             f"is {songs.schema[key_column].dataType.simpleString()}")
-        out = with_estimated_key(songs, chord_column, "__est")
+        out = with_estimated_key(songs, chord_column, "__est", corrected=corrected)
         out = out.withColumn("__use_key", F.coalesce(F.col(key_column), F.col("__est")))
         out = out.withColumn("roman_chords", mu.roman_progression(chord_column, F.col("__use_key")))
         return out.drop("__est", "__use_key")
-    out = with_estimated_key(songs, chord_column, "estimated_key")
+    out = with_estimated_key(songs, chord_column, "estimated_key", corrected=corrected)
     return out.withColumn("roman_chords", mu.roman_progression(chord_column, F.col("estimated_key")))
 
 
@@ -110,6 +123,47 @@ def normalize_chords(songs: DataFrame, chord_column: str = "chords") -> DataFram
     return romanize_songs(songs, chord_column, estimate_keys=True)
 
 
+def corrected_harmony(songs: DataFrame) -> DataFrame:
+    """id, estimated_key and roman_chords with sharps, major sevenths and Gb read as they are meant."""
+    return romanize_songs(songs.select("id", "chords"), estimate_keys=True, corrected=True).select(
+        "id", "estimated_key", "roman_chords")
+
+
+def top_chord_runs(songs: DataFrame, length: int = 4, k: int = 10) -> DataFrame:
+    """Per main genre: the ``k`` runs of ``length`` successive chords that most songs contain.
+
+    Runs are compared as numerals in each song's corrected key; tokens without a
+    root interrupt a run.  A song counts once for each run, so runs are made
+    distinct inside the row and only (genre, run) counts are shuffled.
+    """
+    keyed = with_estimated_key(songs.select("main_genre", mu.respell_note_sharps("chords").alias("chords")),
+                               "chords", "estimated", corrected=True)
+    numerals = keyed.select("main_genre", mu.rooted_numerals("chords", F.col("estimated")).alias("n"))
+    starts = F.sequence(F.lit(1), F.size("n") - (length - 1))
+    runs = F.filter(F.transform(starts, lambda i: F.slice("n", i, length)),
+                    lambda r: ~F.exists(r, lambda x: x.isNull()))
+    counts = (numerals.where(F.size("n") >= length)
+              .select("main_genre", F.explode(F.array_distinct(runs)).alias("numerals"))
+              .groupBy("main_genre", "numerals").agg(F.count(F.lit(1)).alias("songs")))
+    return ranked_top_per_group(counts, "main_genre", "numerals", "songs", k)
+
+
+def minor_key_words(linked: DataFrame) -> DataFrame:
+    """Per lyric word: songs that use it, and how many of them are in a minor key.
+
+    ``linked`` has chords and lyrics.  Songs without lyrics or without a rooted
+    chord have no known key or words and don't count.
+    """
+    keyed = with_histogram(linked.where(F.col("lyrics").isNotNull())
+                           .select("lyrics", mu.respell_note_sharps("chords").alias("chords")), corrected=True)
+    words = (keyed.where(F.col("__hist.rooted") > 0)
+             .select(mu.best_key(F.col("__hist"))["is_minor"].alias("minor"), clean_text("lyrics").alias("text"))
+             .select("minor", F.explode(F.array_distinct(F.split("text", " "))).alias("word")))
+    return (words.where(F.col("word") != "").groupBy("word")
+            .agg(F.count(F.lit(1)).alias("songs"), F.count_if("minor").alias("minor_songs"))
+            .withColumn("minor_share", F.col("minor_songs") / F.col("songs")))
+
+
 def romanize_with_song_key(songs: DataFrame) -> DataFrame:
     """id, song_key and roman_chords using the given key, estimating only null ones."""
     return romanize_songs(songs.select("id", "chords", "song_key"), "chords", "song_key").select(

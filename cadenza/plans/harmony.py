@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import explore as ex
 from ..operators import harmony as hm
 from ..session import work_dir
-from ..sources.files import sink_csv
+from ..sources.files import scan_csv, sink_csv
 from . import tables
 
 
@@ -41,6 +41,16 @@ def normalize_chords(spark: SparkSession, folder: str) -> DataFrame:
     return hm.normalize_chords(tables.songs(spark, folder))
 
 
+def corrected_harmony(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys and numerals with 'Cs' read as a sharp, 'Cmaj7' as major and Gb as F#."""
+    return hm.corrected_harmony(tables.songs(spark, folder))
+
+
+def top_chord_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most widespread runs of four chords in each main genre, as numerals."""
+    return hm.top_chord_runs(tables.songs(spark, folder))
+
+
 def romanize_with_song_key(spark: SparkSession, folder: str) -> DataFrame:
     """Roman numerals in each song's given key, estimating only missing keys."""
     return hm.romanize_with_song_key(tables.songs(spark, folder))
@@ -74,19 +84,17 @@ def truncation_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_normalize_chords(spark: SparkSession, songs_path: str, out: str | None = None,
                          chord_column: str = "chords", key_column: str | None = None,
-                         estimate_keys: bool = True) -> str:
-    """Harmony job: read a song table (Parquet), append keys and numerals, write headed CSV.
+                         estimate_keys: bool = True, corrected: bool = False) -> str:
+    """Harmony job: read a song table (Parquet, or headed CSV by its name), append keys and numerals, write headed CSV.
 
     The chord column is checked against the schema before any row is read;
     the CSV replaces an earlier output only after it is complete.
     """
-    songs = spark.read.parquet(songs_path)
-    result = hm.romanize_songs(songs, chord_column, key_column, estimate_keys)
+    songs = scan_csv(spark, songs_path) if songs_path.rstrip("/").endswith("csv") else spark.read.parquet(songs_path)
+    result = hm.romanize_songs(songs, chord_column, key_column, estimate_keys, corrected)
     return sink_csv(result, out or f"{work_dir(spark, 'normalized')}/csv")
 
 
-
-
 def key_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Per main genre: songs with a readable transcriber key, and how often the estimate agrees."""
     return hm.key_agreement(tables.songs(spark, folder))
