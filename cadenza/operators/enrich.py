@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import seeded_hash
 from ..sources.files import path_exists
-from .common import non_matching_key, require_columns, safe_percent
+from .common import non_matching_key, require_columns, row_index, safe_percent
 
 # (entity, id column of songs, name column it fills)
 ENTITIES = [
@@ -91,6 +91,32 @@ def with_catalog_names(songs: DataFrame, artist_catalog: DataFrame, track_catalo
     return out
 
 
+def fill_missing_names(songs: DataFrame, catalog: DataFrame, row_id: str = "id") -> DataFrame:
+    """Songs with both name columns, keeping given names and filling only the gaps.
+
+    An absent name column is added.  A missing name becomes the name that the song
+    with the largest ``row_id`` gives the same artist or track id, else the one in
+    ``catalog`` (entity, source_id, name).  Ids with a given name are not looked up.
+    """
+    require_columns(songs, [row_id] + [c for _, c, _ in ENTITIES], "songs")
+    out = songs
+    for entity, id_col, name_col in ENTITIES:
+        if name_col not in out.columns:
+            out = out.withColumn(name_col, F.lit(None).cast("string"))
+        source = F.when(F.col(id_col) != "", F.col(id_col))
+        rows = out.select(source.alias("__id"), F.col(name_col).alias("__name"), F.col(row_id).alias("__row")).where(
+            F.col("__id").isNotNull())
+        given = rows.where(F.col("__name").isNotNull()).groupBy("__id").agg(F.max_by("__name", "__row").alias("__name"))
+        wanted = (rows.where(F.col("__name").isNull()).select("__id").distinct()
+                  .join(given.select("__id"), "__id", "left_anti"))
+        looked_up = (catalog.where(F.col("entity") == entity)
+                     .select(F.col("source_id").alias("__id"), F.col("name").alias("__name")).join(wanted, "__id"))
+        out = (out.withColumn("__id", non_matching_key(source, F.col(row_id), entity))
+               .join(given.unionByName(looked_up.select("__id", "__name")), "__id", "left")
+               .withColumn(name_col, F.coalesce(name_col, "__name")).drop("__id", "__name"))
+    return out
+
+
 # ---------------------------------------------------------------------------
 # Saved state
 # ---------------------------------------------------------------------------
@@ -302,6 +328,53 @@ def fetch_remote(batches: DataFrame, fetch: Callable[[str, list[str]], dict],
             .mapInPandas(run, FETCH_SCHEMA))
 
 
+def saved_with_log(state: DataFrame, log_path: str) -> DataFrame:
+    """The saved names plus those that ``lookup_run`` fetched into ``log_path``."""
+    spark = state.sparkSession
+    saved = state.select(*STATE_SCHEMA.names)
+    if not path_exists(spark, log_path):
+        return saved
+    return saved.unionByName(spark.read.parquet(log_path).where(F.col("name").isNotNull()).select(*STATE_SCHEMA.names))
+
+
+def lookup_run(songs: DataFrame, state: DataFrame, ask: Callable[[DataFrame], DataFrame], log_path: str,
+               run_id: int | None = None, batch_size: int = 50) -> int | None:
+    """One run against a name service that may refuse requests: artists first, then tracks.
+
+    Ids without a saved name go out in ascending order, ``batch_size`` to a request.
+    ``ask`` takes (entity, source_id, batch_no) and returns the columns of ``FETCH_SCHEMA``;
+    for a remote client it is ``lambda requests: fetch_remote(requests, client)``.  All answers
+    of an entity are appended to the Parquet folder ``log_path`` in one write before the next
+    entity starts, so a later run asks for no name again.  A refused request ends the run
+    after its entity.  Returns the advised seconds to wait, or None if nothing was refused.
+    """
+    spark = songs.sparkSession
+    if run_id is None:
+        run_id = (saved_with_log(state, log_path).agg(F.max("run_id")).first()[0] or 0) + 1
+    for entity, _, _ in ENTITIES:
+        waiting = pending_ids(songs, saved_with_log(state, log_path)).where(F.col("entity") == entity)
+        requests = row_index(waiting.select("entity", "source_id"), ["source_id"], "place").select(
+            "entity", "source_id", F.floor(F.col("place") / batch_size).cast("long").alias("batch_no"))
+        (ask(requests).select(*FETCH_SCHEMA.names)
+         .withColumns({"fetched_at": F.current_timestamp(), "run_id": F.lit(run_id).cast("int")})
+         .write.mode("append").parquet(log_path))
+        refused = spark.read.parquet(log_path).where(
+            (F.col("run_id") == run_id) & (F.col("entity") == entity) & (F.col("status") == "rate_limited"))
+        count_refused, wait = refused.agg(F.count(F.lit(1)), F.max("retry_after")).first()
+        if count_refused:
+            return int(wait or 30)
+    return None
+
+
+def lookup_report(pending: DataFrame, log: DataFrame) -> DataFrame:
+    """Per pending id: the name found, the run that fetched it, and how many answered requests held the id."""
+    seen = (log.where(F.col("status").isin("ok", "not_found")).groupBy("entity", "source_id")
+            .agg(F.max("name").alias("name"), F.min(F.when(F.col("name").isNotNull(), F.col("run_id"))).alias("run_no"),
+                 F.count(F.lit(1)).alias("lookups")))
+    return (pending.select("entity", "source_id").join(seen, ["entity", "source_id"], "left")
+            .withColumn("lookups", F.coalesce("lookups", F.lit(0).cast("long"))))
+
+
 class RateLimited(Exception):
     """Raised by a fetch function when the service asks the caller to wait."""
 

@@ -362,3 +362,21 @@ def threshold_sweep(named: DataFrame, lyrics: DataFrame, thresholds=(70, 75, 80,
     return out.select("threshold", F.col("exact").cast("long"), F.col("fuzzy").cast("long"),
                       (F.col("n") - F.col("exact") - F.col("fuzzy")).cast("long").alias("unmatched"),
                       safe_percent(F.col("exact") + F.col("fuzzy"), F.col("n")).alias("matched_percent"))
+
+
+def changed_links(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Songs whose match type or lyrics differ between two linkage results; scores alone don't count.
+
+    Both have id, lyrics and match_type for the same songs.  Returns id,
+    old_match_type, new_match_type and the new lyrics.
+    """
+    before = old.select("id", F.col("match_type").alias("old_match_type"), F.col("lyrics").alias("__old"))
+    after = new.select("id", F.col("match_type").alias("new_match_type"), "lyrics")
+    same = F.col("old_match_type").eqNullSafe(F.col("new_match_type")) & F.col("__old").eqNullSafe(F.col("lyrics"))
+    return before.join(after, "id").where(~same).select("id", "old_match_type", "new_match_type", "lyrics")
+
+
+def apply_changes(saved: DataFrame, changes: DataFrame) -> DataFrame:
+    """Saved links (id, lyrics, match_type) with the rows of ``changed_links`` replaced."""
+    new = changes.select("id", "lyrics", F.col("new_match_type").alias("match_type"))
+    return saved.join(changes.select("id"), "id", "left_anti").unionByName(new)

@@ -17,7 +17,7 @@ from ..operators import enrich as en
 from ..operators import explore as ex
 from ..operators.common import row_index
 from ..session import work_dir
-from ..sources.files import read_table, sink_csv, sink_json_records, sink_json_report
+from ..sources.files import commit_write, read_table, sink_csv, sink_json_records, sink_json_report
 from . import tables
 
 
@@ -101,7 +101,6 @@ def run_enrichment(spark: SparkSession, folder: str, out: str | None = None,
     result = en.enrich_in_waves(songs, read_table(spark, folder, "lookup_state"),
                                 lambda pending: en.fetch_from_catalog(pending, _catalog(spark, folder)),
                                 state_dir or f"{out}/state")
-    from ..sources.files import commit_write
     enriched_path = commit_write(spark, f"{out}/songs_enriched",
                                  lambda p: result.songs.write.mode("errorifexists").parquet(p))
     enriched = spark.read.parquet(enriched_path)
@@ -114,6 +113,21 @@ def run_enrichment(spark: SparkSession, folder: str, out: str | None = None,
     }
 
 
+def run_service_lookup(spark: SparkSession, folder: str, ask, log_path: str, out: str | None = None) -> dict:
+    """One enrichment run against a remote name service, resuming from the names in ``log_path``.
+
+    ``ask`` is described at ``lookup_run``.  Writes the songs with every name known so far and a
+    JSON summary; ``retry_after`` is the wait the service asked for, or None when the run was complete.
+    """
+    out = (out or work_dir(spark, "service-lookup")).rstrip("/")
+    songs, state = tables.songs(spark, folder), read_table(spark, folder, "lookup_state")
+    retry_after = en.lookup_run(songs, state, ask, log_path)
+    names = en.saved_name_cache(en.saved_with_log(state, log_path)).select("entity", "source_id", "name")
+    path = commit_write(spark, f"{out}/songs_enriched", lambda p: en.apply_names(songs, names).write.parquet(p))
+    summary = en.enrichment_summary(spark.read.parquet(path), retry_after is not None)
+    return {"songs": path, "summary": sink_json_report(summary, f"{out}/summary"), "retry_after": retry_after}
+
+
 def run_cleaning(spark: SparkSession, folder: str, out: str | None = None) -> dict:
     """Cleaning job: null profile before filtering, then the named songs as headed CSV."""
     out = (out or work_dir(spark, "cleaning")).rstrip("/")

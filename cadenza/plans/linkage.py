@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import harmony as hm
 from ..operators import linkage as lk
 from ..session import work_dir
-from ..sources.files import sink_csv
+from ..sources.files import commit_write, sink_csv
 from . import tables
 
 log = logging.getLogger(__name__)
@@ -70,6 +71,30 @@ def link_lyrics(spark: SparkSession, folder: str) -> DataFrame:
     return _link(spark, folder).linked.select("id", "lyrics", "match_type", "artist_score", "title_score")
 
 
+def relink_after_scrape(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs whose lyrics or kind of match changed through the rows scraped since the start of 2025."""
+    named, lyrics = tables.named_songs(spark, folder), tables.lyrics(spark, folder)
+    before = F.col("scraped_at") < F.lit("2025-01-01T00:00:00Z").cast("timestamp")
+    return lk.changed_links(lk.link_lyrics(named, lyrics.where(before)).linked, lk.link_lyrics(named, lyrics).linked)
+
+
+def run_relink(spark: SparkSession, saved_links: str, songs: DataFrame, lyrics: DataFrame) -> DataFrame:
+    """Link again and bring the saved links (Parquet: id, lyrics, match_type) up to date; returns the changes.
+
+    The changes are written beside the saved links first; unchanged rows are copied as they are.
+    """
+    saved = spark.read.parquet(saved_links).select("id", "lyrics", "match_type")
+    changes = lk.changed_links(saved, lk.link_lyrics(songs, lyrics).linked).checkpoint(eager=True)
+    updated = lk.apply_changes(saved, changes)
+    commit_write(spark, saved_links, lambda path: updated.write.parquet(path))
+    return changes
+
+
+def minor_key_words(spark: SparkSession, folder: str) -> DataFrame:
+    """For every lyric word: how many linked songs use it, and the share of them in a minor key."""
+    return hm.minor_key_words(_link(spark, folder).linked)
+
+
 def match_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Exact, fuzzy, unmatched, matched and total songs with percentages."""
     return lk.match_stats(_link(spark, folder).linked)
