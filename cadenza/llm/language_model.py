@@ -1,8 +1,10 @@
-"""Scoring texts with a hierarchical Pitman-Yor model of spelled words, and with word counts."""
+"""Scoring texts with a hierarchical Pitman-Yor model of words after words, and with word counts."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +13,16 @@ from pyspark.sql import functions as F
 
 from .anchors import by_bucket, parts
 from .common import Scratch, as_bytes, partitions_for
-from .shingles import word_hashes
+from .shingles import mix, word_hashes
 
-SYMBOLS = 64
-WORD_END, TEXT_END = 0, 1
-DISCOUNTS = 0.5, 0.65, 0.8
+CONTEXT_BITS = 20
+CONTEXTS = 1 << CONTEXT_BITS
+LOW = np.uint64(CONTEXTS - 1)
+DISCOUNT, WORD_DISCOUNT = 0.8, 0.7
 STRENGTH = 1.0
-SWEEPS, BURN_IN = 8, 3
-WORD_DISCOUNT = 0.7
-SPELLED = 0.1
+SWEEPS, BURN_IN = 5, 2
+SAMPLES = SWEEPS - BURN_IN
+CHUNK = 1 << 14
 BUCKET_BYTES = 24 << 20
 FREQUENT = 10_000
 END_HASH = np.uint64(0x45BD9E2FE6A6C1D3)
@@ -30,170 +33,110 @@ def tokens_of(text: bytes) -> np.ndarray:
     return np.append(word_hashes(text), END_HASH)
 
 
-def spelled(words: list[bytes], symbol_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all words, each after three word ends as context, and which of them count.
+def pairs_of(tokens: np.ndarray) -> np.ndarray:
+    """Each token with its context: 44 bits of its own hash, then the number of its restaurant.
 
-    A word's bytes and its first word end count; the first three symbols have no context.
+    The restaurant belongs to the word before, or to the end of a text for a first word.
+    Words whose hashes start with the same 20 bits share one.
     """
-    symbols = symbol_of[np.frombuffer(b"   ".join([b"", *words, b""]), np.uint8)]
-    return symbols, (symbols[3:] != WORD_END) | (symbols[2:-1] != WORD_END)
+    before = np.concatenate([[END_HASH], tokens[:-1]])
+    return (tokens & ~LOW) | (before >> np.uint64(64 - CONTEXT_BITS))
 
 
-def contexts(symbols: np.ndarray) -> np.ndarray:
-    """Each symbol with the three before it, as one number."""
-    s = symbols.astype(np.int64)
-    return ((s[:-3] * SYMBOLS + s[1:-2]) * SYMBOLS + s[2:-1]) * SYMBOLS + s[3:]
-
-
-def seat(customers: np.ndarray, parent: np.ndarray, tables: np.ndarray, discount: float,
-         rng: np.random.Generator) -> np.ndarray:
+def seat(customers: np.ndarray, weight: np.ndarray, names: np.ndarray, sweep: int) -> np.ndarray:
     """Seat the customers of every dish anew and return its number of tables.
 
-    A customer opens a table with the restaurant's weight for a new one, given
-    the tables of its last state, times the parent's probability of the dish.  Customers
-    come one by one at first, then in groups of an eighth of those seated, which
-    share their chance.  The last axis holds the dishes of one restaurant.
+    ``weight`` is the restaurant's weight for a new table times the parent's
+    probability of the dish.  Customers come one by one at first, then in groups of an
+    eighth of those seated, which share their chance.  Draws depend on the dish's name and the
+    sweep alone, so the same customers are seated alike in every task.
     """
-    weight = np.broadcast_to((STRENGTH + discount * tables.sum(-1, keepdims=True)) * parent, customers.shape)
-    here = np.nonzero(customers)
-    left, weight = customers[here], weight[here]
-    opened, seated = np.ones(len(left), np.int64), 1
-    while len(left) and seated < left.max():
+    opened, seated = np.minimum(customers, 1), 1
+    more = np.flatnonzero(customers > seated)
+    while len(more):
         group = max(1, seated // 8)
-        more = np.flatnonzero(left > seated)
-        chance = weight[more] / (weight[more] + seated - discount * opened[more])
-        opened[more] += rng.binomial(np.minimum(group, left[more] - seated), chance)
+        chance = weight[more] / (weight[more] + seated - DISCOUNT * opened[more])
+        draw = (mix(names[more] + np.uint64((seated << 8) + sweep)) >> np.uint64(11)) / float(1 << 53)
+        opened[more] += np.floor(np.minimum(group, customers[more] - seated) * chance + draw).astype(np.int64)
         seated += group
-    out = np.zeros(customers.shape, np.int64)
-    out[here] = opened
-    return out
+        more = more[customers[more] > seated]
+    return opened
 
 
-def predictive(customers: np.ndarray, tables: np.ndarray, parent: np.ndarray, discount: float) -> np.ndarray:
-    """Probability of each dish in each restaurant, given its parent's."""
-    new = STRENGTH + discount * tables.sum(-1, keepdims=True)
-    return (customers - discount * tables + new * parent) / (STRENGTH + customers.sum(-1, keepdims=True))
+def expected_tables(customers: np.ndarray) -> np.ndarray:
+    """How many tables a restaurant opens on average for this many customers."""
+    growth = (customers + STRENGTH + (DISCOUNT - 1) / 2) ** DISCOUNT
+    return np.maximum(growth * math.gamma(STRENGTH) / math.gamma(STRENGTH + DISCOUNT) - 1, 0) * STRENGTH / DISCOUNT
 
 
-def fit_restaurants(counts: np.ndarray, base: np.ndarray, seed: int) -> np.ndarray:
-    """Averaged predictive probabilities of all restaurants whose context ends with one symbol.
+@dataclass
+class Restaurants:
+    """What all restaurants share: a fixed number of totals, whatever the corpus.
 
-    ``counts`` has the axes oldest symbol, middle symbol, dish.  Restaurants of
-    three symbols share the parent with the same last two, those share the one with the last
-    symbol, and its parent is ``base``.  Each Gibbs sweep seats all
-    customers anew, sends one customer per table to the parent, and predicts from the top.
+    ``names`` and ``counts`` are the frequent words; ``sizes`` the customers of each context's
+    restaurant; ``tables`` its tables and ``sent`` the customers that frequent words send
+    to the parent, both per sample.  ``hot`` are the frequent pairs with their ``hot_logs``.
     """
-    rng = np.random.default_rng([3, seed])
-    customers = [None, None, counts]
-    tables = [np.zeros(s, np.int64) for s in (SYMBOLS, (SYMBOLS, SYMBOLS), counts.shape)]
-    chances, total = [base, base, base], np.zeros(counts.shape)
-    for sweep in range(SWEEPS):
-        for level in (2, 1, 0):
-            tables[level] = seat(customers[level], chances[level], tables[level], DISCOUNTS[level], rng)
-            if level:
-                customers[level - 1] = tables[level].sum(0)
-        above = base
-        for level in (0, 1, 2):
-            chances[level] = above
-            above = predictive(customers[level], tables[level], above, DISCOUNTS[level])
-        if sweep >= BURN_IN:
-            total += above
-    return total / (SWEEPS - BURN_IN)
-
-
-class SpellingModel:
-    """Symbols of the 256 byte values and the log10 probability of each symbol after any three."""
-
-    def __init__(self, symbol_of: np.ndarray, rare: int, table: np.ndarray):
-        self.symbol_of, self.rare, self.table = symbol_of, rare, table
-
-    def token_logs(self, text: bytes) -> np.ndarray:
-        """Log10 probability of each word by its spelling, and of the text's end."""
-        end = self.table[TEXT_END]  # after three word ends
-        words = text.split()
-        if not words:
-            return np.array([end])
-        symbols, counted = spelled(words, self.symbol_of)
-        logs = self.table[contexts(symbols)] - (symbols[3:] == SYMBOLS - 1) * np.log10(max(self.rare, 1))
-        starts = np.flatnonzero((symbols[3:] != WORD_END) & (symbols[2:-1] == WORD_END))
-        return np.append(np.add.reduceat(logs * counted, starts), end)
-
-
-def fit_spelling(texts: DataFrame) -> SpellingModel:
-    """Learn the spelling of words from whole texts (one lower-cased column).
-
-    A word counts once per batch of texts, not each time it occurs, as it is one table of the
-    restaurant of words that sends a customer here.
-
-    The 61 most frequent bytes have a symbol of their own; the others share one, evenly.
-    Counts are summed per partition, gathered by the last context symbol and fitted there,
-    so the model has 64^4 numbers at most (64 MB), whatever the corpus.
-    """
-    spark = texts.sparkSession
 
-    def count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(256, np.int64)
-        for batch in batches:
-            for text in as_bytes(batch.column(0)):
-                found += np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-        yield pa.RecordBatch.from_pydict({"byte": pa.array(range(256), pa.int32()), "n": pa.array(found)})
-
-    sums = {r["byte"]: r["n"] for r in texts.mapInArrow(count_bytes, "byte int, n bigint")
-            .groupBy("byte").agg(F.sum("n").alias("n")).collect()}
-    common = sorted((b for b in sums if b not in (32, *range(9, 14)) and sums[b]), key=lambda b: (-sums[b], b))[:SYMBOLS - 3]
-    symbol_of = np.full(256, SYMBOLS - 1, np.uint8)
-    symbol_of[common] = np.arange(2, 2 + len(common))
-    symbol_of[32] = WORD_END
-    rare = 255 - len(common)
-    base = np.ones(SYMBOLS)
-    np.add.at(base, symbol_of, [sums.get(b, 0) for b in range(256)])
-    base /= base.sum()
-
-    def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(SYMBOLS ** 4, np.int32)
-        for batch in batches:
-            words = {w for t in as_bytes(batch.column(0)) for w in t.split()}
-            if words:
-                symbols, counted = spelled(sorted(words), symbol_of)
-                at, n = np.unique(contexts(symbols)[counted], return_counts=True)
-                found[at] += n.astype(np.int32)
-            found[TEXT_END] += 1
-        at = np.flatnonzero(found)
-        rows = list(by_bucket(at // SYMBOLS % SYMBOLS, at, found[at]))
-        yield pa.RecordBatch.from_pydict({"last": pa.array([b for b, _ in rows], pa.int32()),
-                                          "at": pa.array([c[0] for _, c in rows], pa.binary()),
-                                          "n": pa.array([c[1] for _, c in rows], pa.binary())})
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, last = np.zeros((SYMBOLS, SYMBOLS, SYMBOLS), np.int64), None
-        for batch in batches:
-            for last, at, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                at = np.frombuffer(at, np.int64)
-                np.add.at(counts, (at // SYMBOLS ** 3, at // SYMBOLS ** 2 % SYMBOLS, at % SYMBOLS),
-                          np.frombuffer(n, np.int32))
-        if last is not None:
-            logs = np.log10(fit_restaurants(counts, base, last)).astype(np.float32)
-            yield pa.RecordBatch.from_pydict({"last": pa.array([last], pa.int32()), "logs": pa.array([logs.tobytes()])})
-
-    fitted = (texts.mapInArrow(count_contexts, "last int, at binary, n binary")
-              .repartitionById(SYMBOLS, F.col("last")).mapInArrow(fit, "last int, logs binary"))
-    table = np.empty((SYMBOLS,) * 4, np.float32)
-    table[:] = np.log10(base)
-    for r in fitted.toLocalIterator():  # 64 rows of 1 MB at most
-        table[:, :, r["last"]] = np.frombuffer(r["logs"], np.float32).reshape((SYMBOLS,) * 3)
-    return SpellingModel(symbol_of, rare, table.reshape(-1))
-
-
-def word_logs(n: np.ndarray, spelling: np.ndarray, total: int, distinct: int) -> np.ndarray:
-    """Log10 probability of words that were seen ``n`` times, in the restaurant of whole words.
-
-    Its parent gives most weight to an even choice among the distinct words and one more
-    outcome for all others, as the word counts of the base score do, and the rest to the spelling model.
-    A word's customers share one table, as a second has next to no chance.
-    """
-    new = STRENGTH + WORD_DISCOUNT * distinct
-    parent = (1 - SPELLED) / (distinct + 1) + SPELLED * np.exp2(spelling * np.log2(10))
-    return np.log10((n > 0) * (n - WORD_DISCOUNT) + new * parent) - np.log10(STRENGTH + total)
+    total: int
+    distinct: int
+    names: np.ndarray
+    counts: np.ndarray
+    sizes: np.ndarray
+    tables: np.ndarray | None = None
+    sent: np.ndarray | None = None
+    hot: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
+    hot_logs: np.ndarray = field(default_factory=lambda: np.empty((2, 0)))
+
+    def frequent(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which pairs have a frequent word, and its place among those."""
+        return found_in(self.names, pairs & ~LOW)
+
+    def target(self, tokens: np.ndarray, pairs: np.ndarray, buckets: int) -> np.ndarray:
+        """The bucket of each token: all of a word meet in one, but those of a frequent word meet by pair."""
+        spread = mix(pairs) >> np.uint64(32)
+        return (np.where(self.frequent(pairs)[0], spread, tokens & LOW) % np.uint64(buckets)).astype(np.int64)
+
+    def seatings(self, pairs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per sorted distinct pair: its word's count, and per sample its tables and the parent's customers.
+
+        Gibbs sweeps seat the customers of every pair given the word's probability in
+        the parent, then renew that probability from the tables opened.
+        """
+        often, at = self.frequent(pairs)
+        word = np.cumsum(np.append(False, (pairs[1:] ^ pairs[:-1]) > LOW)) if len(pairs) else np.empty(0, np.int64)
+        count = np.bincount(word, n)[word].astype(np.int64)
+        count[often] = self.counts[at[often]]
+        room = expected_tables(self.sizes)
+        weight = STRENGTH + DISCOUNT * room[(pairs & LOW).astype(np.int64)]
+        chance, above = count / max(self.total, 1), room.sum()
+        opened, sent = [], []
+        for sweep in range(SWEEPS):
+            opened.append(seat(n, weight * chance, pairs, sweep))
+            sent.append(np.bincount(word, opened[-1])[word])
+            chance = np.where(often, chance, self.of_word(sent[-1], above))
+        return count, np.array(opened[BURN_IN:]), np.array(sent[BURN_IN:])
+
+    def of_word(self, customers: np.ndarray, total: float) -> np.ndarray:
+        """A word's probability in the parent, whose own parent is even over all words and one unseen one."""
+        new = (STRENGTH + WORD_DISCOUNT * self.distinct) / (self.distinct + 1)
+        return (customers - WORD_DISCOUNT * (customers > 0) + new) / (STRENGTH + total)
+
+    def logs(self, pairs: np.ndarray, n: np.ndarray, count: np.ndarray, opened: np.ndarray,
+             sent: np.ndarray) -> np.ndarray:
+        """Log10 of count + 1, and log10 of the predictive probability averaged over the samples."""
+        often, at = self.frequent(pairs)
+        context, chance = (pairs & LOW).astype(np.int64), np.zeros(len(pairs))
+        for tables, own, customers, all_sent in zip(self.tables, opened, sent, self.sent, strict=True):
+            customers[often] = all_sent[at[often]]
+            chance += n - DISCOUNT * own + (STRENGTH + DISCOUNT * tables[context]) * self.of_word(customers, tables.sum())
+        return np.array([np.log10(count + 1), np.log10(chance / SAMPLES) - np.log10(STRENGTH + self.sizes[context])])
+
+
+def found_in(names: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values are among the sorted names, and where."""
+    at = np.minimum(np.searchsorted(names, values), max(len(names) - 1, 0))
+    return (names[at] == values if len(names) else np.zeros(len(values), bool)), at
 
 
 def word_counts(texts: DataFrame, buckets: int) -> DataFrame:
@@ -218,17 +161,92 @@ def word_counts(texts: DataFrame, buckets: int) -> DataFrame:
             .repartitionById(buckets, F.col("bucket")).mapInArrow(add_up, "word bigint, n bigint"))
 
 
+def fit_restaurants(texts: DataFrame, buckets: int, scratch: Scratch) -> Restaurants:
+    """Learn the restaurants' totals from whole texts (one lower-cased column).
+
+    Pairs of words are counted per batch, gathered in buckets and seated there.
+    Only totals reach the driver: three numbers for each of ``CONTEXTS`` restaurants
+    and for the words and pairs with over 1 / FREQUENT of all tokens, fewer than ``FREQUENT`` each.
+    """
+    counts = scratch.save(word_counts(texts, buckets), "words")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    often = counts.where(F.col("n") * FREQUENT > total).toArrow()
+    names = often["word"].to_numpy().view(np.uint64) & ~LOW
+    order = np.argsort(names)
+    grouped = counts.groupBy(F.shiftrightunsigned("word", 64 - CONTEXT_BITS).alias("context")).agg(F.sum("n").alias("n")).toArrow()
+    sizes = np.zeros(CONTEXTS, np.int64)
+    sizes[grouped["context"].to_numpy()] = grouped["n"].to_numpy()
+    model = Restaurants(total, distinct, names[order], often["n"].to_numpy()[order], sizes)
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    slots = -(-(CONTEXTS + len(names)) // CHUNK)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches):
+            found = [tokens_of(t) for t in as_bytes(part.column(0))]
+            pairs, first, n = np.unique(np.concatenate([pairs_of(t) for t in found]), return_index=True, return_counts=True)
+            target = shared.value.target(np.concatenate(found)[first], pairs, buckets)
+            rows = list(by_bucket(target, pairs, n.astype(np.int32)))
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array([b for b, _ in rows], pa.int32()),
+                                              "pairs": pa.array([c[0] for _, c in rows], pa.binary()),
+                                              "n": pa.array([c[1] for _, c in rows], pa.binary())})
+
+    def open_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(np.frombuffer(p, np.uint64), np.frombuffer(n, np.int32)) for b in batches
+                for p, n in zip(b.column("pairs").to_pylist(), b.column("n").to_pylist(), strict=True)]
+        if held:
+            pairs, where = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
+            n = np.bincount(where, np.concatenate([n for _, n in held])).astype(np.int64)
+            held = where = None
+            _, opened, _ = shared.value.seatings(pairs, n)
+            often, at = shared.value.frequent(pairs)
+            sums = np.array([np.bincount(np.concatenate([(pairs & LOW).astype(np.int64), CONTEXTS + at[often]]),
+                                         np.concatenate([t, t[often]]), slots * CHUNK) for t in opened]).astype(np.int32)
+            hot = n * FREQUENT > total
+            yield pa.RecordBatch.from_pydict({
+                "slot": pa.array(range(slots + 1), pa.int32()),
+                "totals": pa.array([*(sums[:, i * CHUNK:(i + 1) * CHUNK].tobytes() for i in range(slots)),
+                                    np.vstack([pairs[hot].view(np.int64), n[hot], opened[:, hot]]).T.tobytes()])})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for slot, totals in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if slot == slots:
+                    sums[slot] = np.append(sums.get(slot, np.empty(0, np.int64)), np.frombuffer(totals, np.int64))
+                else:
+                    sums[slot] = sums.get(slot, 0) + np.frombuffer(totals, np.int32).astype(np.int64)
+        yield pa.RecordBatch.from_pydict({"slot": pa.array(sums, pa.int32()),
+                                          "totals": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
+
+    fitted = (texts.mapInArrow(count, "bucket int, pairs binary, n binary")
+              .repartitionById(buckets, F.col("bucket")).mapInArrow(open_tables, "slot int, totals binary")
+              .repartitionById(16, F.col("slot") % 16).mapInArrow(add_up, "slot int, totals binary"))
+    sums, hot = np.zeros((SAMPLES, slots * CHUNK), np.int64), np.empty((0, 2 + SAMPLES), np.int64)
+    for r in fitted.toLocalIterator():
+        found = np.frombuffer(r["totals"], np.int64)
+        if r["slot"] == slots:
+            hot = found.reshape(-1, 2 + SAMPLES)
+        else:
+            sums[:, r["slot"] * CHUNK:(r["slot"] + 1) * CHUNK] = found.reshape(SAMPLES, CHUNK)
+    model.tables, model.sent = sums[:, :CONTEXTS], sums[:, CONTEXTS:CONTEXTS + len(names)]
+    hot = hot[np.argsort(hot[:, 0].view(np.uint64))]
+    model.hot = hot[:, 0].copy().view(np.uint64)
+    count_of = model.counts[model.frequent(model.hot)[1]] if len(hot) else np.empty(0, np.int64)
+    model.hot_logs = model.logs(model.hot, hot[:, 1], count_of, hot[:, 2:].T, np.zeros((SAMPLES, len(hot)), np.int64))
+    return model
+
+
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text by models learned from the rows where ``training`` is true.
 
     Returns doc_id, training, n_tokens, n_known (tokens seen in training), train_tokens,
-    base_score (log10 probability by add-one word counts) and score (of the same tokens, by a restaurant
-    of words whose new words are spelled by the spelling model).  A-Z are lower-cased; null texts are empty
-    and have one token, their end.
+    base_score (log10 probability by add-one word counts) and score (of the same tokens, each in
+    the restaurant of the word before it).  A-Z are lower-cased; null texts are empty
+    and have one token, their end.  All words unseen in training are one outcome in both scores.
 
-    Words with over 1 / FREQUENT of all tokens, fewer than ``FREQUENT``, are broadcast with
-    their counts.  The tokens of all others go to buckets of words, which send back one sum per
-    document, so no word and no document gathers in one task.
+    Frequent pairs of words are scored where they are read.  All other tokens go to
+    buckets of words or pairs, which send back one sum per document, so no word and no document
+    gathers in one task.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "language-model")
@@ -236,86 +254,74 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                         "abcdefghijklmnopqrstuvwxyz")
     rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"),
                        F.xxhash64(f"`{doc_id}`", f"`{text}`").alias("row"), plain.alias("text"))
-    learned = rows.where("training").select("text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = partitions_for(spark, size, BUCKET_BYTES)
-    counts = scratch.save(word_counts(learned, buckets), "words")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("n") * FREQUENT > total).orderBy("word").collect()  # under FREQUENT rows
-    model = fit_spelling(learned)
-    shared = spark.sparkContext.broadcast((model, np.array([r["word"] for r in frequent], np.int64),
-                                           np.array([r["n"] for r in frequent], np.int64)))
+    model = fit_restaurants(rows.where("training").select("text"), buckets, scratch)
+    shared = spark.sparkContext.broadcast(model)
+    columns = "bucket int, pairs binary, ids binary, learn binary, sums binary"
 
-    def known(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which words are frequent, and their places among those."""
-        names = shared.value[1]
-        at = np.minimum(np.searchsorted(names, words), max(len(names) - 1, 0))
-        return (names[at] == words if len(names) else np.zeros(len(words), bool)), at
+    def summed(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct ids and the sums of their values, one row each."""
+        ids, where = np.unique(ids, return_inverse=True)
+        return ids, np.stack([np.bincount(where, v, len(ids)) for v in values], axis=1)
+
+    def to_rows(ids: np.ndarray, sums: np.ndarray) -> list[tuple]:
+        return [(b, b"", i, b"", s) for b, (i, s) in by_bucket(ids % buckets, ids, sums)]
+
+    def as_batch(out: list[tuple]) -> pa.RecordBatch:
+        kinds = pa.int32(), *[pa.binary()] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)],
+                                          ["bucket", "pairs", "ids", "learn", "sums"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
-            found = [tokens_of(t).view(np.int64) for t in as_bytes(part.column(2))]
-            words, lengths = np.concatenate(found), [len(w) for w in found]
-            ids, learn = (np.repeat(part.column(i).to_numpy(zero_copy_only=False), lengths) for i in (0, 1))
-            rest = ~known(words)[0]
-            logs = np.concatenate([shared.value[0].token_logs(t) for t in as_bytes(part.column(2))]).astype(np.float32)
-            words, ids, learn, logs = words[rest], ids[rest], learn[rest], logs[rest]
-            out = list(by_bucket((words.view(np.uint64) >> np.uint64(32)).astype(np.int64) % buckets,
-                                 words, ids, learn, logs))
-            yield pa.RecordBatch.from_pydict({"bucket": pa.array([b for b, _ in out], pa.int32())} | {
-                k: pa.array([c[i] for _, c in out], pa.binary()) for i, k in enumerate(("words", "ids", "learn", "spelling"))})
-
-    def sums(ids: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-        ids, where = np.unique(ids, return_inverse=True)
-        return ids, *(np.bincount(where, v, len(ids)) for v in values)
+            found = [tokens_of(t) for t in as_bytes(part.column(2))]
+            tokens, pairs = np.concatenate(found), np.concatenate([pairs_of(t) for t in found])
+            ids, learn = (np.repeat(part.column(i).to_numpy(zero_copy_only=False), [len(t) for t in found]) for i in (0, 1))
+            hot, at = found_in(shared.value.hot, pairs)
+            logs = np.zeros((2, len(pairs)))
+            logs[:, hot] = shared.value.hot_logs[:, at[hot]]
+            here, rest = summed(ids, np.array([np.ones(len(ids)), hot, *logs])), ~hot
+            target = shared.value.target(tokens[rest], pairs[rest], buckets)
+            yield as_batch([(b, *c, b"") for b, c in by_bucket(target, pairs[rest], ids[rest], learn[rest])] + to_rows(*here))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [[np.frombuffer(x, k) for x, k in zip(r, (np.int64, np.int64, bool, np.float32), strict=True)]
-                for b in batches for r in zip(*(c.to_pylist() for c in b.columns[1:]), strict=True)]
+        held = []
+        for batch in batches:
+            for bucket, pairs, ids, learn, sums in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if sums:
+                    yield as_batch([(bucket, b"", ids, b"", sums)])
+                else:
+                    held.append((np.frombuffer(pairs, np.uint64), np.frombuffer(ids, np.int64), np.frombuffer(learn, bool)))
         if held:
-            words, ids, learn, spelling = (np.concatenate(x) for x in zip(*held, strict=True))
+            pairs, ids, learn = (np.concatenate(x) for x in zip(*held, strict=True))
             held = None
-            _, where = np.unique(words, return_inverse=True)
-            n = np.bincount(where, learn)[where]
-            ids, *values = sums(ids, np.log10(n + 1), n > 0, word_logs(n, spelling, total, distinct))
-            out = list(by_bucket(ids % buckets, ids, *values))
-            yield pa.RecordBatch.from_pydict({"bucket": pa.array([b for b, _ in out], pa.int32())} | {
-                k: pa.array([c[i] for _, c in out], pa.binary()) for i, k in enumerate(("ids", "logs", "seen", "score"))})
+            pairs, where = np.unique(pairs, return_inverse=True)
+            n = np.bincount(where, learn).astype(np.int64)
+            count, opened, sent = shared.value.seatings(pairs, n)
+            logs = shared.value.logs(pairs, n, count, opened, sent)
+            values = (v[where] for v in (np.zeros(len(pairs)), count > 0, *logs))
+            yield as_batch(to_rows(*summed(ids, values)))
 
     def per_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [[np.frombuffer(x, k) for x, k in zip(r, (np.int64, *[np.float64] * 3), strict=True)]
-                for b in batches for r in zip(*(c.to_pylist() for c in b.columns[1:]), strict=True)]
+        held = [(np.frombuffer(i, np.int64), np.frombuffer(s, np.float64).reshape(-1, 4)) for b in batches
+                for i, s in zip(b.column("ids").to_pylist(), b.column("sums").to_pylist(), strict=True)]
         if held:
-            columns = sums(*(np.concatenate(x) for x in zip(*held, strict=True)))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "logs", "seen", "rest"])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling, _, n = shared.value
-        for batch in batches:
-            out = []
-            for value in as_bytes(batch.column(3)):
-                words = tokens_of(value).view(np.int64)
-                often, at = known(words)
-                counts = n[at[often]]
-                out.append((len(words), len(counts), float(np.log10(counts + 1).sum()), float(
-                    word_logs(counts, spelling.token_logs(value)[often].astype(np.float32), total, distinct).sum())))
-            columns = zip(*out, strict=True)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *(pa.array(c) for c in columns)], [
-                "doc_id", "training", "row", "n_tokens", "often", "often_logs", "score"])
-
-    rare = (rows.select("row", "training", "text").mapInArrow(send, "bucket int, words binary, ids binary, learn binary, spelling binary")
-            .repartitionById(buckets, F.col("bucket")).mapInArrow(look_up, "bucket int, ids binary, logs binary, seen binary, score binary")
-            .repartitionById(buckets, F.col("bucket")).mapInArrow(per_row, "row bigint, logs double, seen double, rest double"))
-    rare = scratch.save(rare, "rare")
-    scored = scratch.save(rows.select("doc_id", "training", "row", "text").mapInArrow(
-        score, "doc_id bigint, training boolean, row bigint, n_tokens bigint, often bigint, often_logs double, score double"),
-        "scored")
-    copies = scored.groupBy("row").agg(F.count("*").alias("copies")).where("copies > 1")
-    norm = F.lit(float(np.log10(total + distinct + 1)))
+            ids, sums = summed(np.concatenate([i for i, _ in held]), np.concatenate([s for _, s in held]).T)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), *(pa.array(c) for c in sums.T.copy())],
+                                             ["row", "tokens", "known", "logs", "score"])
+
+    sums = scratch.save(
+        rows.select("row", "training", "text").mapInArrow(send, columns)
+        .repartitionById(buckets, F.col("bucket")).mapInArrow(look_up, columns)
+        .repartitionById(buckets, F.col("bucket"))
+        .mapInArrow(per_row, "row bigint, tokens double, known double, logs double, score double"), "sums")
+    ids = scratch.save(rows.select("doc_id", "training", "row"), "ids")
+    copies = ids.groupBy("row").agg(F.count("*").alias("copies")).where("copies > 1")
+    norm = F.lit(float(np.log10(model.total + model.distinct + 1)))
     share = F.coalesce("copies", F.lit(1))
-    return scored.join(rare, "row", "left").join(copies, "row", "left").select(
-        "doc_id", "training", "n_tokens",
-        (F.col("often") + F.coalesce(F.round(F.col("seen") / share), F.lit(0.0)).cast("long")).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("often_logs") + F.coalesce(F.col("logs") / share, F.lit(0.0)) - F.col("n_tokens") * norm).alias("base_score"),
-        (F.col("score") + F.coalesce(F.col("rest") / share, F.lit(0.0))).alias("score"))
+    n_tokens = F.round(F.col("tokens") / share).cast("long")
+    return ids.join(sums, "row").join(copies, "row", "left").select(
+        "doc_id", "training", n_tokens.alias("n_tokens"), F.round(F.col("known") / share).cast("long").alias("n_known"),
+        F.lit(model.total).cast("long").alias("train_tokens"),
+        (F.col("logs") / share - n_tokens * norm).alias("base_score"), (F.col("score") / share).alias("score"))

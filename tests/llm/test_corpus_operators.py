@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cadenza.llm import (exact_dedup, language_id, language_model, mixing, near_dedup, packing, passage_dedup,
                          shard_shuffle, spot_signatures, suffix_dedup)
+from cadenza.llm.common import Scratch
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, shard int, n_chars bigint"
 
@@ -160,10 +161,37 @@ def test_scores(docs, texts):
         assert (r.n_tokens, r.n_known) == (len(words[r.doc_id]), sum(w in counts for w in words[r.doc_id]))
 
 
-def test_restaurant_probabilities_add_up():
-    counts = np.random.default_rng(1).poisson(0.05, (64, 64, 64))
-    chances = language_model.fit_restaurants(counts, np.full(64, 1 / 64), 1)
-    assert np.allclose(chances.sum(-1), 1)
+def test_restaurant_probabilities_add_up(spark):
+    """After any word, the chances of all known words and of one unseen word sum to 1."""
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(60)]  # made-up words
+    lines = [" ".join(rng.choices(words, weights=range(1, 61), k=50)) for _ in range(80)]
+    texts = spark.createDataFrame([(t,) for t in lines], "text string")
+    model = language_model.fit_restaurants(texts, 3, Scratch(spark, "restaurants"))
+    ends = [language_model.tokens_of(t.encode()) for t in lines]
+    seen, n = np.unique(np.concatenate([language_model.pairs_of(t) for t in ends]), return_counts=True)
+    known = np.unique(np.concatenate(ends))
+    for before in ends[0][:5]:
+        outcomes = [*known, np.uint64(1 << 40)]
+        pairs = np.sort([language_model.pairs_of(np.array([before, w]))[1] for w in outcomes])
+        counts = np.array([n[seen == p].sum() for p in pairs])
+        chances = 10 ** model.logs(pairs, counts, *model.seatings(pairs, counts))[1]
+        assert chances.sum() == pytest.approx(1)
+
+
+def test_contexts_predict_held_out_texts(spark):
+    rng = random.Random(5)
+    follows = {f"w{i}": [f"w{rng.randrange(300)}" for _ in range(4)] for i in range(300)}  # a made-up language
+
+    def line():
+        words = [f"w{rng.randrange(300)}"]
+        while len(words) < 60:
+            words.append(rng.choice(follows[words[-1]]))
+        return " ".join(words)
+
+    rows = spark.createDataFrame([(i, line()) for i in range(400)], "doc_id bigint, text string")
+    held = [r for r in language_model.score_texts(rows, F.col("doc_id") % 4 != 0).collect() if not r.training]
+    assert len(held) == 100 and all(r.score > 0.5 * r.base_score for r in held)
 
 
 def test_mix_reaches_target_shares(spark):
