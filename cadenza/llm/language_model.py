@@ -23,7 +23,7 @@ STRENGTH = 1.0
 SWEEPS, BURN_IN = 5, 2
 SAMPLES = SWEEPS - BURN_IN
 CHUNK = 1 << 14
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 14 << 20
 FREQUENT = 10_000
 END_HASH = np.uint64(0x45BD9E2FE6A6C1D3)
 
@@ -110,12 +110,14 @@ class Restaurants:
         room = expected_tables(self.sizes)
         weight = STRENGTH + DISCOUNT * room[(pairs & LOW).astype(np.int64)]
         chance, above = count / max(self.total, 1), room.sum()
-        opened, sent = [], []
+        opened, sent = (np.zeros((SAMPLES, len(pairs)), np.int32) for _ in range(2))
         for sweep in range(SWEEPS):
-            opened.append(seat(n, weight * chance, pairs, sweep))
-            sent.append(np.bincount(word, opened[-1])[word])
-            chance = np.where(often, chance, self.of_word(sent[-1], above))
-        return count, np.array(opened[BURN_IN:]), np.array(sent[BURN_IN:])
+            tables = seat(n, weight * chance, pairs, sweep)
+            customers = np.bincount(word, tables)[word]
+            chance = np.where(often, chance, self.of_word(customers, above))
+            if sweep >= BURN_IN:
+                opened[sweep - BURN_IN], sent[sweep - BURN_IN] = tables, customers
+        return count, opened, sent
 
     def of_word(self, customers: np.ndarray, total: float) -> np.ndarray:
         """A word's probability in the parent, whose own parent is even over all words and one unseen one."""
@@ -128,6 +130,7 @@ class Restaurants:
         often, at = self.frequent(pairs)
         context, chance = (pairs & LOW).astype(np.int64), np.zeros(len(pairs))
         for tables, own, customers, all_sent in zip(self.tables, opened, sent, self.sent, strict=True):
+            customers = customers.astype(np.int64)
             customers[often] = all_sent[at[often]]
             chance += n - DISCOUNT * own + (STRENGTH + DISCOUNT * tables[context]) * self.of_word(customers, tables.sum())
         return np.array([np.log10(count + 1), np.log10(chance / SAMPLES) - np.log10(STRENGTH + self.sizes[context])])
@@ -222,7 +225,7 @@ def fit_restaurants(texts: DataFrame, buckets: int, scratch: Scratch) -> Restaur
               .repartitionById(buckets, F.col("bucket")).mapInArrow(open_tables, "slot int, totals binary")
               .repartitionById(16, F.col("slot") % 16).mapInArrow(add_up, "slot int, totals binary"))
     sums, hot = np.zeros((SAMPLES, slots * CHUNK), np.int64), np.empty((0, 2 + SAMPLES), np.int64)
-    for r in fitted.toLocalIterator():
+    for r in scratch.save(fitted, "totals").toLocalIterator():
         found = np.frombuffer(r["totals"], np.int64)
         if r["slot"] == slots:
             hot = found.reshape(-1, 2 + SAMPLES)
