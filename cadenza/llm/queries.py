@@ -115,7 +115,7 @@ def mixed(docs: DataFrame) -> DataFrame:
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Log10 probability of each document by word counts and by the spelling model; a seventh is held out."""
+    """Log10 probability of each document by word counts and by the words before each word; a seventh is held out."""
     scored = language_model.score_texts(documents(spark, folder), remainder(7) != 2)
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
