@@ -135,6 +135,81 @@ def confirmed(pairs: DataFrame, texts: DataFrame, length: int, percent: int) ->
     return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a bigint, b bigint")
 
 
+def intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of each left with each right set (sorted distinct values)."""
+    values = [np.concatenate(sets) for sets in (left, right)]
+    common = np.intersect1d(*values)
+    places = []
+    for sets, held in zip((left, right), values, strict=True):
+        at = np.minimum(np.searchsorted(common, held), max(len(common) - 1, 0))
+        hit = np.flatnonzero(common[at] == held) if len(common) else np.empty(0, np.int64)
+        hit = hit[np.argsort(at[hit], kind="stable")]
+        places.append((np.repeat(np.arange(len(sets)), [len(s) for s in sets])[hit], at[hit]))
+    sizes = np.zeros((len(left), len(right)), np.int64)
+    for i in range(0, len(common), 1024):
+        member = []
+        for sets, (row, at) in zip((left, right), places, strict=True):
+            low, high = np.searchsorted(at, (i, i + 1024))
+            member.append(np.zeros((len(sets), 1024), np.float32))
+            member[-1][row[low:high], at[low:high] - i] = 1
+        sizes += (member[0] @ member[1].T).astype(np.int64)
+    return sizes
+
+
+def linked_components(percent: int):
+    """Which components of two blocks of documents have a similar pair between them."""
+    def link(table: pa.Table) -> pa.Table:
+        block, component = table["block"].to_numpy(), table["component"].to_numpy()
+        sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+        sizes, found = np.array([len(s) for s in sets]), [np.empty((0, 2), np.int64)]
+        first, second = (np.flatnonzero(block == table[c][0].as_py()) for c in ("low", "high"))
+        for a in (first[i:i + 512] for i in range(0, len(first), 512)):
+            for b in (second[i:i + 512] for i in range(0, len(second), 512)):
+                both = intersections([sets[i] for i in a], [sets[i] for i in b])
+                near = (both > 0) & (100 * both >= percent * (sizes[a][:, None] + sizes[b] - both))
+                x, y = np.nonzero(near & (component[a][:, None] != component[b]))
+                found.append(np.unique(np.stack([component[a][x], component[b][y]], axis=1), axis=0))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    return link
+
+
+def links_in_large_keys(rows: DataFrame, texts: DataFrame, length: int, percent: int, scratch: Scratch) -> DataFrame:
+    """Links (a, b) between the components of documents that share a table key, from all their pairs.
+
+    ``rows`` has key, id, n and component.  Documents connected by keys form a region.  Each
+    document meets all others of its region block by block, except that those of the region's most
+    frequent component don't meet each other.  Blocks grow with the root of the region's size, so a
+    region of any size is spread over many tasks.
+    """
+    hubs = rows.groupBy("key").agg(F.min("id").alias("b"))
+    regions = connected_components(rows.join(hubs, "key").select(F.col("id").alias("a"), "b"), scratch, "regions")
+    placed = (rows.select("id", "n", "component").distinct()
+              .join(regions.select(F.col("node").alias("id"), F.col("component").alias("region")), "id"))
+    placed = placed.join(placed.groupBy("region").agg(F.mode("component", True).alias("main")), "region")
+    apart, weight = F.col("component") != F.col("main"), F.col("n") + 50
+    count = [F.ceil(F.sqrt(F.sum(F.when(side, weight).otherwise(0))) / 64).alias(name)
+             for side, name in ((apart, "n_apart"), (~apart, "n_main"))]
+    placed = placed.join(placed.groupBy("region").agg(*count), "region")
+    spread = F.xxhash64("id")
+    placed = placed.select("id", "region", "component", "n_apart", "n_main", F.when(
+        apart, F.pmod(spread, "n_apart")).otherwise(-1 - F.pmod(spread, "n_main")).alias("block"))
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text, length).tobytes() for text in as_bytes(batch.column("text"))]
+            yield batch.drop_columns(["text"]).append_column("shingles", pa.array(sets, pa.binary()))
+
+    signed = (placed.join(texts.withColumnRenamed("doc_id", "id"), "id").select(*placed.columns, "text")
+              .mapInArrow(shingles, "id bigint, region bigint, component bigint, n_apart bigint, n_main bigint, "
+                                    "block bigint, shingles binary"))
+    others = F.sequence(F.when(F.col("block") < 0, F.lit(0)).otherwise(-F.col("n_main")), F.col("n_apart") - 1)
+    dealt = signed.withColumn("other", F.explode(others)).select(
+        "region", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
+        "component", "shingles")
+    return dealt.groupBy("region", "low", "high").applyInArrow(linked_components(percent), "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
@@ -148,8 +223,8 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id:
     Equal sets are one node.  The documents of a table key are compared with
     one of them: first with the smallest id, then, where they are still in different
     components, with random ones, until a round over all tables finds no new
-    link.  Keys of few documents have all their pairs compared.  So work grows with the
-    documents of a key, not with their pairs.
+    link.  Keys of few documents have all their pairs compared.  What larger keys still hold in
+    different components is then compared in full, so no link depends on the choice of hubs.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-dedup")
@@ -187,11 +262,19 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id:
                         & (F.lit(100) * F.least("n", "hub.n") >= F.lit(percent) * F.greatest("n", "hub.n")))
                  .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
         found = scratch.save(confirmed(scratch.save(pairs, f"pairs-{turn}"), texts, length, percent), f"links-{turn}")
-        if turn and found.isEmpty():
-            break
+        last = turn > 0 and found.isEmpty()
+        if last:
+            large = known.where(F.col("members") > SMALL_GROUP)
+            if large.isEmpty():
+                break
+            found = scratch.save(links_in_large_keys(large, texts, length, percent, scratch), "last-links")
+            if found.isEmpty():
+                break
         links = found if components is None else found.unionByName(
             components.select(F.col("node").alias("a"), F.col("component").alias("b")))
         components = connected_components(links, scratch, f"components-{turn}")
+        if last:
+            break
         turn += 1
     nodes = (classes.join(components, "node", "left")
              .select("digest", "size", F.coalesce("component", "node").alias("component_id")))

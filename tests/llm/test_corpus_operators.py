@@ -106,6 +106,29 @@ def test_near_duplicates(docs, texts):
         assert r.kept == (r.doc_id == r.component_id)
 
 
+def test_near_duplicates_of_a_large_group(spark):
+    """Many edited copies of one made-up text, most of them just under or over the limit to each other."""
+    rng = np.random.default_rng(3)
+    base, rows = [f"w{i}" for i in range(401)], []
+    for i in range(700):
+        words = list(base)
+        for at in rng.choice(401, rng.integers(8, 24), replace=False):
+            words[at] = f"x{i}-{at // 40}-{rng.integers(3)}" if rng.random() < 0.7 else f"y{at}"
+        rows.append((i, " ".join(words)))
+    sets = [{*zip(t.split(), t.split()[1:], strict=False)} for _, t in rows]
+    names = {s: i for i, s in enumerate(set().union(*sets))}
+    table = np.zeros((len(rows), len(names)), np.float32)
+    for i, found in enumerate(sets):
+        table[i, [names[s] for s in found]] = 1
+    both, size = table @ table.T, table.sum(axis=1)
+    near, group = 100 * both >= 80 * (size[:, None] + size - both), np.arange(len(rows))
+    while (lower := np.where(near, group, len(rows)).min(axis=1)).tolist() != group.tolist():
+        group = lower
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), length=2).collect()
+    assert 1 < len(set(group)) < len(rows)
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group.tolist()))
+
+
 def test_packing_round_trip(docs, texts):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
