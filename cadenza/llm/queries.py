@@ -108,10 +108,10 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """Documents with their part in the mix by source, language and kind of text."""
+    """Documents with their part in the mix by source, language and kind of text; half of all tokens are kept."""
     text = F.col("text")
     return mixing.mix_sources(docs, {"source": F.col("source"), "lang": F.col("lang"),
-                                     "topic": mixing.document_kind(text)}, mixing.token_estimate(text), seed=5)
+                                     "topic": mixing.document_kind(text)}, mixing.token_estimate(text), seed=5, keep=0.5)
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

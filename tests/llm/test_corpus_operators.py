@@ -227,6 +227,15 @@ def test_mix_reaches_target_shares(spark):
         assert max(sums.values()) / sum(sums.values()) == pytest.approx(want, abs=1e-3)
 
 
+def test_small_cells_do_not_lower_the_mix(spark):
+    rows = [(i, "ab"[i % 3 == 0], "cd"[i % 2]) for i in range(6000)] + [(6000, "rare", "c"), (6001, "rare", None)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, source string, lang string")
+    mixed = mixing.mix_sources(frame, {"source": F.col("source"), "lang": F.col("lang")}, F.lit(1.0))
+    rates = {r.doc_id: r.mix.probability for r in mixed.collect()}
+    assert sum(rates.values()) == pytest.approx(0.3 * len(rows), rel=1e-3)
+    assert max(rates.values()) <= 1 and rates[6001] > 0.99
+
+
 def test_fingerprints(docs, texts):
     rows = spot_signatures.with_next(docs).collect()
     order = sorted(texts, reverse=True)
