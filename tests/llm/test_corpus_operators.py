@@ -171,6 +171,10 @@ def test_languages(spark):
     found = frame.where("doc_id >= 100").unionByName(odd).select(
         "doc_id", "lang", language_id.language_of(F.col("text"), model).alias("f")).collect()
     assert all(r.f.lang == (r.lang or "und") and 0 <= r.f.score <= 1 and r.f.accepted == bool(r.lang) for r in found)
+    others = [" ".join("".join(rng.choices(letters, k=6)) for _ in range(n))  # made-up texts of no learned language
+              for letters in ("абвгдежзиклмнопрст", "αβγδεζηθικλμνξοπ", "jqvwxyzkpmf") for n in (20, 3000)]
+    others = spark.createDataFrame([(t,) for t in others], "text string")
+    assert not any(r[0] for r in others.select(language_id.language_of(F.col("text"), model)["accepted"]).collect())
 
 
 def test_scores(docs, texts):
