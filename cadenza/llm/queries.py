@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import work_dir
 from . import (exact_dedup, language_id, language_model, mixing, near_dedup, packing, passage_dedup, shard_shuffle,
-               spot_signatures, suffix_dedup)
+               spot_signatures, suffix_dedup, web_archives)
 
 SHARDS = 24
 
@@ -119,3 +120,13 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = language_model.score_texts(documents(spark, folder), remainder(7) != 2)
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as web archives hold it: its payload's size and digest, and the page that a repeated one refers to."""
+    packages = web_archives.write_packages(spark.read.parquet(f"{folder}/pages.parquet"), work_dir(spark, "pages"))
+    found = web_archives.read_packages(packages)
+    number = {c: F.nullif(F.regexp_extract(c, "urn:page:(-?[0-9]+)", 1), F.lit("")).cast("long")
+              for c in ("record_id", "refers_to")}
+    return found.select(number["record_id"].alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        number["refers_to"].alias("refers_to"))
