@@ -22,7 +22,8 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 def letters(text: str) -> bytes:
     """Lower-cased words with single spaces between them; empty if the text has no letter."""
-    return NOT_LETTERS.sub(" ", text.lower()).strip().encode("utf-8", "replace")
+    words = NOT_LETTERS.sub(" ", text.lower()).strip()
+    return words.encode("utf-8", "replace") if any(map(str.isalpha, words)) else b""  # not for signs such as a half
 
 
 def compressed(text: bytes, coder: zstandard.ZstdCompressor) -> int:

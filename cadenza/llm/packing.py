@@ -20,6 +20,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # A single space between two words always starts a new token, so texts may be cut before it.
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 ENCODE_CHARS = 1 << 16
+END_OF_TEXT = "<|endoftext|>"  # where a text has this, it is one token, with the id after all ranks
 PIECE = "struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>"
 PACKED = f"sequence_id bigint, pieces array<{PIECE}>, ids binary"
 SECOND_ROUND = 1 << 30
@@ -56,13 +57,18 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
+def coder_for(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
+
+
 def encode(coder: tiktoken.Encoding, text: str) -> np.ndarray:
     """Token ids of a whole text; long texts are encoded between words, with the same ids."""
     parts, at = [], 0
     while len(text) - at > 2 * ENCODE_CHARS and (gap := WORD_GAP.search(text, at + ENCODE_CHARS)):
-        parts.append(coder.encode_to_numpy(text[at:gap.start()]))
+        parts.append(coder.encode_to_numpy(text[at:gap.start()], allowed_special="all"))
         at = gap.start()
-    parts.append(coder.encode_to_numpy(text[at:]))
+    parts.append(coder.encode_to_numpy(text[at:], allowed_special="all"))
     return np.concatenate(parts).astype("<u4")
 
 
@@ -122,7 +128,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 1024, separ
     scratch = Scratch(spark, "packing")
 
     def first_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
+        coder = coder_for(ranks.value)
         classes, end = Classes(capacity), np.array([separator], "<u4")
         bins = Bins(classes, TaskContext.get().partitionId() << 32)
         for batch in batches:

@@ -16,6 +16,7 @@ from .shingles import FACTOR, mix
 
 BUCKET_BYTES = 24 << 20
 LEAD = 16
+SLICE_BYTES = 1 << 20
 SEGMENT = f"{DECIDED}, doc_id bigint, start int, at int, body binary"
 BYTE_VALUES = np.random.default_rng(11).integers(0, 1 << 63, 256, np.uint64)
 INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
@@ -107,6 +108,22 @@ def cut_segments(length: int, gram: int, buckets: int):
     return cut
 
 
+def later_copies(segments: list[tuple[bytes, tuple[int, int]]], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and starts of the windows that occur earlier in these segments, too."""
+    counts = np.array([len(body) - length + 1 for body, _ in segments])
+    sizes = np.array([len(body) for body, _ in segments])
+    inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    ids, starts = (np.repeat(np.array(x), counts) for x in zip(*(here for _, here in segments), strict=True))
+    starts = starts + inside
+    order, group = equal_suffixes(b"".join(body for body, _ in segments),
+                                  np.repeat(np.cumsum(sizes) - sizes, counts) + inside, length)
+    by = np.lexsort((starts[order], ids[order], group))
+    order, group = order[by], group[by]
+    later = np.zeros(len(order), bool)
+    later[1:] = group[1:] == group[:-1]
+    return ids[order[later]], starts[order[later]]
+
+
 def sort_range(length: int, gram: int, buckets: int):
     """Decides the windows of all segments in one key range."""
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,21 +135,16 @@ def sort_range(length: int, gram: int, buckets: int):
         alike: dict[bytes, list] = {}
         for (at, body), here in found.first.items():
             alike.setdefault(body[at:at + gram], []).append((body, here))
-        rest = [one for several in alike.values() if len(several) > 1 for one in several]
-        if not rest:
-            return
-        counts = np.array([len(body) - length + 1 for body, _ in rest])
-        sizes = np.array([len(body) for body, _ in rest])
-        inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        ids, starts = (np.repeat(np.array(x), counts) for x in zip(*(here for _, here in rest), strict=True))
-        starts = starts + inside
-        order, group = equal_suffixes(b"".join(body for body, _ in rest),
-                                      np.repeat(np.cumsum(sizes) - sizes, counts) + inside, length)
-        by = np.lexsort((starts[order], ids[order], group))
-        order, group = order[by], group[by]
-        later = np.zeros(len(order), bool)
-        later[1:] = group[1:] == group[:-1]
-        yield to_documents(ids[order[later]], starts[order[later]], buckets)
+        rest, size = [], 0
+        for several in alike.values():  # equal strings have the same anchor, so slices may end between anchors
+            if len(several) > 1:
+                rest += several
+                size += sum(len(body) for body, _ in several)
+            if size >= SLICE_BYTES:
+                yield to_documents(*later_copies(rest, length), buckets)
+                rest, size = [], 0
+        if rest:
+            yield to_documents(*later_copies(rest, length), buckets)
     return sort
 
 

@@ -262,3 +262,26 @@ def test_empty_tables(spark):
                    mixing.mix_sources(empty, {"source": F.col("source")}, F.lit(1.0))):
         assert result.count() == 0
     assert language_id.learn_languages(empty).samples == {}
+
+
+def test_end_of_text_marks_are_one_token():
+    import tokenizers
+    folder = os.environ["TOKENIZER_DIR"]
+    coder = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    own = packing.coder_for(packing.load_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")))
+    for text in ("one <|endoftext|> two", "<|endoftext|><|endoftext|>", "<|endoftext", "a b " * 50_000 + "<|endoftext|> c"):
+        assert packing.encode(own, text).tolist() == coder.encode(text, add_special_tokens=False).ids
+
+
+def test_numeric_signs_are_no_letters():
+    assert [language_id.letters(t) for t in ("\u00bd \u00b2", "\u2460\u2461", "7 _", "")] == [b""] * 4
+    assert language_id.letters("\u00bd Cup!") == "\u00bd cup".encode()
+
+
+def test_slices_of_a_range_give_the_same_windows(spark, docs, monkeypatch):
+    def removed():
+        return sorted((r.doc_id, r.n_removed) for r in suffix_dedup.without_repeated_strings(docs).collect())
+
+    whole = removed()
+    monkeypatch.setattr(suffix_dedup, "SLICE_BYTES", 1)
+    assert removed() == whole
