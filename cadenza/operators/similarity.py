@@ -1,42 +1,55 @@
 """Exact top-1 similarity join by token-sort ratio, without comparing all pairs.
 
 The score of two processed strings a and b is ``200 x LCS(a, b) / (|a| + |b|)``
-(LCS: longest common subsequence).  A pair can reach threshold t only if
-
-* lengths are close: ``200 x min(|a|, |b|) >= t x (|a| + |b|)``, and
-* a and b differ by at most ``D = floor((|a| + |b|) x (100 - t) / 100)``
-  insertions and deletions; for a candidate of length n this is at most
-  ``d(n) = floor(2 x n x (100 - t) / t)``.
-
-Cut every candidate into ``d(n) + 1`` even segments.  Each edit breaks at
-most one segment, so one segment survives intact inside any matching query,
-shifted by at most what the pair's own edit budget allows (segment filtering
-as in Li, Deng, Wang and Feng, "Pass-Join", PVLDB 2011, including its
-multi-match-aware choice of substrings).  The join therefore equi-joins query
-substrings with candidate segments on a hash of (block columns, length,
-segment number, text), keeps the distinct (query, candidate) id pairs and
-verifies each on its real texts with an exact bit-parallel LCS in an
-Arrow-batched pandas UDF.
-No pair that can reach the threshold is lost, and no group emits all of its
-pairs.  When ``d(n) + 1 > n`` (thresholds below about 67) the segments would
-be empty; such candidates fall back to joining on single shared characters,
-which any pair with a positive score has.
+(LCS: longest common subsequence).  A pair that reaches threshold t has an LCS of
+at least ``L = ceil(t (|a| + |b|) / 200)`` characters, so at most
+``D = |a| + |b| - 2 L`` characters are left out.  Neighbours in the LCS are neighbours
+in both strings, too, except at those.  So, with three marks put before and after each
+string, the strings share at least ``T = L + 5 - D`` pairs of neighbouring characters, and T
+is five or more for any threshold of 67 or more.
+
+Put the character pairs of each string in one order, the rarest of all names first.
+Two strings that share T of them share k among their first ``n - T + k``, n being their
+number (prefix filtering with longer prefixes, as in Wang, Li and Feng, "Can We Beat
+the Prefix Filtering?", SIGMOD 2012).  The join therefore runs on combinations of k
+rare character pairs; the more names there are, the more are combined, so that
+unrelated names seldom meet.  Each row also has bit maps of its characters and of their
+pairs.  Those of similar strings differ in at most D and 3 D bits, which the join checks at
+once.  What is left is hardly more than the matches.  It is
+verified on the real texts with an exact bit-parallel LCS in an Arrow-batched pandas
+UDF.  No pair that can reach the threshold is lost.
+
+Below a threshold of 67 strings are joined on single shared characters, which any pair
+with a positive score has.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import combinations
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import IntegerType
 
-# Texts longer than this many characters are paired by length band instead of
-# segments: their segment and substring counts grow with the square of the
-# length, while such texts (lyrics pasted into a name field) are rare.
+# Texts with more characters, or more combinations, than this are paired by length band:
+# their combinations grow with a power of the length, while such texts (lyrics
+# pasted into a name field) are rare.
 LONG_TEXT = 128
+MOST_KEYS = 4000
+LEAST_THRESHOLD = 67
+# So many of the most frequent character pairs are put in order; rarer ones come before them by their characters.
+# Processed names have 37 different characters, so these are all of their pairs.
+RANKED = 4096
+START, END = "\x02" * 3, "\x03" * 3
 
 
 def lcs_length(a: str, b: str) -> int:
@@ -66,119 +79,136 @@ def ratio_score(a: str, b: str) -> float:
     return 200.0 * lcs_length(a, b) / (len(a) + len(b))
 
 
-def _max_edits_for(n: Column, t: float) -> Column:
-    """d(n) = floor(2 n (100 - t) / t), computed with a tiny upward margin (never loses pairs)."""
-    return F.floor(n.cast("double") * F.lit(2.0 * (100.0 - t) / t) + F.lit(1e-9)).cast("int")
+def least_common(n: int, m: int, t: float) -> int:
+    """The shortest LCS with which strings of n and m characters reach the threshold."""
+    return math.ceil(t * (n + m) / 200 - 1e-9)
 
 
-def _segment_bounds(n: Column, parts: Column, seg_no: Column) -> tuple[Column, Column]:
-    """Start and length of segment ``seg_no`` when a length-n text is cut into ``parts`` even segments."""
-    start = F.floor(seg_no.cast("long") * n / parts).cast("int")
-    end = F.floor((seg_no.cast("long") + 1) * n / parts).cast("int")
-    return start, end - start
+@cache
+def prefix_sizes(t: float, combined: int) -> list[int]:
+    """For each length up to ``LONG_TEXT``: among how many character pairs ``combined`` are shared."""
+    sizes = [0]
+    for n in range(1, LONG_TEXT + 1):
+        partners = range(max(1, math.ceil(n * t / (200 - t) - 1e-9)), math.floor(n * (200 - t) / t + 1e-9) + 1)
+        shared = [3 * common + 5 - n - m for m in partners if (common := least_common(n, m, t)) <= min(n, m)]
+        sizes.append(n + 5 - min(shared) + combined)
+    return sizes
 
 
-def _probe_hash(block: list[str], n: Column, seg_no: Column, seg: Column) -> Column:
-    """One 64-bit join key for (block, candidate length, segment number, segment text).
+def longest_combined(t: float, combined: int) -> int:
+    """The longest texts that get a key for each combination."""
+    if t < LEAST_THRESHOLD:
+        return LONG_TEXT
+    return max((n for n, size in enumerate(prefix_sizes(t, combined)) if math.comb(size, combined) <= MOST_KEYS), default=0)
 
-    A collision can only add a candidate pair; every pair is verified on its
-    real texts and blocks afterwards, so the join stays exact while its rows
-    carry two longs instead of the texts.
-    """
-    return F.xxhash64(*[F.col(b) for b in block], n, seg_no, seg)
 
+@cache
+def choices(size: int, combined: int) -> np.ndarray:
+    """All combinations of ``combined`` places out of ``size``."""
+    return np.array(list(combinations(range(size), combined)), np.int64).reshape(-1, combined)
 
-def candidate_segments(cands: DataFrame, text: str, t: float, block: list[str] | None = None) -> DataFrame:
-    """Rows (__cid, __h): one probe hash per segment of every candidate.
 
-    A candidate of length n is cut into d(n) + 1 even segments; when that is
-    more than n (very low thresholds) its distinct characters are used
-    instead, with segment number -1.
-    """
-    block = list(block or [])
-    n = F.length(text)
-    c = cands.withColumn("__n", n).withColumn("__d", _max_edits_for(F.col("__n"), t))
-    parts = F.col("__d") + 1
-    seg_rows = c.where(parts <= F.col("__n")).withColumn(
-        "__seg_no", F.explode(F.sequence(F.lit(0), F.col("__d"))))
-    start, length = _segment_bounds(F.col("__n"), parts, F.col("__seg_no"))
-    seg_rows = seg_rows.withColumn("__seg", F.substr(F.col(text), start + 1, length))
-    char_rows = (c.where(parts > F.col("__n"))
-                 .withColumn("__seg", F.explode(F.array_distinct(F.split(F.col(text), "", -1))))
-                 .withColumn("__seg_no", F.lit(-1)))
-    h = _probe_hash(block, F.col("__n"), F.col("__seg_no"), F.col("__seg")).alias("__h")
-    return seg_rows.select("__cid", h).unionByName(char_rows.select("__cid", h))
-
-
-def query_substrings(queries: DataFrame, text: str, t: float, lengths: DataFrame | None = None,
-                     block: list[str] | None = None) -> DataFrame:
-    """Rows (__qid, __h): probe hashes of every query substring that could meet a candidate segment.
-
-    For each admissible candidate length n the pair's edit budget is
-    ``D = floor((|query| + n) x (100 - t) / 100)`` and ``delta = |query| - n``.
-    Some segment i survives intact with at most i edits before it and at most
-    D - i after it (multi-match-aware selection, Pass-Join section 4), and its
-    shift also obeys the global bound ``-(D - delta) / 2 <= shift <=
-    (D + delta) / 2``; only substrings at those shifts are generated.
-    """
-    block = list(block or [])
-    la = F.length(text)
-    q = queries.withColumn("__la", la)
-    lo = F.ceil(F.col("__la") * F.lit(t / (200.0 - t)) - F.lit(1e-9)).cast("int")
-    hi = F.floor(F.col("__la") * F.lit((200.0 - t) / t) + F.lit(1e-9)).cast("int")
-    q = q.withColumn("__n", F.explode(F.sequence(F.greatest(lo, F.lit(1)), F.greatest(hi, F.lit(1)))))
-    if lengths is not None:
-        # Only lengths some candidate (of the same block) has; keeps long queries cheap.
-        q = q.join(lengths, block + ["__n"], "left_semi")
-    q = q.withColumn("__d", _max_edits_for(F.col("__n"), t))
-    parts = F.col("__d") + 1
-    seg_q = q.where(parts <= F.col("__n")).withColumn("__seg_no", F.explode(F.sequence(F.lit(0), F.col("__d"))))
-    p, ln = _segment_bounds(F.col("__n"), parts, F.col("__seg_no"))
-    budget = F.floor((F.col("__la") + F.col("__n")).cast("double") * F.lit((100.0 - t) / 100.0)
-                     + F.lit(1e-9)).cast("int")
-    delta = F.col("__la") - F.col("__n")
-    i = F.col("__seg_no")
-    shift_lo = F.greatest(-i, delta - (budget - i), -F.floor((budget - delta) / 2).cast("int"))
-    shift_hi = F.least(i, delta + (budget - i), F.floor((budget + delta) / 2).cast("int"))
-    seg_q = (seg_q.withColumn("__p", p).withColumn("__ln", ln)
-             .withColumn("__s_lo", F.greatest(F.lit(0), F.col("__p") + shift_lo))
-             .withColumn("__s_hi", F.least(F.col("__la") - F.col("__ln"), F.col("__p") + shift_hi))
-             .where(F.col("__s_lo") <= F.col("__s_hi"))
-             .withColumn("__s", F.explode(F.sequence(F.col("__s_lo"), F.col("__s_hi"))))
-             .withColumn("__seg", F.substr(F.col(text), F.col("__s") + 1, F.col("__ln"))))
-    char_q = (q.where(parts > F.col("__n"))
-              .withColumn("__seg", F.explode(F.array_distinct(F.split(F.col(text), "", -1))))
-              .withColumn("__seg_no", F.lit(-1)))
-    h = _probe_hash(block, F.col("__n"), F.col("__seg_no"), F.col("__seg")).alias("__h")
-    return seg_q.select("__qid", h).unionByName(char_q.select("__qid", h))
-
-
-def long_text_pairs(q: DataFrame, c: DataFrame, t: float, block: list[str]) -> DataFrame:
-    """(__qid, __cid) of every length-compatible pair in which a text is longer than ``LONG_TEXT``.
-
-    A pair can reach t only if ``n / r <= la <= n x r`` with r = (200 - t) / t.
-    Lengths fall into buckets of width ln(r) on a log scale, so compatible
-    lengths lie in the same or a neighbouring bucket: candidates take their
-    bucket, queries the (at most three) buckets their range touches, and an
-    equi-join on (block, bucket) plus the exact length test yields the pairs.
-    Both texts of such a pair are longer than ``LONG_TEXT x t / (200 - t)``,
-    so short texts never enter this join.
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spreads 64-bit values (the finaliser of splitmix64)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def bit_maps(tokens: Iterable[str], maps: int) -> list[int]:
+    """Bit maps in which each token, numbered among its equals, turns one bit over."""
+    bits, seen = [0] * maps, Counter()
+    for token in tokens:
+        seen[token] += 1
+        place = crc32(f"{token}{seen[token]}".encode()) % (63 * maps)
+        bits[place // 63] ^= 1 << place % 63
+    return bits
+
+
+def shared_keys(text: str, t: float, combined: int, ranks: dict[str, int]) -> np.ndarray:
+    """Hashes of which a similar text has one, too."""
+    if t < LEAST_THRESHOLD:
+        return mixed(np.array([ord(c) for c in set(text)], np.uint64))
+    marked = f"{START}{text}{END}"
+    counts = Counter(map("".join, zip(marked, marked[1:])))
+    tokens = sorted((ranks.get(pair, -1), pair, i) for pair, n in counts.items() for i in range(n))
+    codes = np.array([ord(p[0]) << 42 ^ ord(p[1]) << 21 ^ i for _, p, i in tokens[:prefix_sizes(t, combined)[len(text)]]],
+                     np.uint64)
+    keys = np.zeros(1, np.uint64)
+    for column in codes[choices(len(codes), combined)].T:
+        keys = mixed(keys + column)
+    return keys
+
+
+def bands(n: int, t: float, query: bool) -> range:
+    """Length bands of a long text: lengths that can reach the threshold lie in the same one or in neighbours.
+
+    A candidate has one band, a query all that it can meet.
     """
-    low = int(LONG_TEXT * t / (200.0 - t))
-    ql = q.where(F.length("qtext") > low).select("__qid", *block, F.length("qtext").alias("__la"))
-    cl = c.where(F.length("ctext") > low).select("__cid", *block, F.length("ctext").alias("__n"))
-    if t >= 100.0:
-        qb = ql.withColumn("__bk", F.col("__la").cast("long"))
-        cb = cl.withColumn("__bk", F.col("__n").cast("long"))
-    else:
-        w = math.log((200.0 - t) / t)
-        lo = F.floor((F.log(F.col("__la")) - F.lit(w)) / F.lit(w) - F.lit(1e-9))
-        hi = F.floor((F.log(F.col("__la")) + F.lit(w)) / F.lit(w) + F.lit(1e-9))
-        qb = ql.withColumn("__bk", F.explode(F.sequence(lo.cast("long"), hi.cast("long"))))
-        cb = cl.withColumn("__bk", F.floor(F.log(F.col("__n")) / F.lit(w)).cast("long"))
-    la, n = F.col("__la"), F.col("__n")
-    fits = (F.lit(200.0) * F.least(la, n) >= F.lit(t) * (la + n)) & (F.greatest(la, n) > F.lit(LONG_TEXT))
-    return qb.join(cb, block + ["__bk"]).where(fits).select("__qid", "__cid")
+    if t >= 100:
+        return range(n, n + 1)
+    width = math.log((200 - t) / t)
+    if query:
+        return range(math.floor(math.log(n) / width - 1 - 1e-9), math.floor(math.log(n) / width + 1 + 1e-9) + 1)
+    return range(math.floor(math.log(n) / width), math.floor(math.log(n) / width) + 1)
+
+
+def join_rows(texts: DataFrame, t: float, combined: int, ranks: dict[str, int], query: bool) -> DataFrame:
+    """(id, n, three bit maps, key) for each row (id, block, text) and key of its text."""
+    limit = longest_combined(t, combined)
+    short = int(limit * t / (200.0 - t))  # shorter texts have no long partner
+
+    def keys_of(text: str) -> np.ndarray:
+        keys = [shared_keys(text, t, combined, ranks)] if len(text) <= limit else []
+        if len(text) > short:
+            keys.append(np.array([2 * abs(b) + (b < 0) for b in bands(len(text), t, query)], np.uint64))
+        return np.concatenate(keys)
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
+                values = part.column("text").to_pylist()
+                keys = [keys_of(v) for v in values]
+                counts = [len(k) for k in keys]
+                maps = [bit_maps(v, 1) + bit_maps(map("".join, zip(f"\x02{v}", f"{v}\x03")), 2) for v in values]
+                columns = [part.column("id").to_numpy(), np.array([len(v) for v in values], np.int32),
+                           *np.array(maps, np.int64).reshape(-1, 3).T]
+                blocks = np.repeat(part.column("block").to_numpy().view(np.uint64), counts)
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(np.repeat(c, counts)) for c in columns),
+                     pa.array(mixed(np.concatenate(keys) ^ blocks).view(np.int64))], names)
+
+    names = ["id", "n", "characters", "pairs", "more_pairs", "key"]
+    return texts.mapInArrow(emit, "id bigint, n int, characters bigint, pairs bigint, more_pairs bigint, key bigint")
+
+
+def ranked_pairs(texts: DataFrame) -> tuple[dict[str, int], int]:
+    """The place of each character pair from rare to frequent, and the number of texts."""
+    marked = F.concat(F.lit(START), "text", F.lit(END))
+    pairs = F.transform(F.sequence(F.lit(1), F.length("text") + 5), lambda i: F.substring(marked, i, F.lit(2)))
+    found = (texts.select(F.explode(pairs).alias("pair")).groupBy("pair").count()
+             .orderBy(F.desc("count"), "pair").limit(RANKED).collect())
+    return {r["pair"]: i for i, r in enumerate(reversed(found))}, max((r["count"] for r in found), default=0) // 2
+
+
+def candidate_pairs(q: DataFrame, c: DataFrame, t: float, block: list[str]) -> DataFrame:
+    """Distinct (__qid, __cid) of all pairs that can reach the threshold, and few others."""
+    sides = [df.select(F.col(key).alias("id"), F.xxhash64(F.lit(0), *block).alias("block"), F.col(text).alias("text"))
+             for df, key, text in ((q, "__qid", "qtext"), (c, "__cid", "ctext"))]
+    ranks, combined = {}, 2
+    if t >= LEAST_THRESHOLD:
+        ranks, texts = ranked_pairs(sides[1].where(F.length("text") <= LONG_TEXT))
+        # Names within a block are few, so two character pairs tell them apart.
+        combined = 2 if block else 3 if texts < 100_000 else 4
+    a, b = (join_rows(df, t, combined, ranks, query) for df, query in zip(sides, (True, False)))
+    b = b.select(*[F.col(c).alias(f"other_{c}") for c in b.columns])
+    n = F.col("n") + F.col("other_n")
+    apart = n - 2 * F.ceil(n * F.lit(t / 200) - F.lit(1e-9))
+    changed = {c: F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in ("characters", "pairs", "more_pairs")}
+    similar = ((F.lit(200.0) * F.least("n", "other_n") >= F.lit(t) * n) & (changed["characters"] <= apart)
+               & (changed["pairs"] + changed["more_pairs"] <= 3 * apart))
+    return (a.join(b, (F.col("key") == F.col("other_key")) & similar)
+            .select(F.col("id").alias("__qid"), F.col("other_id").alias("__cid")).distinct())
 
 
 def best_match(queries: DataFrame, candidates: DataFrame, threshold: float,
@@ -197,7 +227,7 @@ def best_match(queries: DataFrame, candidates: DataFrame, threshold: float,
     (query, group) pair that has one, in the same join, and the group
     columns are returned after query_key.  No query is repeated per group.
 
-    The probe join carries only 64-bit ids and hashes; the distinct
+    The join of candidates carries only 64-bit ids and hashes; the distinct
     (query id, candidate id) pairs then get their texts and blocks back and
     are verified exactly, so hash collisions cannot change the result.
     """
@@ -209,12 +239,7 @@ def best_match(queries: DataFrame, candidates: DataFrame, threshold: float,
     per = list(per or [])
     c = (candidates.where(F.length("ctext") > 0).select(cand_key, tie, *block, *per, "ctext")
          .withColumn("__cid", F.xxhash64(cand_key, tie, *block, *per)))
-    short_c = c.where(F.length("ctext") <= LONG_TEXT)
-    cs = candidate_segments(short_c, "ctext", t, block)
-    lengths = short_c.select(*block, F.length("ctext").alias("__n")).distinct()
-    qs = query_substrings(q.where(F.length("qtext") <= LONG_TEXT), "qtext", t, lengths, block)
-    ids = (qs.join(cs, "__h").select("__qid", "__cid")
-           .unionByName(long_text_pairs(q, c, t, block)).distinct())
+    ids = candidate_pairs(q, c, t, block)
     q_back = q.select("__qid", *query_key, *[F.col(b).alias(f"__qb{i}") for i, b in enumerate(block)], "qtext")
     c_back = c.select("__cid", cand_key, tie, *per, *[F.col(b).alias(f"__cb{i}") for i, b in enumerate(block)],
                       "ctext")
