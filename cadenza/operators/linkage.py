@@ -170,7 +170,7 @@ class Linkage:
     dedup: DataFrame
     artists: DataFrame        # best_artist_matches
     titles: DataFrame         # best_title_matches
-    linked: DataFrame         # songs + lyrics, match_type, artist_score, title_score
+    linked: DataFrame         # songs + lyrics, lyrics_row_no, match_type, artist_score, title_score
 
 
 def link_lyrics(named: DataFrame, lyrics: DataFrame, artist_threshold: float = 85,
@@ -194,7 +194,7 @@ def link_lyrics(named: DataFrame, lyrics: DataFrame, artist_threshold: float = 8
 
     prepared = prepare_lyrics(lyrics, languages)
     dedup = saved(lyrics_dedup(prepared))
-    base = named.drop(*[c for c in ("lyrics", "match_type", "artist_score", "title_score")
+    base = named.drop(*[c for c in ("lyrics", "lyrics_row_no", "match_type", "artist_score", "title_score")
                         if c in named.columns])
     narrow = saved(exact_matches(song_keys(base.select("id", "artist_name", "song_title")), dedup,
                                  with_lyrics=False))
@@ -205,7 +205,7 @@ def link_lyrics(named: DataFrame, lyrics: DataFrame, artist_threshold: float = 8
     titles = best_title_matches(title_q, dedup, title_threshold)
     fuzzy = (titles.join(artists.select("artist_key", "best_artist"), "artist_key")
              .join(dedup.select(F.col("artist_key").alias("best_artist"), F.col("title_key").alias("best_title"),
-                                F.col("lyrics").alias("__fl")), ["best_artist", "best_title"])
+                                F.struct("row_no", "lyrics").alias("__fl")), ["best_artist", "best_title"])
              .select("artist_key", "title_key", F.col("score").alias("__ts"), "__fl"))
     a_scores = artists.select("artist_key", F.col("score").alias("__as"))
     # Per distinct key pair of missed songs: the artist score and the fuzzy result.
@@ -221,7 +221,8 @@ def link_lyrics(named: DataFrame, lyrics: DataFrame, artist_threshold: float = 8
     song_pk = F.when(both_empty, F.concat(F.lit("\u0000"), F.col("id").cast("string"))).otherwise(
         F.concat("artist_key", F.lit(KEY_SEP), "title_key"))
     lyric_side = dedup.select(F.concat("artist_key", F.lit(KEY_SEP), "title_key").alias("__pk"),
-                              F.lit(True).alias("matched"), F.col("lyrics").alias("__lyrics"))
+                              F.lit(True).alias("matched"), F.col("lyrics").alias("__lyrics"),
+                              F.col("row_no").alias("__row"))
     keyed = (song_keys(base).withColumn("__pk", song_pk).join(lyric_side, "__pk", "left")
              .withColumn("matched", F.coalesce("matched", F.lit(False))))
     exact = keyed.drop("__pk")
@@ -230,7 +231,8 @@ def link_lyrics(named: DataFrame, lyrics: DataFrame, artist_threshold: float = 8
                   .when(F.col("__ts").isNotNull(), F.lit("fuzzy")).otherwise(F.lit("none")))
     linked = linked.select(
         *[c for c in base.columns],
-        F.when(F.col("matched"), F.col("__lyrics")).otherwise(F.col("__fl")).alias("lyrics"),
+        F.when(F.col("matched"), F.col("__lyrics")).otherwise(F.col("__fl.lyrics")).alias("lyrics"),
+        F.when(F.col("matched"), F.col("__row")).otherwise(F.col("__fl.row_no")).alias("lyrics_row_no"),
         match_type.alias("match_type"),
         F.when(~F.col("matched") & (F.col("artist_key") != ""), F.col("__as")).alias("artist_score"),
         F.when(~F.col("matched") & (F.col("artist_key") != ""), F.col("__ts")).alias("title_score"))

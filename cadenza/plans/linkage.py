@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ..operators import harmony as hm
 from ..operators import linkage as lk
 from ..session import work_dir
-from ..sources.files import commit_write, sink_csv
+from ..sources.files import commit_write, resolve_roles, sink_csv
+from ..sources.records import read_numbered_csv
 from . import tables
 
 log = logging.getLogger(__name__)
@@ -121,15 +122,27 @@ def fuzzy_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_linkage(spark: SparkSession, songs: DataFrame, lyrics: DataFrame, out: str | None = None,
-                artist_threshold: float = 85, title_threshold: float = 85, languages=None) -> dict:
-    """Whole linkage job: link, log the counts, write all song columns plus lyrics as CSV."""
+                artist_threshold: float = 85, title_threshold: float = 85, languages=None) -> DataFrame:
+    """Whole linkage job: link, log the counts, write all song columns plus lyrics as CSV; returns the links.
+
+    ``lyrics`` needs row_no, which says which of several rows with equal keys is the latest.
+    """
     out = (out or work_dir(spark, "linked")).rstrip("/")
-    stats_before = lk.language_filter_stats(lk.bind_roles(lyrics, keep=["row_no"]), languages or [], "language")
     if languages:
-        log.info("language filter: %s", stats_before.first().asDict())
-    link = lk.link_lyrics(songs, lyrics, artist_threshold, title_threshold, languages)
-    linked = link.linked.checkpoint(eager=True)
+        stats = lk.language_filter_stats(lk.bind_roles(lyrics, keep=["row_no"]), languages, "language")
+        log.info("language filter: %s", stats.first().asDict())
+    linked = lk.link_lyrics(songs, lyrics, artist_threshold, title_threshold, languages).linked.checkpoint(eager=True)
     for r in lk.match_stats(linked).collect():
         log.info("%s: %d songs (%.2f%%)", r["category"], r["songs"], r["percent"])
-    path = sink_csv(linked.drop("match_type", "artist_score", "title_score"), f"{out}/csv")
-    return {"csv": path}
+    sink_csv(linked.drop("lyrics_row_no", "match_type", "artist_score", "title_score"), f"{out}/csv")
+    return linked
+
+
+def link_lyrics_csv(spark: SparkSession, songs: DataFrame, path: str, out: str | None = None, **options) -> DataFrame:
+    """``run_linkage`` with an ordinary lyrics CSV file: columns by role, records numbered by their order in it.
+
+    Fails before any song is read if artist, title or lyrics has no column.
+    """
+    lyrics = read_numbered_csv(spark, path, "row_no")
+    resolve_roles(lyrics.columns)
+    return run_linkage(spark, songs, lyrics, out, **options)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
@@ -127,12 +127,17 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     after trimming, so a cell that is not a number becomes null instead of
     failing the job.
     """
-    markers = MISSING_MARKERS if na_values is None else na_values
     raw = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
     names = raw.columns if columns is None else columns
     missing = [c for c in names if c not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
+    return raw.select(*typed_cells(names, schema, na_values))
+
+
+def typed_cells(names: list[str], schema: StructType | None = None, na_values: list[str] | None = None) -> list[Column]:
+    """Text cells with missing-value markers nulled, cast to the types that ``schema`` has for them."""
+    markers = MISSING_MARKERS if na_values is None else na_values
     types = {f.name: f.dataType for f in schema.fields} if schema is not None else {}
     cols = []
     for c in names:
@@ -147,7 +152,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
             else:
                 value = F.trim(value).try_cast(t)
         cols.append(value.alias(c))
-    return raw.select(*cols)
+    return cols
 
 
 # ---------------------------------------------------------------------------
