@@ -366,6 +366,22 @@ def threshold_sweep(named: DataFrame, lyrics: DataFrame, thresholds=(70, 75, 80,
                       safe_percent(F.col("exact") + F.col("fuzzy"), F.col("n")).alias("matched_percent"))
 
 
+def affected_songs(named: DataFrame, added: DataFrame, artist_threshold: float = 85, languages=None) -> DataFrame:
+    """The songs whose links can change when the rows ``added`` join the lyrics.
+
+    A new row gives a song other lyrics only if it has the song's own key pair, or if its
+    artist is similar enough to the song's to be chosen.  So song artists are compared with the
+    artists of the new rows alone, and all other songs keep what they have.
+    """
+    new = prepare_lyrics(added, languages).select("artist_key", "title_key").distinct().checkpoint()
+    keyed = song_keys(named.select("id", "artist_name", "song_title")).select("id", "artist_key", "title_key").checkpoint()
+    near = best_artist_matches(keyed, new, artist_threshold).select("artist_key")
+    ids = (keyed.where(F.col("artist_key") != "").join(near, "artist_key", "left_semi").select("id")
+           .unionByName(keyed.where((F.col("artist_key") != "") & (F.col("title_key") != ""))
+                        .join(new, ["artist_key", "title_key"], "left_semi").select("id")).distinct())
+    return named.join(ids, "id", "left_semi")
+
+
 def changed_links(old: DataFrame, new: DataFrame) -> DataFrame:
     """Songs whose match type or lyrics differ between two linkage results; scores alone don't count.
 

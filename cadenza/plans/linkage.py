@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import harmony as hm
 from ..operators import linkage as lk
-from ..session import work_dir
+from ..session import checkpoint_root, work_dir
 from ..sources.files import commit_write, resolve_roles, sink_csv
 from ..sources.records import read_numbered_csv
 from . import tables
@@ -74,17 +74,24 @@ def link_lyrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def relink_after_scrape(spark: SparkSession, folder: str) -> DataFrame:
     """Songs whose lyrics or kind of match changed through the rows scraped since the start of 2025."""
+    checkpoint_root(spark)
     named, lyrics = tables.named_songs(spark, folder), tables.lyrics(spark, folder)
     before = F.col("scraped_at") < F.lit("2025-01-01T00:00:00Z").cast("timestamp")
-    return lk.changed_links(lk.link_lyrics(named, lyrics.where(before)).linked, lk.link_lyrics(named, lyrics).linked)
+    songs = lk.affected_songs(named.select("id", "artist_name", "song_title"), lyrics.where(~before)).checkpoint()
+    return lk.changed_links(lk.link_lyrics(songs, lyrics.where(before)).linked, lk.link_lyrics(songs, lyrics).linked)
 
 
-def run_relink(spark: SparkSession, saved_links: str, songs: DataFrame, lyrics: DataFrame) -> DataFrame:
+def run_relink(spark: SparkSession, saved_links: str, songs: DataFrame, lyrics: DataFrame,
+               added: DataFrame | None = None) -> DataFrame:
     """Link again and bring the saved links (Parquet: id, lyrics, match_type) up to date; returns the changes.
 
-    The changes are written beside the saved links first; unchanged rows are copied as they are.
+    With ``added``, the lyrics rows that are new since the links were saved, only songs that they can
+    affect are linked again.  The changes are written beside the saved links first; unchanged rows are
+    copied as they are.
     """
+    checkpoint_root(spark)
     saved = spark.read.parquet(saved_links).select("id", "lyrics", "match_type")
+    songs = songs if added is None else lk.affected_songs(songs, added).checkpoint()
     changes = lk.changed_links(saved, lk.link_lyrics(songs, lyrics).linked).checkpoint(eager=True)
     updated = lk.apply_changes(saved, changes)
     commit_write(spark, saved_links, lambda path: updated.write.parquet(path))
