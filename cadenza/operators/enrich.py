@@ -133,9 +133,9 @@ def saved_name_cache(state: DataFrame) -> DataFrame:
 
 
 def ids_in_songs(songs: DataFrame) -> DataFrame:
-    """(entity, source_id, songs): every non-empty id the songs carry, with its row count."""
-    parts = [songs.select(F.lit(e).alias("entity"), F.col(c).alias("source_id"))
-             for e, c, _ in ENTITIES]
+    """(entity, source_id, songs): every non-empty id of rows that have no name for it, with their number."""
+    parts = [(songs.where(F.col(name).isNull()) if name in songs.columns else songs)
+             .select(F.lit(entity).alias("entity"), F.col(column).alias("source_id")) for entity, column, name in ENTITIES]
     ids = parts[0].unionByName(parts[1])
     return (ids.where(F.col("source_id").isNotNull() & (F.col("source_id") != ""))
             .groupBy("entity", "source_id").agg(F.count(F.lit(1)).alias("songs")))
@@ -144,21 +144,10 @@ def ids_in_songs(songs: DataFrame) -> DataFrame:
 def pending_ids(songs: DataFrame, saved: DataFrame) -> DataFrame:
     """Distinct ids that songs carry and that have no saved name: the ids to look up.
 
-    Raw songs have no names yet, so every carried id counts as nameless.
-    When songs already carry names, only rows still lacking one count.
+    Raw songs have no names yet, so every carried id counts as nameless.  Where songs
+    carry artist names or titles, only rows that lack the one in question count.
     """
-    carried = songs
-    named = [n for _, _, n in ENTITIES if n in songs.columns]
-    if len(named) == len(ENTITIES):
-        parts = [songs.where(F.col(n).isNull()).select(F.lit(e).alias("entity"), F.col(c).alias("source_id"))
-                 for e, c, n in ENTITIES]
-        ids = parts[0].unionByName(parts[1])
-        carried_ids = (ids.where(F.col("source_id").isNotNull() & (F.col("source_id") != ""))
-                       .groupBy("entity", "source_id").agg(F.count(F.lit(1)).alias("songs")))
-    else:
-        carried_ids = ids_in_songs(carried)
-    have = saved.select("entity", "source_id").distinct()
-    return carried_ids.join(have, ["entity", "source_id"], "left_anti")
+    return ids_in_songs(songs).join(saved.select("entity", "source_id").distinct(), ["entity", "source_id"], "left_anti")
 
 
 def lookup_batches(pending: DataFrame, batch_size: int = 50, seed: int = 0) -> DataFrame:

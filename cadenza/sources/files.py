@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -83,6 +84,13 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def shared_store(path: str) -> tuple[fs.FileSystem, str]:
+    """File system and path for Python code in tasks, from a path or an address that ``pyarrow.fs`` knows."""
+    if path.startswith("file:/") and not path.startswith("file://"):
+        path = f"file://{path.removeprefix('file:')}"
+    return fs.FileSystem.from_uri(path)
+
+
 def commit_write(spark: SparkSession, target: str, write) -> str:
     """Run ``write(staging_path)``, then move the staging folder to ``target``.
 
