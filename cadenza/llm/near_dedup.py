@@ -177,15 +177,16 @@ def linked_components(percent: int):
 def links_in_large_keys(rows: DataFrame, texts: DataFrame, length: int, percent: int, scratch: Scratch) -> DataFrame:
     """Links (a, b) between the components of documents that share a table key, from all their pairs.
 
-    ``rows`` has key, id, n and component.  Documents connected by keys form a region.  Each
+    ``rows`` has key, id, n and component.  Components connected by keys form a region.  Each
     document meets all others of its region block by block, except that those of the region's most
     frequent component don't meet each other.  Blocks grow with the root of the region's size, so a
     region of any size is spread over many tasks.
     """
-    hubs = rows.groupBy("key").agg(F.min("id").alias("b"))
-    regions = connected_components(rows.join(hubs, "key").select(F.col("id").alias("a"), "b"), scratch, "regions")
+    held = rows.select("key", F.col("component").alias("a")).distinct()
+    hubs = held.groupBy("key").agg(F.min("a").alias("b"))
+    regions = connected_components(held.join(hubs, "key").select("a", "b"), scratch, "regions")
     placed = (rows.select("id", "n", "component").distinct()
-              .join(regions.select(F.col("node").alias("id"), F.col("component").alias("region")), "id"))
+              .join(regions.select(F.col("node").alias("component"), F.col("component").alias("region")), "component"))
     placed = placed.join(placed.groupBy("region").agg(F.mode("component", True).alias("main")), "region")
     apart, weight = F.col("component") != F.col("main"), F.col("n") + 50
     count = [F.ceil(F.sqrt(F.sum(F.when(side, weight).otherwise(0))) / 64).alias(name)
@@ -210,6 +211,20 @@ def links_in_large_keys(rows: DataFrame, texts: DataFrame, length: int, percent:
     return dealt.groupBy("region", "low", "high").applyInArrow(linked_components(percent), "a bigint, b bigint")
 
 
+def hub_pairs(rows: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """(id, other): documents and hubs of their table keys that are in other components and of similar size."""
+    return (rows.join(hubs, "key")
+            .where((F.col("hub.component") != F.col("component"))
+                   & (F.lit(100) * F.least("n", "hub.n") >= F.lit(percent) * F.greatest("n", "hub.n")))
+            .select("id", F.col("hub.id").alias("other")))
+
+
+def few_hubs(pairs: DataFrame, turn: int) -> DataFrame:
+    """At most ``ORDERS`` hubs of each document, others in each round; the last comparison settles what they leave open."""
+    hubs = F.array_sort(F.collect_set(F.struct(F.xxhash64("other", F.lit(turn)), "other")))
+    return pairs.groupBy("id").agg(F.slice(hubs, 1, ORDERS).alias("hubs")).select("id", F.explode("hubs.other").alias("other"))
+
+
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
@@ -222,7 +237,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id:
 
     Equal sets are one node.  The documents of a table key are compared with
     one of them: first with the smallest id, then, where they are still in different
-    components, with random ones, until a round over all tables finds no new
+    components, with random ones, each with a few in a round, until one finds no new
     link.  Keys of few documents have all their pairs compared.  What larger keys still hold in
     different components is then compared in full, so no link depends on the choice of hubs.
     """
@@ -252,19 +267,17 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id:
             mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                              F.count("*").alias("members"))
             known = scratch.save(known.join(mixed.where("low < high").select("key", "members"), "key"), f"open-{turn}")
+        large = known if turn == 0 else known.where(F.col("members") > SMALL_GROUP)
         order = F.xxhash64("id", F.pmod("key", F.lit(ORDERS)), F.lit(turn)) if turn else F.col("id")
-        hubs = known.groupBy("key").agg(F.min_by(F.struct("id", "n", "component"), order).alias("hub"))
+        hubs = large.groupBy("key").agg(F.min_by(F.struct("id", "n", "component"), order).alias("hub"))
+        pairs = few_hubs(hub_pairs(large, hubs, percent), turn)
         if turn == 1:
-            hubs = hubs.unionByName(known.where(F.col("members") <= SMALL_GROUP)
-                                    .select("key", F.struct("id", "n", "component").alias("hub")))
-        pairs = (known.join(hubs, "key")
-                 .where((F.col("hub.component") != F.col("component"))
-                        & (F.lit(100) * F.least("n", "hub.n") >= F.lit(percent) * F.greatest("n", "hub.n")))
-                 .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
+            small = known.where(F.col("members") <= SMALL_GROUP)
+            pairs = pairs.unionByName(hub_pairs(small, small.select("key", F.struct("id", "n", "component").alias("hub")), percent))
+        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
         found = scratch.save(confirmed(scratch.save(pairs, f"pairs-{turn}"), texts, length, percent), f"links-{turn}")
         last = turn > 0 and found.isEmpty()
         if last:
-            large = known.where(F.col("members") > SMALL_GROUP)
             if large.isEmpty():
                 break
             found = scratch.save(links_in_large_keys(large, texts, length, percent, scratch), "last-links")
