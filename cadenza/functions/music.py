@@ -264,6 +264,12 @@ def rooted_numerals(chords: str | Column, key: Column) -> Column:
         key_tokens(k["c"]), lambda t: F.when(root_of(t) != "", roman_token(t, k["table"], k["minor"]))))
 
 
+def token_numerals(chords: str | Column, key: Column) -> Column:
+    """The numeral of each key token in ``key``, in order; tokens without a root as ``roman_progression`` has them."""
+    return _with_degree_table(chords, key, lambda k: F.transform(
+        key_tokens(k["c"]), lambda t: roman_token(t, k["table"], k["minor"])))
+
+
 def _with_degree_table(chords: str | Column, key: Column, body) -> Column:
     """``body`` of a struct (c, table, minor): the progression, its key's degree table and mode."""
     def with_key(k):

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ..operators import harmony as hm
 from ..operators import linkage as lk
+from ..operators.sections import pair_sections
+from ..operators.versions import group_versions
 from ..session import checkpoint_root, work_dir
 from ..sources.files import commit_write, resolve_roles, sink_csv
 from ..sources.records import read_numbered_csv
@@ -103,6 +105,17 @@ def minor_key_words(spark: SparkSession, folder: str) -> DataFrame:
     return hm.minor_key_words(_link(spark, folder).linked)
 
 
+def pair_section_lyrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of each section beside its chords, for every song with lyrics."""
+    return pair_sections(_link(spark, folder).linked)
+
+
+def group_song_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The work that each song is a transcription of, and how many there are of it."""
+    checkpoint_root(spark)
+    return group_versions(tables.named_songs(spark, folder))
+
+
 def match_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Exact, fuzzy, unmatched, matched and total songs with percentages."""
     return lk.match_stats(_link(spark, folder).linked)
