@@ -55,8 +55,9 @@ def lyrics_index_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_lyrics_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every song's keys, whether its pair exists among the lyrics, and those lyrics."""
-    link = _link(spark, folder)
-    return link.songs.select("id", "artist_key", "title_key", "matched", F.col("__lyrics").alias("lyrics"))
+    dedup = lk.lyrics_dedup(lk.prepare_lyrics(tables.lyrics(spark, folder)))
+    songs = lk.song_keys(tables.named_songs(spark, folder).select("id", "artist_name", "song_title"))
+    return lk.exact_matches(songs, dedup).select("id", "artist_key", "title_key", "matched", F.col("__lyrics").alias("lyrics"))
 
 
 def best_artist_match(spark: SparkSession, folder: str) -> DataFrame:
