@@ -25,11 +25,11 @@ from datetime import datetime, timezone
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.common import spread
+from ..sources.files import shared_store
 from .common import Scratch
 
 PACKAGE_BYTES = 256 << 20  # payloads in a package, about
@@ -44,12 +44,6 @@ RECORDS = pa.schema([
     ("intact", pa.bool_()), ("payload", pa.binary())])
 
 
-def located(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or address, and the path in it."""
-    return fs.FileSystem.from_uri(path.replace("file:/", "file:///", 1) if path.startswith("file:/") and
-                                  not path.startswith("file://") else path)
-
-
 # Writing
 
 def with_repeats(pages: DataFrame, page_id: str, url: str, html: str) -> DataFrame:
@@ -96,7 +90,7 @@ def index_key(url: str | None) -> str:
 
 def write_package(path: str, pages: Iterable[tuple], date: str) -> dict:
     """Write pages as one package; returns what is known of it."""
-    store, place = located(path)
+    store, place = shared_store(path)
     stamp = "".join(c for c in date if c.isdigit())
     index, offset = [], 0
     with store.open_output_stream(place) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
@@ -138,7 +132,7 @@ def write_packages(pages: DataFrame, folder: str, page_id: str = "page_id", url:
                     yield row
             yield pa.RecordBatch.from_pylist([write_package(f"{folder}/pages-{uuid.uuid4().hex}.wacz", some(), now)])
 
-    store, place = located(folder)
+    store, place = shared_store(folder)
     store.create_dir(place, recursive=True)
     written = with_repeats(spread(pages), page_id, url, html).mapInArrow(write, PACKAGES)
     return Scratch(pages.sparkSession, "web-packages").save(written, "packages")
@@ -215,7 +209,7 @@ class Part(io.RawIOBase):
 
 def ranges(path: str) -> Iterator[dict]:
     """Stretches of whole records in the archives of a package, cut where its indexes say that a record starts."""
-    store, place = located(path)
+    store, place = shared_store(path)
     with store.open_input_file(place) as file:
         members = directory(file)
         archives = {m.name.rpartition("/")[2]: m for m in members if m.name.endswith((".warc", ".warc.gz"))}
@@ -300,7 +294,7 @@ def read_packages(packages: DataFrame, path: str = "path") -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for one in batch.to_pylist():
-                store, place = located(one["path"])
+                store, place = shared_store(one["path"])
                 rows, size = [], 0
                 with store.open_input_file(place) as file:
                     part = io.BufferedReader(Part(file, one["start"], one["length"]), 1 << 20)
