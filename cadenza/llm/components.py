@@ -8,16 +8,25 @@ from pyspark.sql import functions as F
 from .common import Scratch
 
 
+def are_stars(edges: DataFrame) -> bool:
+    """Whether every node of ``edges`` (a, b) with a > b has one root: no b is also an a, no a has two b."""
+    roots = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), "b"),
+                                           F.struct(F.col("b").alias("node"), "b"))).alias("e")).select("e.*")
+    spread = roots.groupBy("node").agg(F.min("b").alias("low"), F.max("b").alias("high"))
+    return spread.agg(F.count_if(F.col("low") < F.col("high"))).first()[0] == 0
+
+
 def connected_components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
-    """(node, component) for every node of ``links`` (a, b): component is the smallest node it reaches.
+    """(node, component) for the nodes of ``links`` (a, b): component is the smallest node it reaches.
 
-    Each round moves every neighbour of a node to the smallest one and is saved,
-    so lineage stays short; rounds grow with the logarithm of the links.
+    That smallest node itself has no row.  Each round moves every neighbour of a node
+    to the smallest one and is saved, so lineage stays short; rounds grow with the
+    logarithm of the links.
     """
     edges = scratch.save(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                          .where("a > b").distinct(), f"{name}-0")
-    state, turn = None, 0
-    while True:
+    turn = 0
+    while not are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low"))
         large = (both.where("b > a").join(lowest, "a")
@@ -29,7 +38,4 @@ def connected_components(links: DataFrame, scratch: Scratch, name: str) -> DataF
         turn += 1
         edges = scratch.save(small, f"{name}-{turn}")
         scratch.drop(f"{name}-{turn - 1}")
-        found = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = found
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

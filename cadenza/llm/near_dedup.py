@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import Scratch, as_bytes, join_group_facts, partitions_for, text_rows
@@ -20,6 +20,7 @@ WIDTH = 3
 KEYS_PER_TASK = 1 << 21
 SMALL_GROUP = 16
 ORDERS = 4
+FEW_LINKS = 0.1
 SIGNATURE = "doc_id bigint, n_shingles bigint, digest binary, halves binary"
 
 
@@ -174,19 +175,31 @@ def linked_components(percent: int):
     return link
 
 
+def open_keys(rows: DataFrame, order: Column) -> DataFrame:
+    """The rows (key, id, n, component) whose key still spans several components.
+
+    Each also gets what its key has: the smallest component, the number of
+    members, and as hub the member that comes first in ``order``.
+    """
+    facts = rows.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"),
+        F.min_by(F.struct("id", "n", "component"), order).alias("hub"))
+    return rows.join(facts.where("low < high").drop("high"), "key")
+
+
 def links_in_large_keys(rows: DataFrame, texts: DataFrame, length: int, percent: int, scratch: Scratch) -> DataFrame:
     """Links (a, b) between the components of documents that share a table key, from all their pairs.
 
-    ``rows`` has key, id, n and component.  Components connected by keys form a region.  Each
-    document meets all others of its region block by block, except that those of the region's most
-    frequent component don't meet each other.  Blocks grow with the root of the region's size, so a
-    region of any size is spread over many tasks.
+    ``rows`` has id, n, component, and low, the smallest component of the row's key.  Components
+    connected by keys form a region.  Each document meets all others of its region block by block,
+    except that those of the region's most frequent component don't meet each other.  Blocks grow
+    with the root of the region's size, so a region of any size is spread over many tasks.
     """
-    held = rows.select("key", F.col("component").alias("a")).distinct()
-    hubs = held.groupBy("key").agg(F.min("a").alias("b"))
-    regions = connected_components(held.join(hubs, "key").select("a", "b"), scratch, "regions")
+    regions = connected_components(rows.select(F.col("component").alias("a"), F.col("low").alias("b")),
+                                   scratch, "regions")
     placed = (rows.select("id", "n", "component").distinct()
-              .join(regions.select(F.col("node").alias("component"), F.col("component").alias("region")), "component"))
+              .join(regions.select(F.col("node").alias("component"), F.col("component").alias("region")), "component",
+                    "left").withColumn("region", F.coalesce("region", "component")))
     placed = placed.join(placed.groupBy("region").agg(F.mode("component", True).alias("main")), "region")
     apart, weight = F.col("component") != F.col("main"), F.col("n") + 50
     count = [F.ceil(F.sqrt(F.sum(F.when(side, weight).otherwise(0))) / 64).alias(name)
@@ -223,9 +236,9 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id:
 
     Equal sets are one node.  The documents of a table key are compared with
     one of them: first with the smallest id, then, where they are still in different
-    components, with random ones, until a round over all tables finds no new
-    link.  Keys of few documents have all their pairs compared.  What larger keys still hold in
-    different components is then compared in full, so no link depends on the choice of hubs.
+    components, with random ones, until a round links few of those documents.  Keys of few
+    documents have all their pairs compared.  What larger keys still hold in different
+    components is then compared in full, so no link depends on the choice of hubs.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-dedup")
@@ -242,41 +255,46 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id:
         .mapInArrow(table_keys(buckets), "bucket int, known boolean, keys binary, ids binary")
         .withColumn("bucket", F.when(F.col("known"), F.pmod(F.hash("keys"), F.lit(buckets))).otherwise(F.col("bucket")))
         .repartitionById(buckets, F.col("bucket")).mapInArrow(shared_keys, "key bigint, id bigint"), "shared")
-    shared = shared.distinct().join(classes.select(F.col("node").alias("id"), "n"), "id")
+    rows = (shared.distinct().join(classes.select(F.col("node").alias("id"), "n"), "id")
+            .select("key", "id", "n", F.col("id").alias("component")))
 
-    components, turn = None, 0
+    components, turn, hubs_help = None, 0, True
     while True:
-        known = shared.withColumn("component", F.col("id"))
-        if components is not None:
-            known = (shared.join(components, shared.id == components.node, "left")
-                     .select("key", "id", "n", F.coalesce("component", "id").alias("component")))
-            mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                             F.count("*").alias("members"))
-            known = scratch.save(known.join(mixed.where("low < high").select("key", "members"), "key"), f"open-{turn}")
         order = F.xxhash64("id", F.pmod("key", F.lit(ORDERS)), F.lit(turn)) if turn else F.col("id")
-        hubs = known.groupBy("key").agg(F.min_by(F.struct("id", "n", "component"), order).alias("hub"))
-        if turn == 1:
-            hubs = hubs.unionByName(known.where(F.col("members") <= SMALL_GROUP)
-                                    .select("key", F.struct("id", "n", "component").alias("hub")))
-        pairs = (known.join(hubs, "key")
-                 .where((F.col("hub.component") != F.col("component"))
-                        & (F.lit(100) * F.least("n", "hub.n") >= F.lit(percent) * F.greatest("n", "hub.n")))
-                 .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
-        found = scratch.save(confirmed(scratch.save(pairs, f"pairs-{turn}"), texts, length, percent), f"links-{turn}")
-        last = turn > 0 and found.isEmpty()
-        if last:
-            large = known.where(F.col("members") > SMALL_GROUP)
-            if large.isEmpty():
-                break
-            found = scratch.save(links_in_large_keys(large, texts, length, percent, scratch), "last-links")
-            if found.isEmpty():
-                break
-        links = found if components is None else found.unionByName(
-            components.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        components = connected_components(links, scratch, f"components-{turn}")
-        if last:
+        known = scratch.save(open_keys(rows, order), f"open-{turn}")
+        if turn > 1:
+            known = known.where(F.col("members") > SMALL_GROUP)
+        documents = known.agg(F.count_distinct("id")).first()[0]
+        if not documents:
+            break
+        if hubs_help:
+            met = known.select("id", "n", "component", "hub")
+            if turn == 1:
+                small = known.where(F.col("members") <= SMALL_GROUP)
+                met = met.unionByName(small.select("key", "id", "n", "component").join(
+                    small.select("key", F.struct("id", "n", "component").alias("hub")), "key").drop("key"))
+            pairs = met.where((F.col("hub.component") != F.col("component"))
+                              & (F.lit(100) * F.least("n", "hub.n") >= F.lit(percent) * F.greatest("n", "hub.n")))
+            pairs = pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+            found = confirmed(scratch.save(pairs, f"pairs-{turn}"), texts, length, percent)
+        else:
+            found = links_in_large_keys(known, texts, length, percent, scratch)
+        found = scratch.save(found, f"links-{turn}")
+        count = found.count()
+        if count:
+            links = found if components is None else found.unionByName(
+                components.select(F.col("node").alias("a"), F.col("component").alias("b")))
+            components = connected_components(links, scratch, f"components-{turn}")
+        if not hubs_help:
             break
+        hubs_help = turn == 0 or count > FEW_LINKS * documents
+        rows = known.select("key", "id", "n", "component")
+        if count:
+            rows = (rows.drop("component").join(components, F.col("id") == F.col("node"), "left")
+                    .select("key", "id", "n", F.coalesce("component", "id").alias("component")))
         turn += 1
+    if components is None:
+        components = classes.select("node", F.col("node").alias("component")).limit(0)
     nodes = (classes.join(components, "node", "left")
              .select("digest", "size", F.coalesce("component", "node").alias("component_id")))
     linked = join_group_facts(full, nodes, "digest", "size", total).select("doc_id", "n_shingles", "component_id")

@@ -106,6 +106,17 @@ def test_near_duplicates(docs, texts):
         assert r.kept == (r.doc_id == r.component_id)
 
 
+def test_links_to_the_smallest_component_of_a_large_key(spark):
+    """Documents 1 and 3 are alike; 1 is the component that all others of the key are tied to."""
+    words = [f"w{i}" for i in range(40)]
+    texts = {1: " ".join(words), 2: " ".join(words[:20] + words[:19:-1]), 3: " ".join([*words, "more"])}
+    rows = [(7, i, 40, i, 1) for i in texts]
+    found = near_dedup.links_in_large_keys(
+        spark.createDataFrame(rows, "key bigint, id bigint, n bigint, component bigint, low bigint"),
+        spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), 2, 80, Scratch(spark, "links-test"))
+    assert {tuple(sorted(r)) for r in found.collect()} == {(1, 3)}
+
+
 def test_near_duplicates_of_a_large_group(spark):
     """Many edited copies of one made-up text, most of them just under or over the limit to each other."""
     rng = np.random.default_rng(3)
