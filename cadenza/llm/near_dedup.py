@@ -258,43 +258,33 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id:
     rows = (shared.distinct().join(classes.select(F.col("node").alias("id"), "n"), "id")
             .select("key", "id", "n", F.col("id").alias("component")))
 
-    components, turn, hubs_help = None, 0, True
-    while True:
+    components, turn, last = classes.select("node", F.col("node").alias("component")).limit(0), 0, False
+    while not last:
         order = F.xxhash64("id", F.pmod("key", F.lit(ORDERS)), F.lit(turn)) if turn else F.col("id")
         known = scratch.save(open_keys(rows, order), f"open-{turn}")
+        large = known.where(F.col("members") > SMALL_GROUP)
         if turn > 1:
-            known = known.where(F.col("members") > SMALL_GROUP)
+            known = large
         documents = known.agg(F.count_distinct("id")).first()[0]
         if not documents:
             break
-        if hubs_help:
-            met = known.select("id", "n", "component", "hub")
-            if turn == 1:
-                small = known.where(F.col("members") <= SMALL_GROUP)
-                met = met.unionByName(small.select("key", "id", "n", "component").join(
-                    small.select("key", F.struct("id", "n", "component").alias("hub")), "key").drop("key"))
-            pairs = met.where((F.col("hub.component") != F.col("component"))
-                              & (F.lit(100) * F.least("n", "hub.n") >= F.lit(percent) * F.greatest("n", "hub.n")))
-            pairs = pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-            found = confirmed(scratch.save(pairs, f"pairs-{turn}"), texts, length, percent)
-        else:
-            found = links_in_large_keys(known, texts, length, percent, scratch)
-        found = scratch.save(found, f"links-{turn}")
-        count = found.count()
-        if count:
-            links = found if components is None else found.unionByName(
-                components.select(F.col("node").alias("a"), F.col("component").alias("b")))
-            components = connected_components(links, scratch, f"components-{turn}")
-        if not hubs_help:
-            break
-        hubs_help = turn == 0 or count > FEW_LINKS * documents
-        rows = known.select("key", "id", "n", "component")
-        if count:
-            rows = (rows.drop("component").join(components, F.col("id") == F.col("node"), "left")
-                    .select("key", "id", "n", F.coalesce("component", "id").alias("component")))
+        met = known.select("id", "n", "component", "hub")
+        if turn == 1:
+            small = known.where(F.col("members") <= SMALL_GROUP)
+            met = met.unionByName(small.select("key", "id", "n", "component").join(
+                small.select("key", F.struct("id", "n", "component").alias("hub")), "key").drop("key"))
+        pairs = met.where((F.col("hub.component") != F.col("component"))
+                          & (F.lit(100) * F.least("n", "hub.n") >= F.lit(percent) * F.greatest("n", "hub.n")))
+        pairs = pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+        found = scratch.save(confirmed(scratch.save(pairs, f"pairs-{turn}"), texts, length, percent), f"links-{turn}")
+        last = turn > 0 and found.count() <= FEW_LINKS * documents
+        if last:
+            found = found.unionByName(links_in_large_keys(large, texts, length, percent, scratch))
+        links = found.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        components = connected_components(links, scratch, f"components-{turn}")
+        rows = (known.select("key", "id", "n").join(components, F.col("id") == F.col("node"), "left")
+                .select("key", "id", "n", F.coalesce("component", "id").alias("component")))
         turn += 1
-    if components is None:
-        components = classes.select("node", F.col("node").alias("component")).limit(0)
     nodes = (classes.join(components, "node", "left")
              .select("digest", "size", F.coalesce("component", "node").alias("component_id")))
     linked = join_group_facts(full, nodes, "digest", "size", total).select("doc_id", "n_shingles", "component_id")
