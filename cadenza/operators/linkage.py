@@ -6,7 +6,7 @@ whose key pair exists is an exact match.  Otherwise its artist key is
 matched to the single most similar lyrics artist, and its title to the most
 similar title of that artist only (both by token-sort ratio, inclusive
 thresholds).  Fuzzy work runs on distinct keys, never per song row, through
-the exact filtered join of ``similarity``; results are attached back
+the exact join of ``similarity``; results are attached back
 to the songs with equi joins, so there is one output row per song.
 """
 

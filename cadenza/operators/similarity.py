@@ -1,55 +1,40 @@
-"""Exact top-1 similarity join by token-sort ratio, without comparing all pairs.
+"""Exact top-1 similarity join by token-sort ratio.
 
 The score of two processed strings a and b is ``200 x LCS(a, b) / (|a| + |b|)``
 (LCS: longest common subsequence).  A pair that reaches threshold t has an LCS of
 at least ``L = ceil(t (|a| + |b|) / 200)`` characters, so at most
-``D = |a| + |b| - 2 L`` characters are left out.  Neighbours in the LCS are neighbours
-in both strings, too, except at those.  So, with three marks put before and after each
-string, the strings share at least ``T = L + 5 - D`` pairs of neighbouring characters, and T
-is five or more for any threshold of 67 or more.
-
-Put the character pairs of each string in one order, the rarest of all names first.
-Two strings that share T of them share k among their first ``n - T + k``, n being their
-number (prefix filtering with longer prefixes, as in Wang, Li and Feng, "Can We Beat
-the Prefix Filtering?", SIGMOD 2012).  The join therefore runs on combinations of k
-rare character pairs; the more names there are, the more are combined, so that
-unrelated names seldom meet.  Each row also has bit maps of its characters and of their
-pairs.  Those of similar strings differ in at most D and 3 D bits, which the join checks at
-once.  What is left is hardly more than the matches.  It is
-verified on the real texts with an exact bit-parallel LCS in an Arrow-batched pandas
-UDF.  No pair that can reach the threshold is lost.
-
-Below a threshold of 67 strings are joined on single shared characters, which any pair
-with a positive score has.
+``D = |a| + |b| - 2 L`` characters are left out.
+
+Both sides are cut into parts of bounded size, and each task compares one part of the queries
+with one part of the candidates of the same blocks.  Rows are copied once per part of the other side, never
+once per pair or per piece of a name, so what is shuffled stays close to the size of the names.
+Inside a task, candidates are sorted by block and length.  A query looks only at the lengths
+that can reach the threshold, and there at bit maps of the characters and of their pairs: those of similar strings
+differ in at most D and 3 D bits.  What is left, and can be the query's best match, is verified with an
+exact bit-parallel LCS of many pairs at a time.  No pair that can reach the threshold is lost.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from functools import cache
-from itertools import combinations
-from zlib import crc32
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import IntegerType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-# Texts with more characters, or more combinations, than this are paired by length band:
-# their combinations grow with a power of the length, while such texts (lyrics
-# pasted into a name field) are rare.
-LONG_TEXT = 128
-MOST_KEYS = 4000
-LEAST_THRESHOLD = 67
-# So many of the most frequent character pairs are put in order; rarer ones come before them by their characters.
-# Processed names have 37 different characters, so these are all of their pairs.
-RANKED = 4096
-START, END = "\x02" * 3, "\x03" * 3
+# The LCS of longer texts (lyrics pasted into a name field) is found one pair at a time.
+LONG_TEXT = 64
+# Most rows of each side that a task compares, unless its blocks are cut by chance a little larger.
+PART = 50_000
+# Pairs that are looked at together.
+PAIRS = 1 << 20
+# From so many candidates on, a query is compared with all of them in one step.
+WIDE = 256
 
 
 def lcs_length(a: str, b: str) -> int:
@@ -67,11 +52,6 @@ def lcs_length(a: str, b: str) -> int:
     return len(a) - bin(v).count("1")
 
 
-@pandas_udf(IntegerType())
-def lcs_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([lcs_length(x, y) for x, y in zip(a, b)], dtype="int32")
-
-
 def ratio_score(a: str, b: str) -> float:
     """The score of two processed strings (0 when both are empty)."""
     if not a and not b:
@@ -79,35 +59,6 @@ def ratio_score(a: str, b: str) -> float:
     return 200.0 * lcs_length(a, b) / (len(a) + len(b))
 
 
-def least_common(n: int, m: int, t: float) -> int:
-    """The shortest LCS with which strings of n and m characters reach the threshold."""
-    return math.ceil(t * (n + m) / 200 - 1e-9)
-
-
-@cache
-def prefix_sizes(t: float, combined: int) -> list[int]:
-    """For each length up to ``LONG_TEXT``: among how many character pairs ``combined`` are shared."""
-    sizes = [0]
-    for n in range(1, LONG_TEXT + 1):
-        partners = range(max(1, math.ceil(n * t / (200 - t) - 1e-9)), math.floor(n * (200 - t) / t + 1e-9) + 1)
-        shared = [3 * common + 5 - n - m for m in partners if (common := least_common(n, m, t)) <= min(n, m)]
-        sizes.append(n + 5 - min(shared) + combined)
-    return sizes
-
-
-def longest_combined(t: float, combined: int) -> int:
-    """The longest texts that get a key for each combination."""
-    if t < LEAST_THRESHOLD:
-        return LONG_TEXT
-    return max((n for n, size in enumerate(prefix_sizes(t, combined)) if math.comb(size, combined) <= MOST_KEYS), default=0)
-
-
-@cache
-def choices(size: int, combined: int) -> np.ndarray:
-    """All combinations of ``combined`` places out of ``size``."""
-    return np.array(list(combinations(range(size), combined)), np.int64).reshape(-1, combined)
-
-
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spreads 64-bit values (the finaliser of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -115,100 +66,188 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def bit_maps(tokens: Iterable[str], maps: int) -> list[int]:
-    """Bit maps in which each token, numbered among its equals, turns one bit over."""
-    bits, seen = [0] * maps, Counter()
-    for token in tokens:
-        seen[token] += 1
-        place = crc32(f"{token}{seen[token]}".encode()) % (63 * maps)
-        bits[place // 63] ^= 1 << place % 63
-    return bits
+def characters(sides: list[np.ndarray], long_text: int) -> list[np.ndarray]:
+    """For each side a row of numbered characters for each text; long texts have none."""
+    codes = [np.array([x if len(x) <= long_text else "" for x in texts], f"<U{long_text}").view(np.uint32) for texts in sides]
+    places = np.unique(np.concatenate(codes), return_inverse=True)[1].astype(np.int32)
+    return [x.reshape(-1, long_text) for x in np.split(places, [len(codes[0])])]
+
+
+def bit_maps(texts: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Three bit maps of each text: one of its characters, numbered among their equals, and two of its character pairs."""
+    maps, ends, start = np.zeros((3, len(texts)), np.uint64), np.cumsum(n + 1), 0
+    while start < len(texts):
+        read = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, read + PAIRS, "right")))
+        # All texts in one row, each with a 0 at its end.
+        codes = np.frombuffer("\0".join([*texts[start:stop], ""]).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        firsts, places = ends[start:stop] - n[start:stop] - 1 - read, np.arange(len(codes))
+        own = np.repeat(np.arange(stop - start, dtype=np.uint64), n[start:stop] + 1) << np.uint64(32) | codes
+        order = np.argsort(own, kind="stable")
+        opens = np.ones(len(codes), bool)
+        opens[1:] = own[order][1:] != own[order][:-1]
+        number = np.empty(len(codes), np.uint64)
+        number[order] = places - np.maximum.accumulate(np.where(opens, places, 0))
+        bit = mixed(codes << np.uint64(32) | number) & np.uint64(63)
+        maps[0, start:stop] = np.bitwise_xor.reduceat(np.uint64(1) << bit, firsts)
+        before = np.concatenate([np.zeros(1, np.uint64), codes[:-1]])
+        bit = mixed(before << np.uint64(32) | codes) & np.uint64(127)
+        for k in (0, 1):
+            turned = (bit >> np.uint64(6) == k).astype(np.uint64) << (bit & np.uint64(63))
+            maps[1 + k, start:stop] = np.bitwise_xor.reduceat(turned, firsts)
+        start = stop
+    return maps
+
+
+def common_lengths(x: np.ndarray, n: np.ndarray, y: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """LCS lengths of the texts x[i] and y[i], given as characters and lengths from 1 to 64; bit-parallel over x[i]."""
+    rows, n = np.arange(len(x)), n.astype(np.uint64)
+    masks = np.zeros((len(x), max(x.max(), y.max()) + 1), np.uint64)
+    for i in range(int(n.max())):
+        masks[rows, x[:, i]] |= (n > i).astype(np.uint64) << np.uint64(i)
+    full = np.uint64(2 ** 64 - 1) >> (np.uint64(64) - n)
+    v = full.copy()
+    for i in range(m.max()):
+        u = v & np.where(m > i, masks[rows, y[:, i]], np.uint64(0))
+        v = ((v + u) | (v - u)) & full
+    return n.astype(np.int64) - np.bitwise_count(v)
 
 
-def shared_keys(text: str, t: float, combined: int, ranks: dict[str, int]) -> np.ndarray:
-    """Hashes of which a similar text has one, too."""
-    if t < LEAST_THRESHOLD:
-        return mixed(np.array([ord(c) for c in set(text)], np.uint64))
-    marked = f"{START}{text}{END}"
-    counts = Counter(map("".join, zip(marked, marked[1:])))
-    tokens = sorted((ranks.get(pair, -1), pair, i) for pair, n in counts.items() for i in range(n))
-    codes = np.array([ord(p[0]) << 42 ^ ord(p[1]) << 21 ^ i for _, p, i in tokens[:prefix_sizes(t, combined)[len(text)]]],
-                     np.uint64)
-    keys = np.zeros(1, np.uint64)
-    for column in codes[choices(len(codes), combined)].T:
-        keys = mixed(keys + column)
-    return keys
+def left_out(total: np.ndarray, t: float) -> np.ndarray:
+    """How many characters two texts of ``total`` characters may leave out of their LCS at threshold t."""
+    return (total - 2 * np.ceil(total * (t / 200) - 1e-9)).astype(np.int64)
 
 
-def bands(n: int, t: float, query: bool) -> range:
-    """Length bands of a long text: lengths that can reach the threshold lie in the same one or in neighbours.
+def near_pairs(q_block: np.ndarray, q_n: np.ndarray, q_map: np.ndarray, c_block: np.ndarray, c_n: np.ndarray,
+               c_map: np.ndarray, t: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places (query, candidate) of pairs of a block whose lengths and characters can reach the threshold.
 
-    A candidate has one band, a query all that it can meet.
+    Candidates are sorted by block and length.
     """
-    if t >= 100:
-        return range(n, n + 1)
-    width = math.log((200 - t) / t)
-    if query:
-        return range(math.floor(math.log(n) / width - 1 - 1e-9), math.floor(math.log(n) / width + 1 + 1e-9) + 1)
-    return range(math.floor(math.log(n) / width), math.floor(math.log(n) / width) + 1)
-
-
-def join_rows(texts: DataFrame, t: float, combined: int, ranks: dict[str, int], query: bool) -> DataFrame:
-    """(id, n, three bit maps, key) for each row (id, block, text) and key of its text."""
-    limit = longest_combined(t, combined)
-    short = int(limit * t / (200.0 - t))  # shorter texts have no long partner
-
-    def keys_of(text: str) -> np.ndarray:
-        keys = [shared_keys(text, t, combined, ranks)] if len(text) <= limit else []
-        if len(text) > short:
-            keys.append(np.array([2 * abs(b) + (b < 0) for b in bands(len(text), t, query)], np.uint64))
-        return np.concatenate(keys)
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
-                values = part.column("text").to_pylist()
-                keys = [keys_of(v) for v in values]
-                counts = [len(k) for k in keys]
-                maps = [bit_maps(v, 1) + bit_maps(map("".join, zip(f"\x02{v}", f"{v}\x03")), 2) for v in values]
-                columns = [part.column("id").to_numpy(), np.array([len(v) for v in values], np.int32),
-                           *np.array(maps, np.int64).reshape(-1, 3).T]
-                blocks = np.repeat(part.column("block").to_numpy().view(np.uint64), counts)
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(np.repeat(c, counts)) for c in columns),
-                     pa.array(mixed(np.concatenate(keys) ^ blocks).view(np.int64))], names)
-
-    names = ["id", "n", "characters", "pairs", "more_pairs", "key"]
-    return texts.mapInArrow(emit, "id bigint, n int, characters bigint, pairs bigint, more_pairs bigint, key bigint")
-
-
-def ranked_pairs(texts: DataFrame) -> tuple[dict[str, int], int]:
-    """The place of each character pair from rare to frequent, and the number of texts."""
-    marked = F.concat(F.lit(START), "text", F.lit(END))
-    pairs = F.transform(F.sequence(F.lit(1), F.length("text") + 5), lambda i: F.substring(marked, i, F.lit(2)))
-    found = (texts.select(F.explode(pairs).alias("pair")).groupBy("pair").count()
-             .orderBy(F.desc("count"), "pair").limit(RANKED).collect())
-    return {r["pair"]: i for i, r in enumerate(reversed(found))}, max((r["count"] for r in found), default=0) // 2
-
-
-def candidate_pairs(q: DataFrame, c: DataFrame, t: float, block: list[str]) -> DataFrame:
-    """Distinct (__qid, __cid) of all pairs that can reach the threshold, and few others."""
-    sides = [df.select(F.col(key).alias("id"), F.xxhash64(F.lit(0), *block).alias("block"), F.col(text).alias("text"))
-             for df, key, text in ((q, "__qid", "qtext"), (c, "__cid", "ctext"))]
-    ranks, combined = {}, 2
-    if t >= LEAST_THRESHOLD:
-        ranks, texts = ranked_pairs(sides[1].where(F.length("text") <= LONG_TEXT))
-        # Names within a block are few, so two character pairs tell them apart.
-        combined = 2 if block else 3 if texts < 100_000 else 4
-    a, b = (join_rows(df, t, combined, ranks, query) for df, query in zip(sides, (True, False)))
-    b = b.select(*[F.col(c).alias(f"other_{c}") for c in b.columns])
-    n = F.col("n") + F.col("other_n")
-    apart = n - 2 * F.ceil(n * F.lit(t / 200) - F.lit(1e-9))
-    changed = {c: F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in ("characters", "pairs", "more_pairs")}
-    similar = ((F.lit(200.0) * F.least("n", "other_n") >= F.lit(t) * n) & (changed["characters"] <= apart)
-               & (changed["pairs"] + changed["more_pairs"] <= 3 * apart))
-    return (a.join(b, (F.col("key") == F.col("other_key")) & similar)
-            .select(F.col("id").alias("__qid"), F.col("other_id").alias("__cid")).distinct())
+    at = (c_block << 32) | c_n
+    least = np.maximum(1, np.ceil(q_n * t / (200 - t) - 1e-9)).astype(np.int64)
+    most = np.minimum(2 ** 31, np.floor(q_n * (200 - t) / t + 1e-9) if t > 0 else 2.0 ** 31).astype(np.int64)
+    low, high = np.searchsorted(at, (q_block << 32) | least), np.searchsorted(at, (q_block << 32) | most, "right")
+    width = np.maximum(high - low, 0)
+
+    narrow = np.flatnonzero((width > 0) & (width < WIDE))
+    for some in (narrow[i:i + PAIRS // WIDE] for i in range(0, len(narrow), PAIRS // WIDE)):
+        q = np.repeat(some, width[some])
+        c = np.arange(len(q)) + np.repeat(low[some] - np.cumsum(width[some]) + width[some], width[some])
+        near = np.bitwise_count(q_map[q] ^ c_map[c]) <= left_out(q_n[q] + c_n[c], t)
+        yield q[near], c[near]
+
+    found, held, last = [], 0, None
+    wide = np.flatnonzero(width >= WIDE)
+    for i in wide[np.lexsort((q_n[wide], low[wide]))]:
+        if last != (low[i], q_n[i]):  # the next queries of this length share these
+            last, maps = (low[i], q_n[i]), c_map[low[i]:high[i]]
+            apart = np.minimum(left_out(q_n[i] + c_n[low[i]:high[i]], t), 64).astype(np.uint8)
+        c = np.flatnonzero(np.bitwise_count(maps ^ q_map[i]) <= apart) + low[i]
+        found.append((np.full(len(c), i), c))
+        held += len(c)
+        if held >= PAIRS:
+            yield tuple(map(np.concatenate, zip(*found)))
+            found, held = [], 0
+    if found:
+        yield tuple(map(np.concatenate, zip(*found)))
+
+
+def best_of_part(queries: pa.Table, candidates: pa.Table, t: float, long_text: int, tie: str, per: list[str]) -> pa.Table:
+    """The best candidates among these for each query (and value of ``per``): the query's and candidate's columns, and score.
+
+    A query may come more than once, with candidates of different scores.
+    """
+    def codes(*columns: pa.ChunkedArray) -> np.ndarray:
+        return pa.chunked_array([x for c in columns for x in c.chunks], columns[0].type).combine_chunks().dictionary_encode().indices.to_numpy()
+
+    block = codes(queries["block"], candidates["block"]).astype(np.int64)
+    q_block, c_block = block[:len(queries)], block[len(queries):]
+    q_text, c_text = (x["text"].to_numpy().astype(object) for x in (queries, candidates))
+    q_n, c_n = (np.fromiter(map(len, x), np.int64, len(x)) for x in (q_text, c_text))
+    order = np.lexsort((c_n, c_block))
+    candidates, c_block, c_text, c_n = candidates.take(order), c_block[order], c_text[order], c_n[order]
+    q_maps, c_maps = bit_maps(q_text, q_n), bit_maps(c_text, c_n)
+    group, tie_rank = np.zeros(len(candidates), np.int64), np.empty(len(candidates), np.int64)
+    for column in per:
+        own = codes(candidates[column])
+        group = np.unique(group * (own.max() + 1) + own, return_inverse=True)[1]
+    tie_rank[pc.sort_indices(candidates[tie]).to_numpy()] = np.arange(len(candidates))
+
+    q_codes, c_codes = characters([q_text, c_text], long_text)
+
+    def lcs_lengths(q: np.ndarray, c: np.ndarray) -> np.ndarray:
+        long, out = (q_n[q] > long_text) | (c_n[c] > long_text), np.zeros(len(q), np.int64)
+        short = np.flatnonzero(~long)
+        for some in (short[i:i + 8192] for i in range(0, len(short), 8192)):
+            x, y = q[some], c[some]
+            out[some] = common_lengths(q_codes[x], q_n[x], c_codes[y], c_n[y])
+        for i in np.flatnonzero(long):
+            out[i] = lcs_length(q_text[q[i]], c_text[c[i]])
+        return out
+
+    kept = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for q, c in near_pairs(q_block, q_n, q_maps[0], c_block, c_n, c_maps[0], t):
+        total = q_n[q] + c_n[c]
+        turned = np.bitwise_count(q_maps[1, q] ^ c_maps[1, c]).astype(np.int64) + np.bitwise_count(q_maps[2, q] ^ c_maps[2, c])
+        near = turned <= 3 * left_out(total, t)
+        q, c, total, turned = q[near], c[near], total[near], turned[near]
+        if len(q) and not per:
+            # No score is above this; pairs that can't reach the score of the query's most promising ones are left out.
+            apart = np.maximum(np.bitwise_count(q_maps[0, q] ^ c_maps[0, c]), -(-turned // 3))
+            limit, starts = 100.0 * (total - apart) / total, np.flatnonzero(np.diff(q, prepend=-1))
+            pairs = np.diff(starts, append=len(q))
+            first = np.flatnonzero(limit == np.repeat(np.maximum.reduceat(limit, starts), pairs))
+            reached = np.zeros(len(q))
+            reached[first] = 200.0 * lcs_lengths(q[first], c[first]) / total[first]
+            near = limit >= np.repeat(np.maximum.reduceat(reached, starts), pairs) - 1e-9
+            q, c = q[near], c[near]
+        common, total = lcs_lengths(q, c), q_n[q] + c_n[c]
+        good = (200.0 * common >= t * total) & (common > 0)
+        q, c, score = q[good], c[good], 200.0 * common[good] / total[good]
+        ranked = np.lexsort((tie_rank[c], -score, group[c], q))
+        q, c, score = q[ranked], c[ranked], score[ranked]
+        first = np.ones(len(q), bool)
+        first[1:] = (q[1:] != q[:-1]) | (group[c[1:]] != group[c[:-1]])
+        kept.append((q[first], c[first], score[first]))
+    q, c, score = map(np.concatenate, zip(*kept))
+    left, right = (x.drop_columns(["block", "text", "part"]).take(i) for x, i in ((queries, q), (candidates, c)))
+    return pa.table([*left.columns, *right.columns, pa.array(score)], [*left.column_names, *right.column_names, "score"])
+
+
+def dealt_in_parts(q: DataFrame, c: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``part``: each query meets each candidate of its block in one part, and no part is large.
+
+    Small blocks share parts.  A side of a large block is cut, and each piece goes to all pieces of the other side.
+    """
+    spark = q.sparkSession
+    one, none = F.lit(1), F.lit(0)
+    sizes = (q.select("block", one.alias("q"), none.alias("c")).unionByName(c.select("block", none.alias("q"), one.alias("c")))
+             .groupBy("block").agg(F.sum("q").alias("q"), F.sum("c").alias("c")).where("q > 0 and c > 0"))
+    large = F.greatest("q", "c") > PART
+    total = sizes.agg(F.sum(F.when(~large, F.col("q") + F.col("c"))).alias("rows"),
+                      F.collect_list(F.when(large, F.struct("block", "q", "c"))).alias("large")).first()
+    shared = max(2 * spark.sparkContext.defaultParallelism, math.ceil((total["rows"] or 0) / PART))
+    cuts = [(r["block"], math.ceil(r["q"] / PART), math.ceil(r["c"] / PART)) for r in total["large"]]
+    parts = shared + sum(a * b for _, a, b in cuts)
+    small = F.pmod(F.xxhash64("block"), F.lit(shared))
+    if not cuts:
+        return tuple(x.withColumn("part", small).repartition(parts, "part") for x in (q, c))
+    first, known = shared, []
+    for block, a, b in cuts:
+        known.append((block, first, a, b))
+        first += a * b
+    known = F.broadcast(spark.createDataFrame(known, "block string, first long, q_cuts long, c_cuts long"))
+
+    def dealt(side: DataFrame, own: str, other: str, place) -> DataFrame:
+        piece = F.pmod(F.xxhash64(*[x for x in side.columns if x != "block"]), F.col(own))
+        places: Column = F.transform(F.sequence(F.lit(0).cast("long"), F.col(other) - 1), lambda i: F.col("first") + place(F.col("piece"), i))
+        return (side.join(known, "block", "left").withColumn("piece", piece)
+                .withColumn("part", F.explode(F.when(F.col("first").isNull(), F.array(small)).otherwise(places)))
+                .select(*side.columns, "part").repartition(parts, "part"))
+
+    return (dealt(q, "q_cuts", "c_cuts", lambda own, i: own * F.col("c_cuts") + i),
+            dealt(c, "c_cuts", "q_cuts", lambda own, i: i * F.col("c_cuts") + own))
 
 
 def best_match(queries: DataFrame, candidates: DataFrame, threshold: float,
@@ -226,31 +265,32 @@ def best_match(queries: DataFrame, candidates: DataFrame, threshold: float,
     candidates into groups: the best candidate is then found for every
     (query, group) pair that has one, in the same join, and the group
     columns are returned after query_key.  No query is repeated per group.
-
-    The join of candidates carries only 64-bit ids and hashes; the distinct
-    (query id, candidate id) pairs then get their texts and blocks back and
-    are verified exactly, so hash collisions cannot change the result.
     """
-    block = list(block or [])
-    t = float(threshold)
+    block, per, t, long_text = list(block or []), list(per or []), float(threshold), min(LONG_TEXT, 64)
     q_cols = list(dict.fromkeys(query_key + block))
-    q = (queries.where(F.length("qtext") > 0).select(*q_cols, "qtext").dropDuplicates(q_cols)
-         .withColumn("__qid", F.xxhash64(*q_cols)))
-    per = list(per or [])
-    c = (candidates.where(F.length("ctext") > 0).select(cand_key, tie, *block, *per, "ctext")
-         .withColumn("__cid", F.xxhash64(cand_key, tie, *block, *per)))
-    ids = candidate_pairs(q, c, t, block)
-    q_back = q.select("__qid", *query_key, *[F.col(b).alias(f"__qb{i}") for i, b in enumerate(block)], "qtext")
-    c_back = c.select("__cid", cand_key, tie, *per, *[F.col(b).alias(f"__cb{i}") for i, b in enumerate(block)],
-                      "ctext")
-    pairs = ids.join(q_back, "__qid").join(c_back, "__cid")
-    for i in range(len(block)):
-        pairs = pairs.where(F.col(f"__qb{i}") == F.col(f"__cb{i}"))
-    scored = pairs.withColumn("__lcs", lcs_udf(F.col("qtext"), F.col("ctext")))
-    total = F.length("qtext") + F.length("ctext")
-    scored = (scored.where(F.lit(200.0) * F.col("__lcs") >= F.lit(t) * total)
-              .withColumn("score", F.lit(200.0) * F.col("__lcs") / total))
-    best = F.min_by(F.struct(F.col(cand_key).alias("c"), F.col("score").alias("s")),
-                    F.struct((-F.col("score")).alias("ns"), F.col(tie).alias("t")))
-    return (scored.groupBy(*query_key, *per).agg(best.alias("__b"))
-            .select(*query_key, *per, F.col("__b.c").alias(cand_key), F.col("__b.s").alias("score")))
+    known = F.lit(True)
+    for b in block:
+        known = known & F.col(b).isNotNull()
+    blocks = F.concat_ws("\u0000", *[F.col(b).cast("string") for b in block]).alias("block")
+    q = (queries.where((F.length("qtext") > 0) & known).dropDuplicates(q_cols)
+         .select(blocks, F.col("qtext").alias("text"), *[F.col(k).alias(f"q{i}") for i, k in enumerate(query_key)]))
+    c = candidates.where((F.length("ctext") > 0) & known).select(
+        blocks, F.col("ctext").alias("text"), F.col(cand_key).alias("c"), F.col(tie).alias("tie"),
+        *[F.col(p).alias(f"p{i}") for i, p in enumerate(per)])
+    keys, groups = [f"q{i}" for i in range(len(query_key))], [f"p{i}" for i in range(len(per))]
+    schema = StructType([*(q.schema[k] for k in keys), c.schema["c"], c.schema["tie"], *(c.schema[p] for p in groups),
+                         StructField("score", DoubleType())])
+
+    result = to_arrow_schema(schema)
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not len(left) or not len(right):
+            return pa.table({f.name: pa.array([], f.type) for f in result})
+        return best_of_part(left, right, t, long_text, "tie", groups)
+
+    left, right = dealt_in_parts(q, c)
+    scored = left.groupBy("part").cogroup(right.groupBy("part")).applyInArrow(compare, schema)
+    best = F.min_by(F.struct("c", "score"), F.struct((-F.col("score")).alias("ns"), "tie"))
+    return (scored.groupBy(*keys, *groups).agg(best.alias("b"))
+            .select(*[F.col(a).alias(b) for a, b in zip(keys + groups, query_key + per)],
+                    F.col("b.c").alias(cand_key), F.col("b.score").alias("score")))

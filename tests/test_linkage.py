@@ -184,6 +184,31 @@ def test_blocked_fuzzy_join_equals_brute_force_on_random_edits(spark, monkeypatc
     assert got == want
 
 
+def test_fuzzy_join_deals_names_in_parts_of_bounded_size(spark, monkeypatch):
+    # Names made up for the test: one large block, many small ones, and a long text in place of a title.
+    import random
+    from cadenza.operators import similarity
+    monkeypatch.setattr(similarity, "PART", 100)
+    rnd = random.Random(5)
+    names = sorted({"".join(rnd.choice("abcdeo ") for _ in range(rnd.randint(4, 12))).strip() for _ in range(400)})
+    cands = [("large" if i % 4 else f"b{i}", x, i) for i, x in enumerate(names)] + [("large", "abc " * 5000, 999)]
+    queries = sorted({(b, _mutate(rnd, x)) for b, x, i in cands if i != 999})
+    q = spark.createDataFrame(queries, "blk string, key string").withColumn("qtext", lk.token_sort_form("key"))
+    c = spark.createDataFrame(cands, "blk string, cand string, tie int").withColumn("ctext", lk.token_sort_form("cand"))
+    sides = similarity.dealt_in_parts(*(x.select(F.col("blk").alias("block"), text) for x, text in ((q, "key"), (c, "cand"))))
+    for side, rows in zip(sides, (len(queries), len(cands))):
+        assert side.count() <= 4 * rows  # copies for the parts of the other side, none for pieces of a name
+        assert side.groupBy("part").count().agg(F.max("count")).first()[0] <= 150
+    got = {(r["key"], r["blk"]): (r["cand"], round(r["score"], 9))
+           for r in best_match(q, c, 80, ["key", "blk"], "cand", "tie", block=["blk"]).collect()}
+    want = {}
+    for blk, x in queries:
+        scored = sorted((-_score(x, y), tie, y) for b, y, tie in cands if b == blk and tie != 999 and _form(x) and _form(y))
+        if scored and -scored[0][0] >= 80:
+            want[(x, blk)] = (scored[0][2], round(-scored[0][0], 9))
+    assert got == want
+
+
 def test_dedup_and_index(spark, odd):
     lyr = spark.read.parquet(f"{odd}/lyrics.parquet").collect()
     last, first = {}, {}
