@@ -15,6 +15,17 @@ def test_vocabulary_of_any_size(spark):
     assert back.count() == n and wrong.count() == 0
 
 
+def test_no_token_is_looked_up_among_many(spark, monkeypatch):
+    made, split = [], training.small_maps
+    monkeypatch.setattr(training, "small_maps", lambda pairs: made.append(split(pairs)) or made[-1])
+    songs = spark.range(3000).select("id", F.concat(F.lit("c"), F.col("id"), F.lit(" c5")).alias("roman_chords"))
+    vocab = training.fit_vocabulary(songs)
+    back = training.decode_chords(training.encode_chords(songs, vocab), vocab)
+    assert songs.join(back, "id").where("chords = roman_chords").count() == 3000
+    assert len(made) == 2
+    assert all(sum(map(len, maps)) == 3004 and max(map(len, maps)) < 20 for maps in made)
+
+
 def test_lyrics_without_language_column_are_kept(spark):
     lyrics = spark.createDataFrame([(1, "A", "B", "text"), (2, "C", "D", "text")],
                                    "row_no bigint, artist string, title string, lyrics string")
