@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import music as mu
@@ -15,19 +17,30 @@ def kind_of(label: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(F.lower(label), r"[0-9]+\z", ""), r"\A[\s_]+|[\s_]+\z", "")
 
 
-def numbered(parts: DataFrame, label: Column) -> DataFrame:
-    """Rows (id, at, part) grouped into sections: id, kind, number and the parts of each, in order.
+def numbered(parts: Column, label: Callable[[Column], Column]) -> Column:
+    """The parts of a row as sections: kind, number and the parts of each, in order.
 
-    ``label`` is not null for a part that opens a section.  Numbers count the sections of a kind.
+    ``label`` gives a part that opens a section its label, and null for others.  Numbers count the sections of a kind.
     """
-    in_song = Window.partitionBy("id").orderBy("at")
-    rows = parts.withColumn("label", label).withColumn("section", F.count("label").over(in_song)).where("section > 0")
-    inside = F.when(F.col("label").isNull(), F.struct("at", "part"))
-    sections = rows.groupBy("id", "section").agg(kind_of(F.max("label")).alias("kind"),
-                                                 F.array_sort(F.collect_list(inside)).alias("parts"))
-    of_kind = Window.partitionBy("id", "kind").orderBy("section")
-    return sections.select("id", "kind", F.row_number().over(of_kind).alias("number"), F.transform(
-        "parts", lambda p: p["part"]).alias("parts")).where(F.size("parts") > 0)
+    def sections(s: Column) -> Column:
+        ends = F.concat(F.slice(s["opens"], 2, F.size(s["parts"])), F.array(F.size(s["parts"])))
+        return F.transform(s["opens"], lambda at, i: F.named_struct(
+            F.lit("kind"), kind_of(F.get(s["labels"], at)),
+            F.lit("parts"), F.slice(s["parts"], at + 2, F.get(ends, i) - at - 1)))
+
+    def counted(found: Column) -> Column:
+        return F.transform(found, lambda x, i: F.named_struct(
+            F.lit("kind"), x["kind"], F.lit("number"), F.size(F.filter(F.slice(found, 1, i + 1), lambda y: y["kind"] == x["kind"])),
+            F.lit("parts"), x["parts"]))
+
+    def once(value: Column, then: Callable[[Column], Column]) -> Column:  # found once, however often it is used
+        return F.get(F.transform(F.array(value), then), F.lit(0))
+
+    labelled = once(parts, lambda p: F.named_struct(F.lit("parts"), p, F.lit("labels"), F.transform(p, label)))
+    opened = once(labelled, lambda s: F.named_struct(
+        F.lit("parts"), s["parts"], F.lit("labels"), s["labels"], F.lit("opens"),
+        F.filter(F.transform(s["labels"], lambda x, i: F.when(x.isNotNull(), i)), lambda i: i.isNotNull())))
+    return F.filter(once(once(opened, sections), counted), lambda x: F.size(x["parts"]) > 0)
 
 
 def pair_sections(linked: DataFrame) -> DataFrame:
@@ -38,16 +51,22 @@ def pair_sections(linked: DataFrame) -> DataFrame:
     other, whatever their labels count.  Sections without words or chords are left out.
     """
     songs = linked.where(F.col("lyrics").isNotNull()).select("id", "chords", "lyrics")
-    line = py_strip(F.col("part"))
-    header = F.when(line.startswith("[") & line.endswith("]") & (F.length(line) > 1),
-                    F.substring_index(F.substr(line, F.lit(2), F.length(line) - 2), ":", 1))
-    words = numbered(songs.select("id", F.posexplode(F.split("lyrics", "\n", -1)).alias("at", "part")), header)
-    words = words.select("id", "kind", "number", py_strip(F.array_join("parts", "\n")).alias("words")).where("words != ''")
 
-    keyed = with_estimated_key(songs.select("id", "chords"), "chords", "estimated")
+    def header(part: Column) -> Column:
+        line = py_strip(part)
+        return F.when(line.startswith("[") & line.endswith("]") & (F.length(line) > 1),
+                      F.substring_index(F.substr(line, F.lit(2), F.length(line) - 2), ":", 1))
+
+    def marker(part: Column) -> Column:
+        return F.nullif(F.regexp_extract(part["chord"], "^<([^>]+)>", 1), F.lit(""))
+
+    keyed = with_estimated_key(songs, "chords", "estimated")
     tokens = F.arrays_zip(mu.key_tokens("chords").alias("chord"), mu.token_numerals("chords", F.col("estimated")).alias("numeral"))
-    marker = F.nullif(F.regexp_extract("part.chord", "^<([^>]+)>", 1), F.lit(""))
-    chords = numbered(keyed.select("id", F.posexplode(tokens).alias("at", "part")), marker)
-    return words.join(chords, ["id", "kind", "number"]).select(
+    # Both sides of a song are in one row, so its text is never shuffled.
+    sides = keyed.select("id", numbered(tokens, marker).alias("played"),
+                         F.inline(numbered(F.split("lyrics", "\n", -1), header)).alias("kind", "number", "lines"))
+    same = F.filter("played", lambda x: (x["kind"] == F.col("kind")) & (x["number"] == F.col("number")))
+    rows = sides.select("id", "kind", "number", py_strip(F.array_join("lines", "\n")).alias("words"), F.get(same, F.lit(0))["parts"].alias("parts"))
+    return rows.where((F.col("words") != "") & F.col("parts").isNotNull()).select(
         "id", "kind", "number", "words", F.transform("parts", lambda p: p["chord"]).alias("chords"),
         F.transform("parts", lambda p: p["numeral"]).alias("numerals"))

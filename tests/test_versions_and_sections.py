@@ -38,3 +38,14 @@ def test_sections_meet_by_kind_and_place(spark):
         (1, "chorus", 1, "la la", ["Am", "F"]), (1, "verse", 1, "first\n\n line two", ["C", "G"]),
         (1, "verse", 2, "second", ["N.C.", "F"])]
     assert [r.numerals for r in found] == [["vi", "IV"], ["I", "V"], ["N.C.", "IV"]]
+
+
+def test_sections_are_paired_without_moving_texts(spark):
+    # Songs made up for the test.
+    songs = spark.createDataFrame([
+        (1, "A <verse_1> A C <chorus_1> D <verse_2> <verse_3> E", "x\n[Verse 1: A]\nla la\nlo\n[Chorus]\nhey\n[verse 2]\noh\n[Verse]\n yes \n"),
+        (2, None, "[Verse]\nla"), (3, "<verse_1> A", None), (4, "<verse_1> A", "no header")], "id long, chords string, lyrics string")
+    pairs = pair_sections(songs)
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {(r["id"], r["kind"], r["number"], r["words"], *r["chords"]) for r in pairs.collect()} == {
+        (1, "verse", 1, "la la\nlo", "A", "C"), (1, "chorus", 1, "hey", "D"), (1, "verse", 3, "yes", "E")}
