@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from cadenza.functions import numerals as nm
 from cadenza.operators import harmony as hm
 from cadenza.plans import harmony
 
@@ -69,3 +70,18 @@ def test_harmony_job_reads_csv(spark, sf001, tmp_path):
     assert out.count() == want.count()
     named = out.where(F.col("chords").isNotNull()).select(F.col("id").cast("long"), "estimated_key")
     assert named.exceptAll(want.select("id", "estimated_key")).isEmpty()
+
+
+def test_each_spelling_is_read_once(spark, monkeypatch):
+    # Progressions made up for the test.
+    texts = [None, "", " , ", "Cs Csus4 Gb F# Cbm/Bb", "Fb E# B#m Dmmaj7 Dminor/A#sus", "N.C. H x2", "Csm/Gs|Ebs| A/Cbm ",
+             "Am\x1cG\u00a0 Dm", "Cmaj7/Es, Gm/, A/Bmin/C", *["C Am F G"] * 500]
+    read, read_one = [], nm.numeral_of
+    monkeypatch.setattr(nm, "numeral_of", lambda *a: read.append(a) or read_one(*a))
+    found = nm.numerals_of(texts).to_pylist()
+    assert len(read) == len(set(read)) < 40
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, chords string")
+    for r in hm.corrected_harmony(df).collect():
+        chords = split(respelled(texts[r["id"]]) or "")
+        whole = split(r["roman_chords"])
+        assert found[r["id"]] == [n if re.match("[A-G]", c) else None for c, n in zip(chords, whole, strict=True)]
