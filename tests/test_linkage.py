@@ -209,6 +209,20 @@ def test_fuzzy_join_deals_names_in_parts_of_bounded_size(spark, monkeypatch):
     assert got == want
 
 
+def test_names_of_one_large_block_are_shared_out_over_tasks(spark, monkeypatch):
+    from cadenza.operators import similarity
+    monkeypatch.setattr(similarity, "WORTH", 10_000)
+    monkeypatch.setattr(similarity, "PART", 1_000)
+    names = spark.range(900).select(F.lit("one").alias("block"), F.col("id").cast("string").alias("text"))
+    q, c = (x.groupBy("part").count().withColumnRenamed("count", n) for x, n in zip(
+        similarity.dealt_in_parts(names, names.limit(300)), "qc"))
+    tasks = q.join(c, "part").select(F.col("q") * F.col("c")).collect()
+    assert sum(x[0] for x in tasks) == 900 * 300  # each pair in one task
+    assert max(x[0] for x in tasks) < 900 * 300 / 8
+    # Pieces of full size: rows are copied less than for tasks of equal work.
+    assert similarity.cuts(3_000, 2_000, 10 ** 9) == (3, 2)
+
+
 def test_dedup_and_index(spark, odd):
     lyr = spark.read.parquet(f"{odd}/lyrics.parquet").collect()
     last, first = {}, {}
