@@ -271,8 +271,8 @@ def link_rate_by_language(named: DataFrame, lyrics: DataFrame, artist_threshold:
 
     Returns language, exact, fuzzy and matched_percent for every distinct
     non-null language, including languages without a single link.  With
-    ``materialize`` the per-language lyrics keys and the song key pairs, which
-    feed several branches, are checkpointed once.
+    ``materialize`` the per-language lyrics keys, the song key pairs, the best
+    artists and the titles to compare, which are read several times, are checkpointed once.
     """
     if materialize:
         from ..session import checkpoint_root
@@ -297,9 +297,9 @@ def link_rate_by_language(named: DataFrame, lyrics: DataFrame, artist_threshold:
     q_art = pairs.select("artist_key").distinct().withColumn("qtext", token_sort_form("artist_key"))
     c_art = (dedup.select(F.col("artist_key").alias("best_artist"), "language").distinct()
              .withColumn("ctext", token_sort_form("best_artist")).withColumn("__tie", F.col("best_artist")))
-    artists = best_match(q_art, c_art, artist_threshold, ["artist_key"], "best_artist", "__tie", per=["language"])
-    missed = (pairs.join(artists.select("artist_key", "language", "best_artist"), "artist_key")
-              .join(dedup_pairs, ["language", "artist_key", "title_key"], "left_anti"))
+    artists = saved(best_match(q_art, c_art, artist_threshold, ["artist_key"], "best_artist", "__tie", per=["language"]))
+    missed = saved(pairs.select("artist_key", "title_key").join(artists.select("artist_key", "language", "best_artist"), "artist_key")
+                   .join(dedup_pairs, ["language", "artist_key", "title_key"], "left_anti"))
     t_q = missed.select("artist_key", "title_key", "language", F.col("best_artist").alias("__blk")).withColumn(
         "qtext", token_sort_form("title_key"))
     t_c = dedup.select(F.col("artist_key").alias("__blk"), "language", F.col("title_key").alias("best_title"),

@@ -223,6 +223,11 @@ def test_names_of_one_large_block_are_shared_out_over_tasks(spark, monkeypatch):
     assert similarity.cuts(3_000, 2_000, 10 ** 9) == (3, 2)
 
 
+def test_rates_by_language_compare_artists_and_titles_once(spark, sf001):
+    plan = linkage.link_rate_by_language(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapCoGroupsInArrow") == 1  # the titles; the artists are saved before
+
+
 def test_dedup_and_index(spark, odd):
     lyr = spark.read.parquet(f"{odd}/lyrics.parquet").collect()
     last, first = {}, {}
