@@ -21,7 +21,7 @@ def group_versions(named: DataFrame) -> DataFrame:
     keyed = named.select("id", "spotify_song_id", match_key("artist_name").alias("artist"), match_key("song_title").alias("title"))
     shared = F.array(F.when(F.col("spotify_song_id") != "", F.concat(F.lit("id"), "spotify_song_id")),
                      F.when((F.col("artist") != "") & (F.col("title") != ""), F.concat("artist", F.lit(KEY_SEP), "title")))
-    links = keyed.select("id", F.explode(shared).alias("shared")).where(F.col("shared").isNotNull())
+    links = keyed.select("id", F.explode(shared).alias("shared")).where(F.col("shared").isNotNull()).checkpoint()
     several = links.groupBy("shared").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shared")
     links = links.join(several, "shared").checkpoint()
     works = links.select("id").distinct().withColumn("work", F.col("id"))

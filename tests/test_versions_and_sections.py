@@ -29,6 +29,20 @@ def test_versions_over_any_number_of_links(spark):
     assert len(found) == len(rows) and len({r.work_id for r in found if r.id > 900}) == 1
 
 
+def test_names_are_folded_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [(i, f"t{i // 2}", f"Artist {i}", "Song") for i in range(40)]
+    found = group_versions(spark.createDataFrame(rows, SONGS).mapInPandas(counted, SONGS)).collect()
+    assert len(found) == 40
+    assert read.value <= 2 * 40  # once for the names, once for the ids of the result
+
+
 def test_sections_meet_by_kind_and_place(spark):
     lyrics = "before\n [Verse 1: Ann] \nfirst\n\n line two \r\n[Chorus]\nla la\n[VERSE 3]\nsecond\n[Bridge]\n[Outro]\n \n[chorus]\nonce more"
     chords = "C <verse_1> C G <chorus_1> Am F <verse_2> N.C. F <bridge> C <chorus> <outro_1> C <chorus_3> G"
